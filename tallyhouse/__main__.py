@@ -23,7 +23,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--location", help="where the job keeps its tables (default: a new folder)")
     parser.add_argument("--load-time", type=datetime.fromisoformat, help="the time of a load")
     parser.add_argument("--seed", type=int, help="the seed of a generator")
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="a new folder for the result (default: show it)")
     return parser
 
 

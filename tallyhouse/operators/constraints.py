@@ -35,10 +35,12 @@ def default_value(field: Field, load_time: datetime) -> Column:
 
 def apply_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
     """Add the columns that are absent and have a default. A null that was sent stays null."""
-    absent = [field for field in table.fields if field.name not in rows.columns]
-    return rows.withColumns(
-        {field.name: default_value(field, load_time) for field in absent if field.default is not None}
-    )
+    defaults = {
+        field.name: default_value(field, load_time)
+        for field in table.fields
+        if field.default is not None and field.name not in rows.columns
+    }
+    return rows.withColumns(defaults)
 
 
 def is_too_long(text: Column | str, limit: int) -> Column:
@@ -87,7 +89,9 @@ def screen(
         checked = lookup(checked, known, column, "left", rows if like is None else like)
     faults = {
         MISSING: [F.isnull(field.name) for field in fields if field.required],
-        TOO_LONG: [is_too_long(field.name, field.max_length) for field in fields if field.max_length],
+        TOO_LONG: [
+            is_too_long(field.name, field.max_length) for field in fields if field.max_length
+        ],
         OVERFLOW: [
             F.isnotnull(field.name) & stored_value(field).isNull()
             for field in fields
@@ -144,7 +148,8 @@ def as_violations(counts: DataFrame, table_name: str, rule: str, column: str) ->
 def primary_key_violations(table_name: str, key: str, *parts: DataFrame) -> DataFrame:
     """Keys that are null, or occur more than once in the parts taken together."""
     counts = union_all(part.select(key) for part in parts).groupBy(key).count()
-    return as_violations(counts.where(f"count > 1 OR {key} IS NULL"), table_name, "primary_key", key)
+    broken = counts.where(f"count > 1 OR {key} IS NULL")
+    return as_violations(broken, table_name, "primary_key", key)
 
 
 def unique_violations(table_name: str, column: str, *parts: DataFrame) -> DataFrame:
@@ -158,7 +163,7 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Non-null values that ``parent`` lacks. Counting first leaves no hot key for the join."""
     counts = rows.select(column).dropna().groupBy(column).count()
-    unmatched = counts.join(parent.select(column), column, "left_anti")
+    unmatched = counts.join(parent.select(column).distinct(), column, "left_anti")
     return as_violations(unmatched, table_name, "foreign_key", column)
 
 
@@ -196,22 +201,42 @@ def null_counts(table_name: str, columns: Sequence[str], rows: DataFrame) -> Dat
     )
 
 
-def all_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Every broken constraint in a set of tables that includes all of their parents."""
+def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For every constraint of the tables, the number of rows that break it, 0 if it holds.
+
+    The tables must include all of their parents. The rules on single values take one pass together.
+    """
     by_name = {table.name: rows for table, rows in tables.items()}
+
+    def tally(table: Table, rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+        entries = (F.struct(F.lit(rule), F.lit(name), n) for (rule, name), n in counts.items())
+        tallied = rows.agg(F.array(*entries).alias("entries"))
+        listed = tallied.select(F.lit(table.name), F.inline("entries"))
+        return listed.toDF("table_name", "rule", "column_name", "violations")
+
     reports = []
     for table, rows in tables.items():
-        others = [field for field in table.fields if field.name != table.key]
-        nulls = null_counts(table.name, [field.name for field in others if field.required], rows)
-        reports += [
-            primary_key_violations(table.name, table.key, rows),
-            nulls.where("violations > 0").drop("rows_checked"),
-            length_violations(table.name, [field for field in others if field.max_length], rows),
-        ]
-        for field in others:
+        single_values, across_rows = {}, {}
+        for field in table.fields:
+            name = field.name
+            if name == table.key:
+                across_rows["primary_key", name] = primary_key_violations(table.name, name, rows)
+                continue
+            if field.required:
+                single_values["not_null", name] = F.count_if(F.isnull(name))
+            if field.max_length:
+                single_values["length", name] = F.count_if(is_too_long(name, field.max_length))
             if field.unique:
-                reports.append(unique_violations(table.name, field.name, rows))
+                across_rows["unique", name] = unique_violations(table.name, name, rows)
             if field.parent:
-                parent = by_name[field.parent]
-                reports.append(foreign_key_violations(table.name, field.name, rows, parent))
+                orphans = foreign_key_violations(table.name, name, rows, by_name[field.parent])
+                across_rows["foreign_key", name] = orphans
+        found = {
+            (rule, name): F.expr(
+                f"coalesce(sum(if(rule = '{rule}' AND column_name = '{name}', violations, 0)), 0)"
+            )
+            for rule, name in across_rows
+        }
+        reports.append(tally(table, rows, single_values))
+        reports.append(tally(table, union_all(across_rows.values()), found))
     return union_all(reports)

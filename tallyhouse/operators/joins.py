@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotGroups, find_hot_groups
+from tallyhouse.operators.skew import HotGroups, estimated_bytes, find_hot_groups
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -27,14 +26,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table within the broadcast threshold is broadcast. Otherwise the rows of each hot key are
-    dealt out to several tasks, and only those keys' table rows are copied. ``how`` is inner, left,
-    left_semi or left_anti. If ``rows`` is costly to compute, pass as ``like`` a cheaper DataFrame
-    with the same hot keys.
+    A table within the broadcast threshold is broadcast, and so are the keys of a small batch, which
+    spares a large table its shuffle. Otherwise the rows of each hot key are dealt out to several
+    tasks, and only those keys' table rows are copied. ``how`` is inner, left, left_semi or
+    left_anti. If ``rows`` is costly to compute, pass as ``like`` a cheaper DataFrame with the same
+    hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if how != "inner" and fits_broadcast(rows):
+        table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
     hot = find_hot_groups(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)

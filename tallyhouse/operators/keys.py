@@ -18,7 +18,8 @@ def highest_key(key: str, *tables: DataFrame) -> int:
 
 def assign_keys(rows: DataFrame, key: str, order: Sequence[str], stored: DataFrame) -> DataFrame:
     """Give rows gapless keys in a unique ``order``, continuing after the highest stored key."""
-    return number_rows(rows, order, key, after=highest_key(key, stored))
+    highest = stored.select(F.coalesce(F.max(key), F.lit(0))).scalar()
+    return number_rows(rows, order, key, after=highest)
 
 
 def assign_uuids(rows: DataFrame, row_id: str, seed: int | str = DEFAULT_SEED) -> DataFrame:

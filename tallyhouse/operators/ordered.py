@@ -13,9 +13,11 @@ The cut positions are constants in the plan, so a retried task cuts in the same
 
 import itertools
 import json
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tallyhouse.operators.skew import find_hot_groups, group_hash
 
 PIECE = "_piece"
 SAMPLES_PER_PIECE = 16
+CUTS_IN_PLAN = 255
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Rows that tie in the order cannot be parted by a cut. A large tie is dealt out to lanes instead:
@@ -166,6 +169,31 @@ def latest(value: Column | str) -> Measure:
     )
 
 
+@dataclass(frozen=True)
+class Cut:
+    """A position as JSON, the lanes for rows exactly there, and the piece that follows it."""
+
+    at: str
+    lanes: int
+    piece: int
+
+
+def _as_json(cuts: Sequence[Cut]) -> str:
+    return "[%s]" % ",".join('{"at":%s,"lanes":%d,"piece":%d}' % astuple(cut) for cut in cuts)
+
+
+def _search(rows: DataFrame, count: int) -> DataFrame:
+    """Set ``_found`` to the index of the last of up to ``count`` ``_cuts`` at or before ``_at``.
+
+    This is a binary search with its loop unrolled, which keeps it in Spark's generated code.
+    """
+    rows = rows.withColumn("_found", F.expr("if(_at IS NULL, NULL, -1)"))
+    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
+        step = f"_found + if(get(_cuts, _found + {stride}).at <= _at, {stride}, 0)"
+        rows = rows.withColumn("_found", F.expr(step))
+    return rows
+
+
 class OrderedGroups:
     """A way to cut rows that are grouped by ``keys`` and sorted by ``order``.
 
@@ -188,9 +216,10 @@ class OrderedGroups:
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._spread_ties_by = spread_ties_by
         self._hot = find_hot_groups(sample_from, self.keys)
-        self._pieces = {group: [0] for group in self._hot.sizes}
-        self._has_large_ties = False
-        self._piece = self._cut(sample_from) if self._hot else None
+        self._has_many_ties = False
+        self._cuts: list[Cut] = []
+        if any(size > self._hot.piece_rows for size in self._hot.sizes.values()):
+            self._choose_cuts(sample_from)
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure.
@@ -198,13 +227,13 @@ class OrderedGroups:
         The result may keep a helper column, through which a further scan or ``attach`` reuses
         this shuffle, so select the columns that you need at the end.
         """
-        rows, partition = self._partitioned(rows)
+        rows, partition = self.partitioned(rows)
         frames = Frames(partition, self._order)
         scanned = rows.withColumns({name: each.within(frames) for name, each in measures.items()})
-        if all(len(pieces) == 1 for pieces in self._pieces.values()):
+        if not self._cuts:
             return scanned
         carries = self._carries(rows, measures)
-        same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in partition]
+        same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in partition))
         merged = {
             name: each.merge(F.col(name), F.col(f"_carried_{name}"))
             for name, each in measures.items()
@@ -215,11 +244,11 @@ class OrderedGroups:
     def merge_ties(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate tied rows into one, which makes the order unique for a following scan.
 
-        Large ties are combined before they are shuffled. Without any there is little to combine,
-        so the rows go straight to where the scan needs them.
+        If hot groups have many ties, they are combined before they are shuffled. Otherwise the
+        rows go straight to where the scan needs them, which saves a shuffle.
         """
-        rows, partition = self._partitioned(rows)
-        if not self._has_large_ties:
+        rows, partition = self.partitioned(rows)
+        if not self._has_many_ties:
             rows = rows.repartition(*partition)
         return rows.groupBy(*partition, *self._order).agg(*aggregates)
 
@@ -227,22 +256,70 @@ class OrderedGroups:
         """Join a table with one row per group, on the same shuffle as the scans."""
         if fits_broadcast(per_group):
             return rows.join(F.broadcast(per_group), self.keys, how)
-        rows, partition = self._partitioned(rows)
+        rows, partition = self.partitioned(rows)
         if self._hot:
-            per_group = self._hot.replicate(per_group, PIECE, self._pieces)
+            pieces = {group: [0] for group in self._hot.sizes}
+            for cut in self._cuts:
+                lanes = range(cut.piece - LANES_PER_STEP, cut.piece - LANES_PER_STEP + cut.lanes)
+                pieces[json.loads(cut.at)["hash"]] += [*lanes, cut.piece]
+            per_group = self._hot.replicate(per_group, PIECE, pieces)
         return rows.join(per_group, partition, how)
 
-    def _partitioned(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        if self._piece is None:
+    def partitioned(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows, and the columns that divide them into groups and pieces."""
+        if not self._hot:
             return rows, self.keys
-        if PIECE not in rows.columns:
-            rows = rows.withColumn(PIECE, self._piece)
-        return rows, [*self.keys, PIECE]
+        return rows if PIECE in rows.columns else self._with_piece(rows), [*self.keys, PIECE]
 
     def _position(self) -> Column:
         parts = (part.alias(f"by_{place}") for place, part in enumerate(self._order))
         return F.struct(group_hash(self.keys).alias("hash"), *parts)
 
+    def _choose_cuts(self, rows: DataFrame) -> None:
+        """Cut at every so many positions of a sorted sample. A large tie is hit several times."""
+        hot = self._hot
+        stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
+        positions = rows.where(hot.contains()).select(self._position().alias("at"))
+        ascending = positions.sample(fraction=stride / hot.piece_rows, seed=2).orderBy("at")
+        twice_the_expected = 2 * stride * sum(hot.piece_counts().values())
+        sample = ascending.select(F.to_json("at", EXACT_JSON)).take(twice_the_expected)
+        self._has_many_ties = len(set(sample)) < 0.9 * len(sample)
+        for step, ((at,), hits) in enumerate(itertools.groupby(sample[stride::stride]), start=1):
+            tied = len(list(hits))
+            self._has_many_ties |= tied > 1
+            lanes = tied if self._spread_ties_by and tied > 1 else 0
+            self._cuts.append(Cut(at, lanes, 2 * step * LANES_PER_STEP))
+
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Give each hot row the piece of the last cut at or before it, and other rows piece 0.
+
+        Large constants make a plan slow to optimize. So if there are many cuts, the plan holds
+        only the first of each block. The blocks, bounded by ``skew.MAX_PIECES``, are broadcast.
+        """
+        placed = rows.withColumn("_at", F.when(self._hot.contains(), self._position()))
+        at_type = placed.schema["_at"].dataType.simpleString()
+        cuts_type = f"array<struct<at:{at_type},lanes:int,piece:long>>"
+        size = max(math.ceil(len(self._cuts) / CUTS_IN_PLAN), 1)
+        firsts = self._cuts[::size]
+        in_plan = F.from_json(F.lit(_as_json(firsts)), cuts_type)
+        found = _search(placed.withColumn("_cuts", in_plan), len(firsts))
+        if size > 1:
+            starts = range(0, len(self._cuts), size)
+            listed = [_as_json(self._cuts[start : start + size]) for start in starts]
+            blocks = rows.sparkSession.createDataFrame(
+                pa.table({"_found": range(len(listed)), "_cuts": listed})
+            ).withColumn("_cuts", F.from_json("_cuts", cuts_type))
+            found = _search(found.drop("_cuts").join(F.broadcast(blocks), "_found", "left"), size)
+
+        cut = "get(_cuts, _found)"
+        piece = f"{cut}.piece"
+        if any(each.lanes for each in self._cuts):
+            dealt = f"pmod(xxhash64({self._spread_ties_by}), {cut}.lanes)"
+            lane = f"{piece} - {LANES_PER_STEP} + {dealt}"
+            piece = f"if({cut}.lanes > 0 AND {cut}.at = _at, {lane}, {piece})"
+        in_own_group = F.expr(f"coalesce(if({cut}.at.hash = _at.hash, {piece}, NULL), 0)")
+        return found.select(*rows.columns, in_own_group.alias(PIECE))
+
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per piece of a hot group, so its size is bounded by ``skew.MAX_PIECES``."""
         position = self._position()
@@ -260,56 +337,24 @@ class OrderedGroups:
             ),
         )
 
-    def _cut(self, rows: DataFrame) -> Column:
-        """Choose the cuts, and return the expression that gives a row its piece."""
-        position = self._position()
-        positions = rows.where(self._hot.contains()).select(position.alias("at"))
-        cuts = []
-        for step, (at, repeats) in enumerate(itertools.groupby(self._sample_cuts(positions))):
-            tied = len(list(repeats))
-            self._has_large_ties |= tied > 1
-            lanes = tied if self._spread_ties_by and tied > 1 else 0
-            first_lane, after = (2 * step + 1) * LANES_PER_STEP, (2 * step + 2) * LANES_PER_STEP
-            self._pieces[json.loads(at)["hash"]] += [*range(first_lane, first_lane + lanes), after]
-            cuts.append((at, lanes, after))
-
-        listed = ",".join('{"at":%s,"lanes":%d,"after":%d}' % cut for cut in cuts)
-        at_type = positions.schema["at"].dataType.simpleString()
-        table = F.from_json(F.lit(f"[{listed}]"), f"array<struct<at:{at_type},lanes:int,after:long>>")
-        spread = self._spread_ties_by if any(lanes for _, lanes, _ in cuts) else None
-
-        def advance(last: Column, stride: Column) -> Column:
-            reached = F.get(table, last + stride)["at"] <= position
-            return F.when(reached, last + stride).otherwise(last)
-
-        def piece_from(last: Column) -> Column:
-            cut = F.get(table, last)
-            piece = cut["after"]
-            if spread:
-                lane = piece - LANES_PER_STEP + F.pmod(F.xxhash64(spread), cut["lanes"])
-                piece = F.when((cut["lanes"] > 0) & (cut["at"] == position), lane).otherwise(piece)
-            return F.when(cut["at"]["hash"] == group_hash(self.keys), piece)
-
-        # A binary search for the last cut at or before the row.
-        strides = [str(1 << bit) for bit in reversed(range(max(len(cuts).bit_length(), 1)))]
-        found = F.aggregate(F.expr(f"array({','.join(strides)})"), F.lit(-1), advance, piece_from)
-        return F.coalesce(F.when(self._hot.contains(), found), F.lit(0))
-
-    def _sample_cuts(self, positions: DataFrame) -> list[str]:
-        """Ascending positions, as JSON, that lie about one piece apart. Large ties repeat."""
-        hot = self._hot
-        if max(hot.sizes.values()) <= hot.piece_rows:
-            return []
-        stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
-        sample = positions.sample(fraction=stride / hot.piece_rows, seed=2)
-        at_most = 2 * stride * sum(hot.piece_counts().values())
-        taken = sample.orderBy("at").select(F.to_json("at", EXACT_JSON)).take(at_most)
-        return [at for (at,) in taken[stride::stride]]
-
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: Column | int = 0
 ) -> DataFrame:
     """Number all rows without gaps from ``after + 1``, in a unique ``order``."""
     numbered = OrderedGroups(rows, [], order).scan(rows, **{name: row_number()})
     return numbered.withColumn(name, F.col(name) + after).drop(PIECE)
+
+
+def rows_at(rows: DataFrame, order: Sequence[str], places: Sequence[int]) -> DataFrame:
+    """The rows at a few ``place`` numbers of a unique order. Only their pieces are sorted."""
+    cut, _ = OrderedGroups(rows, [], order).partitioned(rows)
+    sizes = cut.groupBy(PIECE).agg(F.count("*").alias("_size"))
+    start = F.sum("_size").over(Window.orderBy(PIECE)) - F.col("_size")
+    holds_a_place = F.exists(
+        F.lit(list(places)), lambda place: (place - F.col("_start")).between(1, F.col("_size"))
+    )
+    wanted = sizes.withColumn("_start", start).where(holds_a_place)
+    place = F.col("_start") + F.row_number().over(Window.partitionBy(PIECE).orderBy(*order))
+    placed = cut.join(F.broadcast(wanted), PIECE).select(*rows.columns, place.alias("place"))
+    return placed.where(F.col("place").isin(list(places)))

@@ -21,6 +21,8 @@ DEFAULT_HOT_GROUP_ROWS = 32_000
 PIECES_PER_TASK = 16
 MAX_PIECES = 50_000
 SAMPLES_PER_HOT_GROUP = 100
+# An input is not worth sampling if it has fewer bytes than a hot group with rows of this size.
+BYTES_PER_ROW = 32
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -33,12 +35,27 @@ def json_literal(value: object, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), ddl)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which runs no job. It is far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that share the work after a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read several input splits, ahead of an aggregation into sketches.
+
+    Every task's sketch of a group is merged in one place, so their number must follow the size of
+    the cluster and not that of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(task_count(spark), 2 * spark.sparkContext.defaultParallelism))
+
+
 @dataclass(frozen=True)
 class HotGroups:
     """The estimated row count of each oversized group by its hash, and the size to cut them to.
@@ -69,7 +86,8 @@ class HotGroups:
         self, rows: DataFrame, column: str, pieces: Mapping[int, Sequence[int]]
     ) -> DataFrame:
         """Copy the rows of each hot group once for each of its pieces. Other rows get piece 0."""
-        listed = self.per_group({group: list(ids) for group, ids in pieces.items()}, "array<bigint>")
+        as_lists = {group: list(numbers) for group, numbers in pieces.items()}
+        listed = self.per_group(as_lists, "array<bigint>")
         return rows.withColumn(column, F.explode(F.coalesce(listed, F.expr("array(0L)"))))
 
 
@@ -81,6 +99,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
     tasks = task_count(spark)
+    if estimated_bytes(rows) <= floor * BYTES_PER_ROW:
+        return HotGroups(tuple(keys), {} if keys else {0: floor}, floor)
     if keys:
         rate = min(1.0, SAMPLES_PER_HOT_GROUP / floor)
         sample = rows.select(group_hash(keys).alias("hash")).sample(fraction=rate, seed=1)

@@ -20,6 +20,11 @@ def with_branch_and_date(
     return lookup(lookup(rows, branches, "branch_id", how, like), dates, "date_id", how, like)
 
 
+def owned_accounts(accounts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Accounts with their owner's columns, ready to join to anything with one row per account."""
+    return lookup(accounts, customers, "customer_id", how)
+
+
 def with_owner(
     rows: DataFrame,
     accounts: DataFrame,
@@ -36,7 +41,7 @@ def with_owner(
     if fits_broadcast(accounts) and fits_broadcast(customers):
         with_account = rows.join(F.broadcast(accounts), "account_id", how)
         return with_account.join(F.broadcast(customers), "customer_id", how)
-    owned = lookup(accounts, customers, "customer_id", how)
+    owned = owned_accounts(accounts, customers, how)
     if isinstance(like, OrderedGroups):
         return like.attach(rows, owned, how)
     return lookup(rows, owned, "account_id", how, like)
@@ -61,9 +66,6 @@ def mean_amount() -> Column:
     return ratio(F.col("amount_sum"), F.col("row_count"))
 
 
-def with_account_average(transactions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the account's ``row_count``, ``amount_sum`` and their ratio ``avg_transaction_size``."""
-    averages = account_statistics(transactions).select(
-        "account_id", "row_count", "amount_sum", mean_amount().alias("avg_transaction_size")
-    )
-    return lookup(transactions, averages, "account_id", how)
+def account_averages(transactions: DataFrame) -> DataFrame:
+    """``account_statistics`` with the mean amount as ``avg_transaction_size``."""
+    return account_statistics(transactions).withColumn("avg_transaction_size", mean_amount())

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR, Calendar
 from tallyhouse.functions.money import exceeds_mean, is_outflow
 from tallyhouse.operators.balances import by_execution, timed
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.medians import with_median_and_deviation
 from tallyhouse.operators.ordered import sum_before_ties
-from tallyhouse.operators.star import mean_amount, with_account_average, with_owner
+from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.reports.branches import all_branch_days
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import as_table, read_table, read_tables
 from tallyhouse.sources.warehouse import store_snapshot
 
@@ -36,18 +38,6 @@ def is_anomaly(factor: int | Decimal = ANOMALY_FACTOR, amount: str = "amount") -
     return exceeds_mean(F.col(amount), F.col("amount_sum"), F.col("row_count"), factor)
 
 
-def as_anomaly_report(
-    flagged: DataFrame, accounts: DataFrame, customers: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
-    """Name the owner and account type of flagged rows. Rows without a known owner are left out."""
-    return with_owner(
-        flagged,
-        accounts.select("account_id", "customer_id", "account_type"),
-        customers.select("customer_id", "full_name"),
-        like=like,
-    )
-
-
 def above_account_mean(
     transactions: DataFrame,
     accounts: DataFrame,
@@ -56,13 +46,20 @@ def above_account_mean(
 ) -> DataFrame:
     """The anomaly report.
 
-    The mean covers all of the account's rows, of any type and time, the tested one included.
+    The mean covers all of the account's rows, of any type and time, the tested one included. Only
+    accounts whose highest amount is an anomaly are joined back to the ledger, owners and all.
     """
+    suspects = (
+        account_statistics(transactions)
+        .where(is_anomaly(factor, "highest_amount"))
+        .join(owned_accounts(accounts, customers), "account_id")
+        .select("account_id", "full_name", "account_type", "row_count", "amount_sum")
+    )
     rows = transactions.select(
         "transaction_id", "account_id", "transaction_type", "amount", "execution_timestamp"
     )
-    flagged = with_account_average(rows).where(is_anomaly(factor))
-    return as_table(as_anomaly_report(flagged, accounts, customers, like=rows), ANOMALIES)
+    flagged = lookup(rows, materialize(suspects), "account_id").where(is_anomaly(factor))
+    return as_table(flagged.withColumn("avg_transaction_size", mean_amount()), ANOMALIES)
 
 
 def transaction_anomalies(
@@ -77,7 +74,9 @@ def above_prior_mean(
     transactions: DataFrame, factor: int | Decimal = ANOMALY_FACTOR, min_history: int = 3
 ) -> DataFrame:
     """The anomaly rule against strictly earlier rows only, so later rows never change a flag."""
-    rows = timed(transactions).select("transaction_id", "account_id", "execution_timestamp", "amount")
+    rows = timed(transactions).select(
+        "transaction_id", "account_id", "execution_timestamp", "amount"
+    )
     history = by_execution(rows).scan(
         rows, row_count=sum_before_ties(F.lit(1)), amount_sum=sum_before_ties("amount")
     )
@@ -127,7 +126,10 @@ def outflow_spikes(
     """
     history = Window.partitionBy("branch_id").orderBy("full_date").rowsBetween(-history_days, -1)
     days = all_branch_days(transactions.where(is_outflow()), branches, calendar).withColumns(
-        {"amount_sum": F.sum("total_outflows").over(history), "row_count": F.count("*").over(history)}
+        {
+            "amount_sum": F.sum("total_outflows").over(history),
+            "row_count": F.count("*").over(history),
+        }
     )
     return (
         days.where(f"row_count = {history_days} AND amount_sum > 0")

@@ -17,7 +17,7 @@ from tallyhouse.sources.tables import read_tables
 
 
 def ranked_cases(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers with any alert, ranked by salami accounts and then by the sum of their anomalies."""
+    """Customers with any alert, ranked by salami accounts, then by the sum of their anomalies."""
     statistics = materialize(account_statistics(transactions))
     with_anomalies = statistics.where(is_anomaly(amount="highest_amount"))
     anomalies = (

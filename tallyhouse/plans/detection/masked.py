@@ -50,12 +50,13 @@ def _flags(start: Column, amount: Column, factor: int | Decimal) -> Column:
 
 
 def _flagged_levels(rows: DataFrame, factor: int | Decimal) -> DataFrame:
-    """The distinct amounts that end up flagged, with the count and sum of all amounts up to each."""
+    """The distinct amounts that end up flagged, with the count and sum of all up to each."""
     ascending = OrderedGroups(rows, ["account_id"], ["amount"])
+    distinct = ascending.merge_ties(
+        rows, F.count("*").alias("repeats"), F.sum("amount").alias("subtotal")
+    )
     levels = ascending.scan(
-        ascending.merge_ties(rows, F.count("*").alias("repeats"), F.sum("amount").alias("subtotal")),
-        row_count=running_sum("repeats"),
-        amount_sum=running_sum("subtotal"),
+        distinct, row_count=running_sum("repeats"), amount_sum=running_sum("subtotal")
     )
     stop = (~is_anomaly(factor)).cast("int")
     return (
@@ -93,7 +94,8 @@ def _repetition_starts(levels: DataFrame, factor: int | Decimal, levels_per_walk
             )
         )
         walks.append(walk.drop("may_go_on"))
-        unfinished = walk.where("may_go_on").selectExpr("account_id", "element_at(starts, -1) AS last")
+        last = F.element_at("starts", -1).alias("last")
+        unfinished = walk.where("may_go_on").select("account_id", last)
         if unfinished.isEmpty():
             break
         remaining = lookup(levels, unfinished, "account_id")

@@ -8,7 +8,7 @@ that depend on how the rows were split, and would lose alerts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.balances import ARRIVAL_ORDER, by_arrival
+from tallyhouse.operators.balances import by_arrival
 from tallyhouse.operators.ordered import following, latest, previous
 from tallyhouse.operators.star import mean_amount
 from tallyhouse.schema import TRANSACTIONS
@@ -28,7 +28,7 @@ def repeats_one_amount(more_than: int = TOLERATED_REPEATS) -> Column:
 
 
 def alert_query(ledger: str, more_than: int = TOLERATED_REPEATS) -> str:
-    """The alerts as Spark SQL. A view keeps this text, and so finds ``ledger`` anew on each read."""
+    """The alerts as Spark SQL. A view keeps this text, and finds ``ledger`` anew on each read."""
     return f"""
         SELECT account_id, count(*) AS total_transactions, 0D AS amount_variance
         FROM {ledger}
@@ -75,7 +75,8 @@ def amount_spread(transactions: DataFrame) -> DataFrame:
         F.try_multiply("square_sum", "row_count"), F.try_multiply("amount_sum", "amount_sum")
     )
     count = F.col("row_count").cast("double")
-    variance = F.coalesce(F.try_divide(scatter.cast("double"), count * (count - 1)), "rough_variance")
+    exact_variance = F.try_divide(scatter.cast("double"), count * (count - 1))
+    variance = F.coalesce(exact_variance, "rough_variance")
     return sums.select(
         "account_id",
         "total_transactions",
@@ -91,7 +92,7 @@ def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_amount_runs(transactions: DataFrame, more_than: int = TOLERATED_REPEATS) -> DataFrame:
     """Unbroken runs of one amount in an account's arrival order, of at least two rows."""
-    rows = transactions.where("account_id IS NOT NULL").select("account_id", "amount", *ARRIVAL_ORDER)
+    rows = transactions.where("account_id IS NOT NULL")
     arrivals = by_arrival(rows)
     repeats = arrivals.scan(rows, before=previous("amount"), after=following("amount")).where(
         "amount = before OR amount = after"

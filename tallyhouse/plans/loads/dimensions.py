@@ -78,7 +78,7 @@ def append_returning_keys(
 
 
 def merge_customers(commit: Commit, lines: DataFrame, load_time: datetime) -> None:
-    """Apply each email's last valid line: as an update if the email is stored, else as an insert."""
+    """Apply each email's last valid line: an update if the email is stored, else an insert."""
     stored, changeable = commit.read(CUSTOMERS), ("full_name", "risk_tier")
     checked, is_valid = screen(lines, CUSTOMERS), F.col("status") == LOADED
     winners = (
@@ -90,7 +90,8 @@ def merge_customers(commit: Commit, lines: DataFrame, load_time: datetime) -> No
         {name: F.expr(f"if(sent IS NULL, {name}, sent.{name})") for name in changeable}
     )
     unknown = winners.join(stored.select("email").distinct(), "email", "left_anti")
-    added = assign_keys(materialize(unknown.select("email", "sent.*")), "customer_id", ["line_id"], stored)
+    inserts = materialize(unknown.select("email", "sent.*"))
+    added = assign_keys(inserts, CUSTOMERS.key, ["line_id"], stored)
     commit.replace(CUSTOMERS, union_all([kept, apply_defaults(added, CUSTOMERS, load_time)]))
     commit.append(quarantine_of(STAGED_CUSTOMERS), checked.where(~is_valid))
 
@@ -106,7 +107,10 @@ def upsert_customers(
     lines = read_table(spark, data_dir, STAGED_CUSTOMERS)
     before = warehouse.read(CUSTOMERS).selectExpr("customer_id", "(full_name, risk_tier) AS was")
     load_once(
-        warehouse, "merge customers", [lines], lambda commit: merge_customers(commit, lines, load_time)
+        warehouse,
+        "merge customers",
+        [lines],
+        lambda commit: merge_customers(commit, lines, load_time),
     )
     action = (
         F.when(F.isnull("was"), "inserted")

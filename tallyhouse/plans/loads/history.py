@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import CALENDAR, Calendar, month_key
 from tallyhouse.functions.money import money_sum, signed_amount
-from tallyhouse.operators.balances import ARRIVAL_ORDER, account_balances, post_balances
+from tallyhouse.operators.balances import ARRIVAL_ORDER, post_balances
 from tallyhouse.operators.joins import new_rows
 from tallyhouse.operators.keys import assign_keys
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import rows_at
 from tallyhouse.operators.skew import json_literal
+from tallyhouse.plans.loads.steps import ledger_totals
 from tallyhouse.schema import CONTROL_TOTAL, FEED, LEDGER, TRANSACTIONS
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, new_location
@@ -37,7 +38,8 @@ class ResumableLoad:
 
     def completed(self) -> dict[int, Version]:
         """The commit of each part that is stored."""
-        return {done.notes["part"]: done for done in self.warehouse.history() if "part" in done.notes}
+        versions = self.warehouse.history()
+        return {version.notes["part"]: version for version in versions if "part" in version.notes}
 
     def remaining(self) -> list[int]:
         return sorted(self._ends().keys() - self.completed().keys())
@@ -57,7 +59,7 @@ class ResumableLoad:
             rows = rows.where(~_through(*ends[max(earlier)]))
         commit = self.warehouse.begin(f"history part {part}")
         commit.version.notes.update(part=part, run=run)
-        commit.append(LEDGER, post_balances(rows, opening=account_balances(commit.read(LEDGER))))
+        commit.append(LEDGER, post_balances(rows, opening=ledger_totals(commit)))
         return commit
 
     def finish(self) -> None:
@@ -81,8 +83,7 @@ class ResumableLoad:
                 raise ValueError(f"{self.warehouse.location} already holds a ledger")
             total = self.source.count()
             places = [part * total // self.parts for part in range(1, self.parts + 1)]
-            numbered = number_rows(self.source.select(*ARRIVAL_ORDER), ARRIVAL_ORDER, "place")
-            last_rows = numbered.where(F.col("place").isin(places)).collect()
+            last_rows = rows_at(self.source.select(*ARRIVAL_ORDER), ARRIVAL_ORDER, places).collect()
             commit = self.warehouse.begin(label)
             commit.version.notes["ends"] = [
                 [places.index(place) + 1, seq, key] for seq, key, place in last_rows
@@ -119,9 +120,8 @@ def resume_interrupted_load(
     resumed.finish()
 
     runs = {part: done.notes["run"] for part, done in resumed.completed().items()}
-    readings = union_all(
-        [visible_after_stop.select(*ARRIVAL_ORDER), warehouse.read(LEDGER).withColumn("final", F.lit(True))]
-    )
+    final = warehouse.read(LEDGER).withColumn("final", F.lit(True))
+    readings = union_all([visible_after_stop.select(*ARRIVAL_ORDER), final])
     run_no = json_literal(runs, "map<string, int>")[F.col("commit_no").cast("string")]
     return (
         readings.withColumn("commit_no", resumed.part_of_row())
@@ -197,7 +197,8 @@ def merge_ledger_months(
 ) -> DataFrame:
     """Merge the feed into a ledger stored by business month, and reconcile each month's rows."""
     history, feed = read_tables(spark, data_dir, TRANSACTIONS, FEED)
-    ledger = MonthlyLedger(spark, f"{location or new_location(spark, 'ledger')}/{MONTHLY_LEDGER.name}")
+    location = location or new_location(spark, "ledger")
+    ledger = MonthlyLedger(spark, f"{location}/{MONTHLY_LEDGER.name}")
     ledger.create(history)
     before = ledger.read()
     inserted = ledger.merge(feed)

@@ -74,14 +74,15 @@ def parse_postings(lines: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame
         .when(F.isnull("amount"), "bad_amount")
         .otherwise(WELL_FORMED)
     )
-    return typed.withColumns({"status": status, type_field.name: stored_value(type_field)}).drop("parts")
+    judged = typed.withColumns({"status": status, type_field.name: stored_value(type_field)})
+    return judged.drop("parts")
 
 
 def parse_posting_lines(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store well-formed postings as typed rows, set the others aside, and list every line."""
-    parsed = parse_postings(read_table(spark, data_dir, POSTING_LINES))
+    parsed = materialize(parse_postings(read_table(spark, data_dir, POSTING_LINES)))
     is_well_formed = F.col("status") == WELL_FORMED
     with Warehouse(spark, location).begin("parse postings") as commit:
         typed, malformed = side_by_side(
@@ -128,7 +129,10 @@ def load_posting_lines(
     warehouse = open_warehouse(spark, data_dir, location, LEDGER_AND_PARENTS)
     lines = read_table(spark, data_dir, POSTING_LINES)
     load = load_once(
-        warehouse, "load postings", [lines], lambda commit: append_postings(commit, lines, load_time)
+        warehouse,
+        "load postings",
+        [lines],
+        lambda commit: append_postings(commit, lines, load_time),
     )
     malformed = warehouse.written_by(load, MALFORMED_LINES)
     return union_all([line_outcomes(warehouse, load), malformed]).select(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import CALENDAR
-from tallyhouse.operators.balances import account_balances, post_balances
+from tallyhouse.functions.money import money_sum, signed_amount
+from tallyhouse.operators.balances import post_balances
 from tallyhouse.operators.constraints import (
     LOADED,
     apply_defaults,
@@ -23,7 +24,7 @@ from tallyhouse.operators.constraints import (
     sent_fields,
 )
 from tallyhouse.operators.joins import lookup, new_rows
-from tallyhouse.operators.keys import assign_keys, highest_key
+from tallyhouse.operators.keys import assign_keys
 from tallyhouse.schema import (
     ACCOUNTS,
     BRANCHES,
@@ -31,18 +32,22 @@ from tallyhouse.schema import (
     DATES,
     DEFAULT_LOAD_TIME,
     LEDGER,
+    MONEY_SUM,
     STAGED_ACCOUNTS,
     STAGED_TRANSACTIONS,
     TARGETS,
     Table,
 )
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import read_table, table_path, union_all
 from tallyhouse.sources.warehouse import Commit, Version, Warehouse
 
 LEDGER_AND_PARENTS = (BRANCHES, ACCOUNTS, DATES, LEDGER)
 
+LEDGER_TOTALS = Table.plain("ledger_totals", account_id="bigint", balance=MONEY_SUM, seq="bigint")
+LOADS_BETWEEN_TOTALS = 8
+
 
 def traced(table: Table) -> Table:
     """The table together with the staged line, and batch, that each row came from, if any."""
@@ -93,14 +98,14 @@ def load_once(
     Inputs are recognized by their content, whatever its order or path. This is what keeps rows
     without a natural key, and the quarantine, from doubling when a load is run again.
     """
-    hashes = union_all(rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in inputs)
+    hashes = union_all(rows.selectExpr("xxhash64(*) AS hash") for rows in inputs)
     count, checksum = hashes.selectExpr("count(*)", "sum(CAST(hash AS decimal(28, 0)))").first()
     label = f"{job}: {count} lines, checksum {checksum or 0}"
     if published := warehouse.find(label):
         return published
-    commit = warehouse.begin(label)
-    load(commit)
-    return commit.publish()
+    with short_lived_scratch(), warehouse.begin(label) as commit:
+        load(commit)
+    return commit.version
 
 
 def check_lines(
@@ -178,18 +183,37 @@ def check_transactions(
     return check_lines(commit, lines, LEDGER, parents, refused_lines_count)
 
 
+def ledger_totals(commit: Commit) -> DataFrame:
+    """Each account's ``balance`` and highest ``seq`` before this commit.
+
+    The totals are stored every few loads, so a load sums only those since and not all history.
+    """
+    warehouse = commit.warehouse
+    written = warehouse.last_write(LEDGER_TOTALS)
+    backlog = written and warehouse.appended_since(warehouse.before(written), LEDGER)
+    if backlog is None:
+        summed, unsummed = [], warehouse.read(LEDGER)
+    else:
+        summed, unsummed = [warehouse.read(LEDGER_TOTALS)], warehouse.read_folders(LEDGER, backlog)
+    entries = union_all([*summed, unsummed.withColumn("balance", signed_amount())])
+    totals = entries.groupBy("account_id").agg(
+        money_sum("balance").alias("balance"), F.max("seq").alias("seq")
+    )
+    is_due = backlog is None or len(backlog) > LOADS_BETWEEN_TOTALS
+    return commit.replace(LEDGER_TOTALS, totals) if is_due else totals
+
+
 def store_transactions(commit: Commit, checked: DataFrame) -> DataFrame:
-    """Store checked transactions with balances that continue the ledger's.
+    """Store checked transactions with balances that continue the ledger's. Call it once per commit.
 
     ``seq`` is the ``line_id``, moved up if need be so that the new rows arrive after all others.
     """
-    ledger = commit.read(LEDGER)
 
     def complete(accepted: DataFrame) -> DataFrame:
-        first_line = accepted.agg(F.min("line_id")).first()[0] or 0
-        shift = max(highest_key("seq", ledger) + 1 - first_line, 0)
-        arrived = accepted.withColumn("seq", F.col("line_id") + shift)
-        return post_balances(arrived, opening=account_balances(ledger))
+        totals = ledger_totals(commit)
+        posted = post_balances(accepted.withColumn("seq", F.col("line_id")), opening=totals)
+        overlap = totals.select(F.max("seq")).scalar() - accepted.select(F.min("line_id")).scalar()
+        return posted.withColumn("seq", F.col("seq") + F.greatest(overlap + 1, F.lit(0)))
 
     return store_lines(commit, STAGED_TRANSACTIONS, checked, complete)
 
@@ -202,8 +226,7 @@ def append_transactions(commit: Commit, lines: DataFrame) -> DataFrame:
 def append_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the feed's unseen transactions, which the source has already checked, once each."""
     commit = warehouse.begin("append feed")
-    ledger = commit.read(LEDGER)
-    unseen = materialize(new_rows(feed, ledger, LEDGER.key))
+    unseen = materialize(new_rows(feed, commit.read(LEDGER), LEDGER.key))
     if not unseen.isEmpty():
-        commit.append(LEDGER, post_balances(unseen, opening=account_balances(ledger)))
+        commit.append(LEDGER, post_balances(unseen, opening=ledger_totals(commit)))
         commit.publish()

@@ -124,7 +124,10 @@ def load_all(
 
     side_by_side(
         commit.spark,
-        [lambda: append_dimension(commit, STAGED_BRANCHES, branches, load_time), customers_and_accounts],
+        [
+            lambda: append_dimension(commit, STAGED_BRANCHES, branches, load_time),
+            customers_and_accounts,
+        ],
     )
     store_transactions(commit, checked)
 

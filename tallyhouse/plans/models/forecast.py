@@ -49,7 +49,8 @@ def backtested_forecast(
         branches.select("branch_id", F.explode(span.days()).alias("full_date"))
         .join(counts, ["branch_id", "full_date"], "left")
         .fillna(0)
-        .withColumns({"weight": decay, "weekday": F.weekday(day), "day_of_month": F.dayofmonth(day)})
+        .withColumns({"weekday": F.weekday(day), "day_of_month": F.dayofmonth(day)})
+        .withColumn("weight", decay)
     )
     branch = Window.partitionBy("branch_id")
     level = F.try_divide(F.sum(weight * actual).over(branch), F.sum(weight).over(branch))

@@ -59,7 +59,7 @@ def account_behaviour(transactions: DataFrame, accounts: DataFrame) -> DataFrame
     attributes = accounts.select(
         "account_id",
         F.expr("int(is_active IS false) AS is_closed"),
-        *((F.col("account_type") == kind).cast("int").alias(kind.lower()) for kind in ACCOUNT_TYPES),
+        *(F.expr(f"int(account_type = '{kind}') AS is_{kind.lower()}") for kind in ACCOUNT_TYPES),
     )
     return attributes.join(counts.withColumns(shares), "account_id", "left").fillna(0)
 
@@ -72,7 +72,7 @@ def score_accounts(
     train_before: date = TRAIN_ON_REVIEWS_BEFORE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Learn the verdicts given before ``train_before``, save the model, and score with that copy."""
+    """Learn the verdicts given before ``train_before``, save the model, and score from disk."""
     known = verdicts(reviews.where(F.col("reviewed_at").cast("date") < train_before))
     behaviour = account_behaviour(transactions, accounts)
     features = behaviour.drop("account_id").columns
@@ -94,4 +94,5 @@ def fraud_account_scores(
     The model is saved to a new folder under ``location``.
     """
     model_path = f"{location or shared_folder(spark)}/{files.unique_name('fraud-model')}"
-    return score_accounts(*read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, REVIEWS), model_path)
+    tables = read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, REVIEWS)
+    return score_accounts(*tables, model_path)

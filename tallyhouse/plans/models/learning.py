@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES_PER_TASK = 200_000
+EXAMPLES_PER_TASK = 50_000
 
 
 def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,8 +34,9 @@ def learn_probability(
     count = examples.count()
     if not count:
         return None
-    labelled = in_fixed_layout(examples, count, key).withColumn("label", F.col(outcome).cast("double"))
-    forest = RandomForestRegressor(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=seed)
+    label = F.col(outcome).cast("double")
+    labelled = in_fixed_layout(examples, count, key).withColumn("label", label)
+    forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=3, seed=seed)
     return forest.fit(with_vector(labelled, features))
 
 

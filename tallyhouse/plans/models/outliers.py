@@ -47,10 +47,11 @@ def _habits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
         summaries[f"{trait}_n"] = f"count({trait})"
         summaries[f"{trait}_sum"] = f"sum({trait})"
         summaries[f"{trait}_squares"] = f"sum({trait} * {trait})"
+    types = accounts.selectExpr("struct(account_id) AS account", "account_type")
     own = materialize(
         traits.groupBy("account")
         .agg(F.struct(*(F.expr(sql).alias(name) for name, sql in summaries.items())).alias("own"))
-        .join(accounts.selectExpr("struct(account_id) AS account", "account_type"), "account", "left")
+        .join(types, "account", "left")
         .selectExpr("account", "own", "struct(account_type) AS kind")
     )
     totals = F.struct(*(F.sum(f"own.{name}").alias(name) for name in summaries))
@@ -58,7 +59,7 @@ def _habits(traits: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _deviation(trait: str) -> Column:
-    """The trait's distance from the mean of the other rows and the peers, in standard deviations."""
+    """How many standard deviations the trait lies from the mean of other rows and peers."""
 
     def moment(total: str, this_row: str) -> str:
         prior = f"{PEER_WEIGHT} * peers.{total} / peers.{trait}_n"

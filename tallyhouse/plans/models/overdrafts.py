@@ -88,8 +88,9 @@ def overdraft_risks(
         )
     )
     past, present = cases.where(f"quarter_no < {now}"), cases.where(f"quarter_no = {now}")
-    model = learn_probability(past, ["account_id", "quarter_no"], FEATURES, "became_overdrawn", seed)
-    scored = with_probability(present, model, FEATURES, "risk_score")
+    key, features = ["account_id", "quarter_no"], list(FEATURES)
+    model = learn_probability(past, key, features, "became_overdrawn", seed)
+    scored = with_probability(present, model, features, "risk_score")
     return scored.select("account_id", "balance", "became_overdrawn", "risk_score")
 
 

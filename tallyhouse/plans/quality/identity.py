@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import email_key, name_forms, typo_keys
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.schema import CUSTOMERS, STAGED_CUSTOMERS
+from tallyhouse.schema import CUSTOMERS, STAGED_CUSTOMERS, Table
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_tables, union_all
+from tallyhouse.sources.tables import read_tables
+
+
+def _records(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS source", f"{key} AS record_id", "full_name", "email")
 
 
 def _sharing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,15 +32,16 @@ def _sharing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _typo_links(mailboxes: DataFrame, records: DataFrame) -> DataFrame:
-    """Edges between mailboxes. Names are looked at only for the few emails that have a near twin."""
+    """Edges between mailboxes. Names are read only for the few emails with a near twin."""
     variants = mailboxes.select("node", F.explode(typo_keys("mailbox")).alias("email_typo"))
     twins = materialize(_sharing(materialize(variants), ["email_typo"]).drop("first_node"))
     names = records.select("node", F.explode(name_forms("full_name")).alias("name"))
-    keyed = lookup(names.where("name <> ''"), twins, "node").select(
+    keyed = lookup(names.where("name <> ''").distinct(), twins, "node").select(
         "node", "email_typo", F.explode(typo_keys("name")).alias("name_typo")
     )
     links = _sharing(materialize(keyed.distinct()), ["email_typo", "name_typo"])
-    return links.where("node <> first_node").selectExpr("node AS source", "first_node AS target").distinct()
+    edges = links.selectExpr("node AS source", "first_node AS target")
+    return edges.where("source <> target").distinct()
 
 
 def link_records(customers: DataFrame, staged: DataFrame) -> DataFrame:
@@ -46,10 +51,9 @@ def link_records(customers: DataFrame, staged: DataFrame) -> DataFrame:
     ``kept_customer_id`` is their lowest stored key, null if they are only staged.
     """
     key = email_key("email")
-    sent = union_all(
-        rows.select(F.lit(table.name).alias("source"), F.col(id_).alias("record_id"), "full_name", "email")
-        for table, id_, rows in ((CUSTOMERS, "customer_id", customers), (STAGED_CUSTOMERS, "line_id", staged))
-    ).withColumn("mailbox", F.when(key.contains("@"), key))
+    stored = _records(customers, CUSTOMERS, "customer_id")
+    lines = _records(staged, STAGED_CUSTOMERS, "line_id")
+    sent = stored.unionByName(lines).withColumn("mailbox", F.when(key.contains("@"), key))
     distinct = sent.select("mailbox").dropna().distinct()
     # The ids need only be unique, and are fixed by being written before anything uses them.
     mailboxes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -60,9 +64,9 @@ def link_records(customers: DataFrame, staged: DataFrame) -> DataFrame:
     grouped = lookup(records, components, "node", "left").withColumn(
         "person", F.coalesce("component", "node")
     )
+    stored_first = F.struct(F.col("source") != CUSTOMERS.name, "record_id")
     people = grouped.groupBy("person").agg(
-        F.min_by(this_record, F.struct(F.col("source") != CUSTOMERS.name, "record_id")).alias("first"),
-        F.count("*").alias("size"),
+        F.min_by(this_record, stored_first).alias("first"), F.count("*").alias("size")
     )
     first = F.coalesce("first", this_record)
     return lookup(grouped, people.where("size > 1"), "person", "left").select(

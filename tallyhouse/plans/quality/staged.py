@@ -53,10 +53,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find emails and branch codes that would occur twice across staged and stored rows."""
-    return union_all(
-        unique_violations(staged.name, column, *read_tables(spark, data_dir, staged, TARGETS[staged]))
-        for staged, column in ((STAGED_CUSTOMERS, "email"), (STAGED_BRANCHES, "branch_code"))
-    )
+    reports = []
+    for staged, column in ((STAGED_CUSTOMERS, "email"), (STAGED_BRANCHES, "branch_code")):
+        lines, stored = read_tables(spark, data_dir, staged, TARGETS[staged])
+        reports.append(unique_violations(staged.name, column, lines, stored))
+    return union_all(reports)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

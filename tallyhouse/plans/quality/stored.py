@@ -1,18 +1,26 @@
-"""Stored rows that break no constraint but still mislead, and column profiles."""
+"""Stored rows that break a constraint, or mislead without breaking one, and column profiles."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import CALENDAR
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import email_key
-from tallyhouse.operators.constraints import as_violations
+from tallyhouse.operators.constraints import as_violations, audit
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import in_few_tasks
 from tallyhouse.plans.reports.estimates import SKETCH_BITS
-from tallyhouse.schema import ACCOUNTS, CUSTOMERS, FEED, TRANSACTIONS, Table
+from tallyhouse.schema import ACCOUNTS, CUSTOMERS, DATES, FEED, SOURCE_TABLES, TRANSACTIONS, Table
 from tallyhouse.sources.tables import read_table, read_tables, union_all
 
-# Sketches are merged in this many tasks first, so that no task gets one from every input split.
-SKETCH_MERGERS = 256
+
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every constraint on the stored tables, which Parquet itself never does.
+
+    Loads take these tables on as they are, so this is the check to run before the first load.
+    """
+    tables = {table: read_table(spark, data_dir, table) for table in SOURCE_TABLES}
+    return audit({**tables, DATES: CALENDAR.table(spark)})
 
 
 def unknown_values(table: Table, rows: DataFrame) -> DataFrame:
@@ -31,13 +39,15 @@ def unknown_values(table: Table, rows: DataFrame) -> DataFrame:
 
 def non_positive_amounts(transactions: DataFrame) -> DataFrame:
     """Zero and negative amounts. The type carries the direction, so these point the wrong way."""
-    signs = transactions.where("amount <= 0").selectExpr("if(amount = 0, 'zero', 'negative') amount")
+    sign = F.when(F.col("amount") == 0, "zero").otherwise("negative")
+    signs = transactions.where("amount <= 0").select(sign.alias("amount"))
     return as_violations(signs.groupBy("amount").count(), TRANSACTIONS.name, "positive", "amount")
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored values that the reports misread: unknown types and tiers, amounts up to 0."""
-    tables = {table: read_table(spark, data_dir, table) for table in (TRANSACTIONS, ACCOUNTS, CUSTOMERS)}
+    checked = (TRANSACTIONS, ACCOUNTS, CUSTOMERS)
+    tables = {table: read_table(spark, data_dir, table) for table in checked}
     reports = [unknown_values(table, rows) for table, rows in tables.items()]
     return union_all([*reports, non_positive_amounts(tables[TRANSACTIONS])])
 
@@ -68,28 +78,18 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     """Per column, in one pass: exact rows and nulls, and an estimate of the distinct values."""
 
-    def sketch(column: str) -> Column:
-        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
-
     def figures(column: str) -> Column:
+        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.expr("coalesce(sum(row_count), 0) AS total_rows"),
-            F.expr(f"coalesce(sum(row_count - filled_{column}), 0) AS null_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{column}")).alias("distinct_values"),
+            F.count("*").alias("total_rows"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+            F.hll_sketch_estimate(F.expr(sketch)).alias("distinct_values"),
         )
 
-    return (
-        rows.groupBy(F.spark_partition_id() % SKETCH_MERGERS)
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count(column).alias(f"filled_{column}") for column in rows.columns),
-            *(sketch(column).alias(f"sketch_{column}") for column in rows.columns),
-        )
-        .agg(F.array(*map(figures, rows.columns)).alias("columns"))
-        .select(F.inline("columns"))
-    )
+    profiles = in_few_tasks(rows).agg(F.array(*map(figures, rows.columns)).alias("columns"))
+    return profiles.select(F.inline("columns"))
 
 
 def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:

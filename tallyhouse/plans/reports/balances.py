@@ -67,7 +67,8 @@ def negative_stretches(transactions: DataFrame) -> DataFrame:
     )
     now, overdrawn = F.col("execution_timestamp"), F.expr("balance < 0")
     was_overdrawn = F.expr("balance < change")
-    involved = timeline.scan(instants, balance=running_sum("change")).where(overdrawn | was_overdrawn)
+    balances = timeline.scan(instants, balance=running_sum("change"))
+    involved = balances.where(overdrawn | was_overdrawn)
     return (
         timeline.scan(involved, started_at=latest(F.when(~was_overdrawn, now)))
         .groupBy("account_id", "started_at")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR, Calendar, month_key
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import in_few_tasks
 from tallyhouse.schema import ACCOUNTS, MONEY, TRANSACTIONS, Table
 from tallyhouse.sources.tables import read_table, read_tables, union_all
 from tallyhouse.sources.warehouse import store_snapshot
@@ -28,8 +29,9 @@ ACCOUNT_SKETCHES = Table.plain(
 
 def account_sketches(transactions: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """Per branch and month: the row count and a mergeable sketch of the accounts used."""
+    rows = transactions.where("account_id IS NOT NULL AND branch_id IS NOT NULL")
     return (
-        calendar.booked(transactions.where("account_id IS NOT NULL AND branch_id IS NOT NULL"))
+        in_few_tasks(calendar.booked(rows))
         .groupBy("branch_id", month_key(F.col("full_date")).alias("month_id"))
         .agg(
             F.count("*").alias("total_transactions"),
@@ -63,8 +65,9 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         "transaction_id", "account_id", "transaction_type", "bigint(amount * 100) AS cents"
     )
     estimates = F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    typed = lookup(rows, accounts.select("account_id", "account_type"), "account_id", "left")
     return (
-        lookup(rows, accounts.select("account_id", "account_type"), "account_id", "left")
+        in_few_tasks(typed)
         .groupBy("account_type", "transaction_type")
         .agg(F.count("*").alias("total_transactions"), estimates.alias("cents"))
         .withColumns(

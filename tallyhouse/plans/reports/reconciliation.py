@@ -73,8 +73,10 @@ def balance_mismatches(transactions: DataFrame) -> DataFrame:
     rows = transactions.where("account_id IS NOT NULL").select(
         "account_id", "execution_timestamp", *ARRIVAL_ORDER, signed_amount().alias("change")
     )
-    posted = by_arrival(rows).scan(rows, posted=running_sum("change")).select(*rows.columns, "posted")
-    both = by_execution(rows).scan(posted, rolling=sum_through_ties("change"))
+    posted = by_arrival(rows).scan(rows, posted=running_sum("change"))
+    both = by_execution(rows).scan(
+        posted.select(*rows.columns, "posted"), rolling=sum_through_ties("change")
+    )
     differs = F.expr("posted <> rolling")
     return both.groupBy("account_id").agg(
         F.count("*").alias("total_transactions"),
@@ -135,7 +137,9 @@ def status_conflicts(
     )
     conflicts = {
         "before_opening": F.expr("if(early.total_transactions > 0, early, NULL)"),
-        "closed_with_balance": F.expr("if(NOT is_active AND overall.net_amount <> 0, overall, NULL)"),
+        "closed_with_balance": F.expr(
+            "if(NOT is_active AND overall.net_amount <> 0, overall, NULL)"
+        ),
     }
     return (
         per_account.withColumns(conflicts)
@@ -153,19 +157,26 @@ def account_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_by_size(transactions: DataFrame, step: Decimal = Decimal("25000.00")) -> DataFrame:
     """Lay the absolute amounts end to end in arrival order, and pick the row at every ``step``.
 
-    ``hits`` counts the sampling points in a row, so an amount of at least one step is always picked.
+    ``hits`` counts the sampling points in a row. An amount of at least one step is always picked.
     """
-    size = F.abs("amount")
-    summed = OrderedGroups(transactions, [], ARRIVAL_ORDER).scan(
-        transactions, through=running_sum(size)
+
+    def points_up_to(total: str) -> str:
+        """Whole cents divide much faster than decimals, which only totals beyond 64 bits need."""
+        in_cents = f"try_cast(({total}) * 100 AS bigint) div {int(step * 100)}"
+        return f"coalesce({in_cents}, ({total}) div {step:f})"
+
+    ledger = OrderedGroups(transactions, [], ARRIVAL_ORDER)
+    return (
+        ledger.scan(transactions, through=running_sum(F.abs("amount")))
+        .selectExpr(
+            "transaction_id",
+            "account_id",
+            "amount",
+            f"CAST(through AS {MONEY_SUM}) AS cumulative_amount",
+            f"{points_up_to('through')} - {points_up_to('through - abs(amount)')} AS hits",
+        )
+        .where("hits > 0")
     )
-    return summed.selectExpr(
-        "transaction_id",
-        "account_id",
-        "amount",
-        f"CAST(through AS {MONEY_SUM}) AS cumulative_amount",
-        f"through div {step:f} - (through - abs(amount)) div {step:f} AS hits",
-    ).where("hits > 0")
 
 
 def monetary_unit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.operators.balances import ARRIVAL_ORDER, post_balances
 from tallyhouse.operators.constraints import apply_defaults
 from tallyhouse.operators.keys import highest_key
 from tallyhouse.operators.ordered import number_rows
-from tallyhouse.operators.star import account_statistics, with_owner
+from tallyhouse.operators.star import account_statistics, owned_accounts
 from tallyhouse.plans.detection.salami import repeats_one_amount
 from tallyhouse.plans.loads.steps import open_warehouse
 from tallyhouse.schema import (
@@ -89,9 +89,9 @@ def plant_slices(
 ) -> DataFrame:
     """Turn the rows whose gapless ``place`` is a multiple of ``every`` into ``planted`` slices."""
     planted = F.col(place) % every == 0
-    slice_values = {"account_id": ghost_account_id, "transaction_type": WITHDRAWAL, "amount": amount}
+    values = {"account_id": ghost_account_id, "transaction_type": WITHDRAWAL, "amount": amount}
     return transactions.withColumn("planted", planted).withColumns(
-        {name: F.when(planted, value).otherwise(F.col(name)) for name, value in slice_values.items()}
+        {name: F.when(planted, value).otherwise(F.col(name)) for name, value in values.items()}
     )
 
 
@@ -132,17 +132,13 @@ def planted_fraud_drill(
         transactions, commit = read_table(spark, data_dir, TRANSACTIONS), warehouse.begin(label)
         ghost = add_ghost_account(commit, transactions, load_time)
         numbered = number_rows(transactions, ARRIVAL_ORDER, "arrival_no")
-        commit.append(LEDGER, post_balances(materialize(plant_slices(numbered, ghost, "arrival_no"))))
+        planted = materialize(plant_slices(numbered, ghost, "arrival_no"))
+        commit.append(LEDGER, post_balances(planted))
         drill = commit.publish()
 
-    alerts = with_owner(
-        account_statistics(warehouse.read(LEDGER)).where(repeats_one_amount()),
-        warehouse.read(ACCOUNTS).select("account_id", "customer_id", "account_type"),
-        warehouse.read(CUSTOMERS).select("customer_id", "full_name"),
-        how="left",
-        like=warehouse.read(ACCOUNTS),
-    )
-    return alerts.select(
+    alerts = account_statistics(warehouse.read(LEDGER)).where(repeats_one_amount())
+    owners = owned_accounts(warehouse.read(ACCOUNTS), warehouse.read(CUSTOMERS), "left")
+    return alerts.join(owners, "account_id", "left").select(
         "account_id",
         "customer_id",
         "full_name",

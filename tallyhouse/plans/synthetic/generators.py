@@ -91,7 +91,8 @@ def synthetic_accounts(
 ) -> DataFrame:
     """One active account per customer, numbered from 1 in the order of the customers' keys."""
     draws, today = Draws("customer_id", seed), load_time.date()
-    accounts = number_rows(customers.select("customer_id"), ["customer_id"], "account_id").withColumns(
+    numbered = number_rows(customers.select("customer_id"), ["customer_id"], "account_id")
+    accounts = numbered.withColumns(
         {
             "account_type": draws.choice("account_type", ACCOUNT_TYPES),
             "opened_date": draws.day("opened_date", _years_before(today, ACCOUNT_AGE_YEARS), today),
@@ -117,8 +118,8 @@ def with_drawn_keys(rows: DataFrame, draws: Draws, **parents: DataFrame) -> Data
         if not count and not rows.isEmpty():
             raise ValueError(f"there is no {key} to draw from")
         place = draws.index(key, max(count, 1))
-        drawn = keyed.withColumn("_place", place)
-        keyed = lookup(drawn, places, "_place", like=rows.withColumn("_place", place)).drop("_place")
+        drawn, unjoined = keyed.withColumn("_place", place), rows.withColumn("_place", place)
+        keyed = lookup(drawn, places, "_place", like=unjoined).drop("_place")
     return keyed
 
 
@@ -136,10 +137,10 @@ def synthetic_transactions(
         "seq",
         "account_id",
         "branch_id",
-        draws.day("day", calendar.first, calendar.last).alias("date_id"),
+        date_key(draws.day("day", calendar.first, calendar.last)).alias("date_id"),
         draws.choice("transaction_type", TRANSACTION_TYPES).alias("transaction_type"),
         draws.amount("amount", LOWEST_AMOUNT, HIGHEST_AMOUNT).alias("amount"),
-    ).withColumn("date_id", date_key(F.col("date_id")))
+    )
 
 
 def generate_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.balances import post_balances
-from tallyhouse.operators.constraints import ConstraintViolation, all_violations, apply_defaults
+from tallyhouse.operators.constraints import ConstraintViolation, apply_defaults, audit
 from tallyhouse.operators.keys import assign_uuids
 from tallyhouse.plans.detection.salami import constant_amount_accounts
 from tallyhouse.plans.synthetic.fraud import add_ghost_account, plant_slices
@@ -58,11 +58,12 @@ def seed_warehouse(
     if seeded := warehouse.find(label):
         return seeded
     spark, commit = warehouse.spark, warehouse.begin(label)
+    people = synthetic_customers(spark, sizes.customers, seed, load_time)
     branches, customers, _ = side_by_side(
         spark,
         [
             lambda: commit.append(BRANCHES, synthetic_branches(spark, sizes.branches, seed)),
-            lambda: commit.append(CUSTOMERS, synthetic_customers(spark, sizes.customers, seed, load_time)),
+            lambda: commit.append(CUSTOMERS, people),
             lambda: commit.append(DATES, CALENDAR.table(spark)),
         ],
     )
@@ -73,17 +74,17 @@ def seed_warehouse(
     planted = assign_uuids(plant_slices(drawn, ghost, "seq"), "seq", seed)
     commit.append(LEDGER, apply_defaults(post_balances(planted), LEDGER, load_time))
 
-    violations = all_violations({table: commit.read(table) for table in WAREHOUSE_TABLES})
-    by_rule = violations.groupBy("table_name", "column_name", "rule").sum("violations").collect()
-    if by_rule:
-        raise ConstraintViolation(f"nothing was published: {sorted(map(tuple, by_rule))}")
-    commit.version.notes["rule_violations"] = len(by_rule)
+    findings = audit({table: commit.read(table) for table in WAREHOUSE_TABLES}).collect()
+    if broken := [tuple(finding) for finding in findings if finding.violations]:
+        raise ConstraintViolation(f"nothing was published: {broken}")
+    commit.version.notes["rule_violations"] = sum(finding.violations for finding in findings)
     return commit.publish()
 
 
 def seeding_metrics(warehouse: Warehouse, seeded: Version) -> DataFrame:
     """Row counts, the ghost's figures and the audit's finding, as ``(metric, value)``."""
-    ghost_rows = warehouse.read(LEDGER).where(F.col("account_id") == seeded.notes["ghost_account_id"])
+    ghost = seeded.notes["ghost_account_id"]
+    ghost_rows = warehouse.read(LEDGER).where(F.col("account_id") == ghost)
     last_balance = "coalesce(max_by(post_transaction_balance, seq), 0)"
     metrics = {table.name: (warehouse.read(table), "count(*)") for table in WAREHOUSE_TABLES}
     metrics |= {

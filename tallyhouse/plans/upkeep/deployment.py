@@ -51,15 +51,10 @@ class StoredReport:
         ``None`` means that appends do not explain the difference: there is no snapshot, a
         dimension has changed, or the ledger was rewritten.
         """
-        now, name = warehouse.current().folders, self.table.name
-        if name not in now:
-            return None
-        then = next(version.folders for version in warehouse.history() if name in version.written)
-        covered, ledger = then.get(LEDGER.name), now.get(LEDGER.name, [])
-        same_dimensions = all(then.get(table.name) == now.get(table.name) for table in self.dimensions)
-        if covered is None or not same_dimensions or ledger[: len(covered)] != covered:
-            return None
-        return ledger[len(covered) :]
+        stored = warehouse.last_write(self.table)
+        if stored and all(warehouse.appended_since(stored, each) == [] for each in self.dimensions):
+            return warehouse.appended_since(stored, LEDGER)
+        return None
 
     def is_current(self, warehouse: Warehouse) -> bool:
         return self.backlog(warehouse) == []
@@ -88,13 +83,11 @@ def define_alert_view(commit: Commit) -> None:
 def deploy(warehouse: Warehouse) -> None:
     """Drop the tables with all that depends on them, and create every object anew and empty."""
     with warehouse.begin("deploy") as commit:
-        for table in (*(report.table for report in STORED_REPORTS), *WAREHOUSE_TABLES):
-            commit.drop(table.name)
+        commit.start_afresh()
         for table in WAREHOUSE_TABLES:
             commit.create(table)
         store_reports(commit)
         define_alert_view(commit)
-        commit.forget_labels()
 
 
 def _objects(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -127,7 +120,7 @@ def deploy_warehouse(spark: SparkSession, data_dir: str, location: str | None =
             F.lit(name).alias("object_name"),
             F.lit(kinds.get(name, "table")).alias("kind"),
             F.lit(",".join(rows.columns)).alias("column_names"),
-            F.expr("count_if(NOT is_current) - count_if(is_current) AS rows_dropped"),
+            F.expr("count_if(NOT is_current) AS rows_dropped"),
             F.expr("count_if(is_current) AS row_count"),
         )
 

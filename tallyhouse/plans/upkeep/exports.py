@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR
 from tallyhouse.functions.money import signed_amount
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.star import account_statistics, mean_amount, with_branch_and_date
+from tallyhouse.operators.star import account_averages, owned_accounts, with_branch_and_date
 from tallyhouse.schema import (
     ACCOUNTS,
     BRANCHES,
@@ -59,17 +59,14 @@ def wide_ledger(
     All that depends on the account is gathered in one table first, so the ledger is shuffled at
     most once.
     """
-    owned = lookup(
-        accounts.select("account_id", "customer_id", "account_type", "is_active"),
-        customers.select("customer_id", "full_name", "risk_tier"),
-        "customer_id",
-        "left",
+    per_account = materialize(
+        account_averages(transactions)
+        .select("account_id", "avg_transaction_size")
+        .join(owned_accounts(accounts, customers, "left"), "account_id", "left")
+        .drop("opened_date", "email", "created_at")
     )
-    averages = account_statistics(transactions).select(
-        "account_id", mean_amount().alias("avg_transaction_size")
-    )
-    per_account = materialize(averages.join(owned, "account_id", "left"))
-    rows = lookup(transactions.drop("execution_timestamp", "seq"), per_account, "account_id", "left")
+    needed = transactions.drop("execution_timestamp", "seq")
+    rows = lookup(needed, per_account, "account_id", "left")
     wide = with_branch_and_date(rows, branches, dates, "left", like=transactions)
     return as_table(wide.withColumn("signed_amount", signed_amount()), WIDE_LEDGER)
 
@@ -134,4 +131,5 @@ def dump_and_restore(spark: SparkSession, data_dir: str, location: str | None =
         return compare_with_copy(table, original, restored)
 
     with Warehouse(spark, f"{folder}/restored").begin("restore dump") as commit:
-        return union_all(side_by_side(spark, (partial(move, commit, table) for table in SOURCE_TABLES)))
+        moves = [partial(move, commit, table) for table in SOURCE_TABLES]
+        return union_all(side_by_side(spark, moves))

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import exceeds_mean, or_zero, ratio, signed_amou
 from tallyhouse.operators.balances import by_execution
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import sum_through_ties
-from tallyhouse.operators.star import mean_amount, with_owner
+from tallyhouse.operators.star import mean_amount, owned_accounts
 from tallyhouse.plans.detection.anomalies import ANOMALIES, ANOMALY_FACTOR, is_anomaly
 from tallyhouse.plans.loads.steps import append_feed, open_warehouse
 from tallyhouse.plans.reports.balances import ROLLING_BALANCES
@@ -51,9 +51,8 @@ def _old_and_added(warehouse: Warehouse, report: StoredReport) -> tuple[DataFram
 
 
 def _with_owner(warehouse: Warehouse, per_account: DataFrame) -> DataFrame:
-    accounts = warehouse.read(ACCOUNTS).select("account_id", "customer_id", "account_type")
-    customers = warehouse.read(CUSTOMERS).select("customer_id", "full_name")
-    return with_owner(per_account, accounts, customers, like=accounts)
+    owners = owned_accounts(warehouse.read(ACCOUNTS), warehouse.read(CUSTOMERS))
+    return per_account.join(owners.select("account_id", "account_type", "full_name"), "account_id")
 
 
 def _with_feed_pending(
@@ -97,9 +96,7 @@ def refresh_branch_activity(
 def update_anomaly_report(warehouse: Warehouse) -> DataFrame:
     """Retest the accounts with new rows. A moved mean can raise or withdraw flags on old rows."""
     old, added = _old_and_added(warehouse, ANOMALY_REPORT)
-    ledger = old.unionByName(added).select(
-        "transaction_id", "account_id", "transaction_type", "amount", "execution_timestamp", "is_added"
-    )
+    ledger = old.unionByName(added).drop("branch_id", "date_id", "seq")
     sums = ledger.groupBy("account_id").agg(
         F.expr("count(*) AS row_count"),
         F.expr("sum(amount) AS amount_sum"),
@@ -129,7 +126,7 @@ def update_anomaly_report(warehouse: Warehouse) -> DataFrame:
         "amount",
         "mean_before",
         "avg_transaction_size AS mean_after",
-        "CASE WHEN is_added THEN 'new' WHEN is_flagged THEN 'raised' ELSE 'withdrawn' END AS change",
+        "if(is_added, 'new', if(is_flagged, 'raised', 'withdrawn')) AS change",
     )
 
 
@@ -146,14 +143,12 @@ def update_balance_report(warehouse: Warehouse) -> DataFrame:
     """
     old, added = _old_and_added(warehouse, BALANCE_REPORT)
     first_new = added.groupBy("account_id").agg(F.min("execution_timestamp").alias("since"))
-    touched = materialize(_with_owner(warehouse, first_new).select("account_id", "full_name", "since"))
+    touched = materialize(_with_owner(warehouse, first_new).drop("account_type"))
     cutoffs = touched.selectExpr("account_id", "since", "true AS is_touched")
     is_restated = F.expr(
         "(is_touched AND (execution_timestamp IS NULL OR execution_timestamp >= since)) IS true"
     )
-    ledger = old.unionByName(added).select(
-        "transaction_id", "account_id", "transaction_type", "amount", "execution_timestamp", "is_added"
-    )
+    ledger = old.unionByName(added).drop("branch_id", "date_id", "seq")
     rows, change = lookup(ledger, cutoffs, "account_id"), signed_amount()
     earlier = rows.where(~is_restated).groupBy("account_id").agg(F.sum(change).alias("opening"))
     openings, tail = side_by_side(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +39,7 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     Results come in the order of ``steps``. If a step fails, its error is raised once all have
     ended. The steps inherit the caller's job group, so cancelling the group cancels them too.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]

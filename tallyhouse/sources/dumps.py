@@ -51,8 +51,8 @@ def _text_columns(table: Table) -> list[str]:
 
 def write_dump(rows: DataFrame, table: Table, folder: str) -> None:
     """Write the table's files to a sub-folder of its name, which must not exist yet."""
-    escaped = as_table(rows, table).withColumns({name: _escape(name) for name in _text_columns(table)})
-    escaped.write.options(**FORMAT).csv(f"{folder}/{table.name}")
+    escaped = {name: _escape(name) for name in _text_columns(table)}
+    as_table(rows, table).withColumns(escaped).write.options(**FORMAT).csv(f"{folder}/{table.name}")
 
 
 def read_dump(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -68,10 +68,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder in ``parent`` that is removed when the Spark application exits."""
-    folder = f"{parent}/{unique_name('scratch')}"
-    system, target = _open(spark, folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return folder
+class TemporaryFolder:
+    """A new folder in ``parent`` that is removed at the latest when the Spark application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{unique_name('scratch')}"
+        self._system, self._created = _open(spark, self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

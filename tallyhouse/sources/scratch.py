@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tallyhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[files.TemporaryFolder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives each of them.
@@ -33,9 +38,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and return that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the table
-    lets later steps skip columns, and tells Spark its true size when it chooses a join.
+    lets later steps skip columns, and tells Spark its true size when it chooses a join. It lasts
+    until the application exits, or until the enclosing ``short_lived_scratch`` ends.
     """
     spark = rows.sparkSession
-    folder = files.temporary_folder(spark, shared_folder(spark))
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a long stream must."""
+    folders: list[files.TemporaryFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()

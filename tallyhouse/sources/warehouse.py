@@ -78,17 +78,26 @@ class Warehouse:
         return self.version(version.number - 1)
 
     def history(self) -> Iterator[Version]:
-        """The published versions, newest first."""
-        return map(self.version, range(self.current().number, 0, -1))
+        """The published versions, newest first, back to the last fresh start."""
+        for version in map(self.version, range(self.current().number, 0, -1)):
+            yield version
+            if version.notes.get("fresh_start"):
+                return
 
     def find(self, label: str) -> Version | None:
         """The latest version with this label. Loads use it to see that they have already run."""
-        for version in self.history():
-            if version.label == label:
-                return version
-            if version.notes.get("forget_labels"):
-                break
-        return None
+        return next((version for version in self.history() if version.label == label), None)
+
+    def last_write(self, table: Table) -> Version | None:
+        """The latest version that wrote to the table, if the table still exists."""
+        if table.name not in self.current().folders:
+            return None
+        return next(version for version in self.history() if table.name in version.written)
+
+    def appended_since(self, version: Version, table: Table) -> list[str] | None:
+        """The folders that the table has gained, or ``None`` if it has also lost some."""
+        then, now = (state.folders.get(table.name, []) for state in (version, self.current()))
+        return now[len(then) :] if now[: len(then)] == then else None
 
     def is_filled(self, table: Table) -> bool:
         """Whether anything has been stored in the table since it was created."""
@@ -204,9 +213,11 @@ class Commit:
         for view in [view for view, parts in version.views.items() if name in parts["reads"]]:
             self.drop(view)
 
-    def forget_labels(self) -> None:
-        """Hide earlier commits from ``Warehouse.find``, so that their loads can run again."""
-        self.version.notes["forget_labels"] = True
+    def start_afresh(self) -> None:
+        """Drop every table and view, and forget the earlier loads so that they can run again."""
+        for name in [*self.version.folders, *self.version.views]:
+            self.drop(name)
+        self.version.notes["fresh_start"] = True
 
     def publish(self) -> Version:
         self.warehouse.record(self.version)

@@ -11,7 +11,7 @@ from tallyhouse.functions.money import is_deposit, is_outflow, money_sum, outflo
 from tallyhouse.operators.balances import by_arrival, of_accounts, timed
 from tallyhouse.operators.joins import lookup, many_to_many, new_rows
 from tallyhouse.operators.ordered import previous, running_sum
-from tallyhouse.operators.star import account_statistics, mean_amount, with_owner
+from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.detection.anomalies import is_anomaly
 from tallyhouse.plans.detection.salami import TOLERATED_REPEATS
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, FEED, MONEY, MONEY_SUM, TRANSACTIONS, Table
@@ -25,21 +25,22 @@ VELOCITY_SLIDE = "6 hours"
 TOLERATED_VELOCITY = 3
 PASS_THROUGH_DELAY = timedelta(minutes=60)
 
-# ``amount`` is the account's first. ``raised_seq`` belongs to the row that would raise the alert,
-# and ``change_place`` and ``withdrawn_seq`` to the first row with another amount.
-AMOUNT_STREAKS = KeyedTable(
+SALAMI_ALERTS = KeyedTable(
     Table.plain(
-        "amount_streaks",
+        "salami_alerts",
         account_id="bigint",
         amount=MONEY,
         raised_seq="bigint",
         withdrawn_seq="bigint",
         total_transactions="bigint",
-        change_place="bigint",
     ),
     ("account_id",),
 )
-SALAMI_ALERTS = KeyedTable(Table("salami_alerts", AMOUNT_STREAKS.table.fields[:-1]), ("account_id",))
+# The same for every account, alerted or not: its first amount, the row that would raise the alert,
+# and the first row with another amount, whose place among the account's rows is ``change_place``.
+AMOUNT_STREAKS = KeyedTable(
+    SALAMI_ALERTS.table.extended("amount_streaks", change_place="bigint"), ("account_id",)
+)
 
 ACCOUNT_MEANS = Table.plain(
     "account_means",
@@ -79,6 +80,7 @@ MOVEMENTS = Table.plain(
     amount=MONEY,
     is_deposit="boolean",
     execution_timestamp="timestamp_ntz",
+    period="bigint",
 )
 PASS_THROUGHS = Table.plain(
     "pass_throughs",
@@ -100,12 +102,14 @@ def track_streaks(commit: Commit, batch: DataFrame, more_than: int = TOLERATED_R
         "account_id", "amount", "seq", "transaction_id", "1L AS total_transactions"
     )
     earlier = AMOUNT_STREAKS.read(commit, among=lambda log: of_accounts(log, rows))
+    entries = union_all([earlier, rows])
     placed = by_arrival(rows).scan(
-        union_all([earlier, rows]), place=running_sum("total_transactions"), before=previous("amount")
+        entries, place=running_sum("total_transactions"), before=previous("amount")
     )
 
     def kept_or_first(column: str, condition: str, value: str) -> Column:
-        return F.expr(f"coalesce(max({column}), min({value}) FILTER (WHERE {condition})) AS {column}")
+        first = F.expr(f"min({value}) FILTER (WHERE {condition})")
+        return F.coalesce(F.max(column), first).alias(column)
 
     streaks = AMOUNT_STREAKS.update(
         commit,
@@ -139,7 +143,7 @@ def flag_anomalies(
     checked for being repeats.
     """
     if not commit.warehouse.is_filled(ACCOUNT_MEANS):
-        means = with_owner(account_statistics(history), accounts, customers, like=accounts)
+        means = account_statistics(history).join(owned_accounts(accounts, customers), "account_id")
         commit.append(ACCOUNT_MEANS, means)
     flagged = lookup(batch, commit.read(ACCOUNT_MEANS), "account_id").where(is_anomaly())
     known = union_all(rows.select(FEED.key) for rows in (history, commit.read(ANOMALY_ALERTS)))
@@ -160,7 +164,8 @@ def stream_anomaly_scoring(
 def count_windows(commit: Commit, batch: DataFrame, more_than: int = TOLERATED_VELOCITY) -> None:
     """Add the batch's unseen rows to their sliding windows, and alert on those that are full."""
     keys = list(WINDOW_TOTALS.keys)
-    unseen = commit.append(WINDOWED_FEED, new_rows(timed(batch), commit.read(WINDOWED_FEED), FEED.key))
+    seen = commit.read(WINDOWED_FEED)
+    unseen = commit.append(WINDOWED_FEED, new_rows(timed(batch), seen, FEED.key))
     entries = unseen.withColumn(
         "window", F.window("execution_timestamp", VELOCITY_WINDOW, VELOCITY_SLIDE)
     ).select(
@@ -202,24 +207,25 @@ def pair_pass_throughs(
     next, so each new row meets only the opposite rows of its account and amount in two periods.
     """
     arrived = timed(batch).where((F.col("amount") > 0) & (is_deposit() | is_outflow()))
-    earlier = commit.read(MOVEMENTS).withColumn("is_earlier", F.lit(True))
-    new = commit.append(MOVEMENTS, arrived.withColumn("is_deposit", is_deposit()))
+    labels = {"is_deposit": is_deposit(), "period": time_cell("execution_timestamp", delay)}
+    stored = commit.read(MOVEMENTS).withColumn("is_earlier", F.lit(True))
+    new = commit.append(MOVEMENTS, arrived.withColumns(labels))
+    first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
+    earlier = stored.where(F.col("period").between(first, last))
 
-    period = time_cell("execution_timestamp", delay)
+    keys = ["account_id", "amount", "is_deposit", "period"]
     movement = F.struct("transaction_id", "execution_timestamp")
-    seekers = new.withColumn("period", period).select(
+    seekers = new.select(
         "account_id",
         "amount",
         F.expr("NOT is_deposit AS is_deposit"),
-        F.expr("explode(array(period, if(is_deposit, period + 1, period - 1))) AS period"),
+        F.expr("explode(array(period, if(is_deposit, period + 1, period - 1))) AS sought"),
         movement.alias("seeker"),
-    )
-    partners = union_all([earlier, new]).select(
-        "account_id", "amount", "is_deposit", "is_earlier", period.alias("period"), movement.alias("partner")
-    )
+    ).withColumnRenamed("sought", "period")
+    partners = union_all([earlier, new]).select(*keys, "is_earlier", movement.alias("partner"))
     # Two new rows find each other twice. Only the outflow's find is kept.
     pairs = (
-        many_to_many(partners, seekers, ["account_id", "amount", "is_deposit", "period"])
+        many_to_many(partners, seekers, keys)
         .where("is_earlier OR is_deposit")
         .withColumn("deposit", F.expr("if(is_deposit, partner, seeker)"))
         .withColumn("outflow", F.expr("if(is_deposit, seeker, partner)"))

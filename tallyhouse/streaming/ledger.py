@@ -36,7 +36,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
-from tallyhouse.streaming.runner import replay
+from tallyhouse.streaming.runner import appended_by, replay
 from tallyhouse.streaming.state import KeyedTable
 
 SESSION_GAP = timedelta(minutes=30)
@@ -76,19 +76,15 @@ def stream_load_transactions(
     """
     warehouse = open_warehouse(spark, data_dir, location, LEDGER_AND_PARENTS)
     replay(warehouse, data_dir, STAGED_TRANSACTIONS, "load", append_transactions, order="line_id")
-    return (
-        warehouse.read(traced(LEDGER))
-        .where("line_id IS NOT NULL")
-        .select(
-            "transaction_id",
-            "line_id",
-            "account_id",
-            "branch_id",
-            "date_id",
-            "transaction_type",
-            "amount",
-            "execution_timestamp",
-        )
+    return appended_by(warehouse, "load", traced(LEDGER)).select(
+        "transaction_id",
+        "line_id",
+        "account_id",
+        "branch_id",
+        "date_id",
+        "transaction_type",
+        "amount",
+        "execution_timestamp",
     )
 
 
@@ -122,10 +118,14 @@ def post_arrivals(history: DataFrame, commit: Commit, batch: DataFrame) -> None:
     opening = CURRENT_BALANCES.read(commit, among=lambda log: of_accounts(log, unseen))
     posted = post_balances(unseen, opening).withColumn("signed_amount", signed_amount())
     movements = unseen.select("account_id", signed_amount().alias("balance"))
-    closing = union_all([opening, movements]).groupBy("account_id").agg(F.sum("balance").alias("balance"))
+    entries = union_all([opening, movements])
+    closing = entries.groupBy("account_id").agg(F.sum("balance").alias("balance"))
     side_by_side(
         commit.spark,
-        [lambda: commit.append(POSTED_FEED, posted), lambda: CURRENT_BALANCES.update(commit, closing)],
+        [
+            lambda: commit.append(POSTED_FEED, posted),
+            lambda: CURRENT_BALANCES.update(commit, closing),
+        ],
     )
 
 
@@ -157,7 +157,10 @@ def merge_sessions(commit: Commit, batch: DataFrame, gap: timedelta = SESSION_GA
     )
     # A session only ever grows, so if an old row of it is near the batch, so is its newest.
     is_near = F.expr("account_id = touched AND ended_at >= earliest AND started_at <= latest")
-    stored = SESSIONS.read(commit, among=lambda log: log.join(touched, is_near, "left_semi"))
+    is_recent = F.col("ended_at") >= rows.select(F.min(executed) - reach).scalar()
+    stored = SESSIONS.read(
+        commit, among=lambda log: log.where(is_recent).join(touched, is_near, "left_semi")
+    )
 
     in_time = Window.partitionBy("account_id").orderBy("started_at")
     busy_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -168,7 +171,8 @@ def merge_sessions(commit: Commit, batch: DataFrame, gap: timedelta = SESSION_GA
         .withColumn("session", F.max("opens").over(in_time))
     )
     # A stored session that now starts earlier also has to be deleted under its old start.
-    is_deleted = "explode(if(is_stored AND started_at <> session, array(false, true), array(false)))"
+    is_superseded = "is_stored AND started_at <> session"
+    is_deleted = f"explode(if({is_superseded}, array(false, true), array(false)))"
     changes = (
         spans.withColumn("is_deleted", F.expr(is_deleted))
         .withColumn("started_at", F.expr("if(is_deleted, started_at, session)"))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schema import Table
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import short_lived_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Commit, Warehouse
 
@@ -30,13 +31,12 @@ def process(
     minute"``. After a stop between a commit and Spark's own checkpoint, Spark delivers that batch
     again, and the commit's batch number shows that it is to be skipped.
     """
-    label = f"stream {name}"
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
-        last = warehouse.find(label)
+        last = warehouse.find(_label(name))
         if last and last.notes["batch"] >= batch_no:
             return
-        with warehouse.begin(label) as commit:
+        with short_lived_scratch(), warehouse.begin(_label(name)) as commit:
             commit.version.notes["batch"] = batch_no
             step(commit, batch)
 
@@ -49,6 +49,17 @@ def process(
     )
 
 
+def appended_by(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
+    """The rows that the stream ``name`` has appended to a table that others write to as well."""
+    batches = (version for version in warehouse.history() if version.label == _label(name))
+    folders = [folder for batch in batches for folder in batch.written.get(table.name, [])]
+    return warehouse.read_folders(table, folders)
+
+
+def _label(name: str) -> str:
+    return f"stream {name}"
+
+
 def replay(
     warehouse: Warehouse,
     data_dir: str,

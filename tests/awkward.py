@@ -6,6 +6,7 @@ limits of each rule and inside a daylight-saving gap, and text is deliberately c
 email here is real.
 """
 
+import itertools
 import random
 import uuid
 from datetime import date, datetime, timedelta
@@ -34,11 +35,11 @@ ODD_TEXT = [
     "nul\0byte",
     "#hash",
     "Žofie \U00010437",
-    "﻿marked",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked",
 ]
 TYPES = ["Deposit"] * 8 + ["Withdrawal"] * 5 + ["Transfer"] * 4 + ["Fee", "deposit", "Deposit ", ""]
 TIERS = ["Low", "Low", "Medium", "High", "low", "", None]
-BAD_DAYS = [None, 20230101, 20270101, 20250229, 20251301, 20250100, 20250431, 0, -20250101, 2**31 - 1]
+BAD_DAYS = [None, 20230101, 20270101, 20250229, 20251301, 20250100, 20250431, 0, -101, 2**31 - 1]
 
 
 class AwkwardTables:
@@ -49,7 +50,8 @@ class AwkwardTables:
         self.branch_ids = [3, 4, 9, 27, 2**35]
         self.account_ids = [HOT_ACCOUNT, -5, *range(100, 220, 3)]
         self.emails = [f"user{number}@mail.example" for number in range(24)]
-        self.emails += [" USER1@mail.example ", "user2@mail.example", "Ü@mail.example", "ü@mail.example"]
+        self.emails += [" USER1@mail.example ", "user2@mail.example"]
+        self.emails += ["Ü@mail.example", "ü@mail.example"]
         ledger = self._ledger()
         self.rows = {
             schema.BRANCHES: self._branches(),
@@ -84,9 +86,10 @@ class AwkwardTables:
 
     def _customers(self) -> list[tuple]:
         names = ODD_TEXT + [f"Person {number}" for number in range(len(self.emails))]
+        keys = itertools.count(HOT_CUSTOMER, 2)
         return [
-            (HOT_CUSTOMER + 2 * place, name, email, self._pick(*TIERS), self._pick(HOT_INSTANT, None))
-            for place, (name, email) in enumerate(zip(names, self.emails))
+            (*customer, self._pick(*TIERS), self._pick(HOT_INSTANT, None))
+            for customer in zip(keys, names, self.emails)
         ]
 
     def _accounts(self) -> list[tuple]:
@@ -105,7 +108,9 @@ class AwkwardTables:
             for account in [*self.account_ids, *range(300, 312), 999]
         ]
 
-    def _movement(self, account: int | None, type_: str, amount: object, at: datetime | None) -> tuple:
+    def _movement(
+        self, account: int | None, type_: str, amount: object, at: datetime | None
+    ) -> tuple:
         booked = (at or self._moment()) + timedelta(days=self._mostly(0, -40, -1, 1))
         return (
             str(uuid.UUID(int=self.random.getrandbits(128))),
@@ -132,7 +137,7 @@ class AwkwardTables:
     def _patterns(self) -> list[tuple]:
         """Accounts whose activity lies on or just beside the limit of some rule."""
         start, minute, hour = datetime(2024, 3, 10, 1, 0), timedelta(minutes=1), timedelta(hours=1)
-        half_year = timedelta(days=180)
+        day, half_year = timedelta(days=1), timedelta(days=180)
         amounts = {
             300: ["0.02"] * 4,
             301: ["0.02"] * 3,
@@ -144,8 +149,8 @@ class AwkwardTables:
         }
         offsets = {
             307: [step * hour for step in (0, 1, 2, 3, 3, 5, 7, 9, 10, 13, 15, 17, 19)],
-            308: [0 * minute, minute, 2 * minute + TICK, 10 * minute, 11 * minute + TICK, 41 * minute + TICK],
-            309: [0 * hour, half_year, half_year, half_year + 24 * hour, 2 * half_year + 24 * hour - TICK],
+            308: [0 * minute, minute, 10 * minute, *(late * minute + TICK for late in (2, 11, 41))],
+            309: [0 * day, half_year, half_year, half_year + day, 2 * half_year + day - TICK],
         }
         plans = [
             (account, self._pick(*TYPES), amount, self._moment())
@@ -158,7 +163,8 @@ class AwkwardTables:
             for offset in series
         ]
         plans += [(310, "Deposit", "8.00", start), (310, "Deposit", "8.00", start + minute)]
-        plans += [(310, "Transfer", "8.00", start + gap) for gap in (-TICK, 0 * hour, hour, hour + TICK)]
+        delays = (-TICK, 0 * hour, hour, hour + TICK)
+        plans += [(310, "Transfer", "8.00", start + delay) for delay in delays]
         # A chain of transfers from a salami account, with ties, a step back in time and a cycle.
         stops = [300, *range(400, 430), 410]
         for hop, (payer, payee) in enumerate(zip(stops, stops[1:])):
@@ -184,7 +190,7 @@ class AwkwardTables:
         return rows + rows[:1] * 120 + rows[:20] + self.random.sample(ledger, 20)
 
     def _staged_branches(self) -> list[tuple]:
-        codes = ["BR-0001", "br-0001", "BR-9", "BR-9", "BR-8".ljust(20), "BR-8".ljust(25), "B" * 21, None]
+        codes = ["BR-0001", "br-0001", "BR-9", "BR-8".ljust(20), "BR-8".ljust(25), "B" * 21, None]
         return [
             (line, code, self._mostly("East", None, "r" * 51), self._mostly("Town", None))
             for line, code in enumerate(codes * 2)

@@ -26,7 +26,8 @@ ARROW_TYPES = {
 
 def to_arrow(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema([(field.name, ARROW_TYPES[field.type]) for field in table.fields])
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame:
