@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotGroups, estimated_bytes, find_hot_groups
+from tallyhouse.operators.skew import HotGroups, estimated_bytes, find_hot_groups, group_hash
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -66,9 +66,9 @@ def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     semi-join can broadcast the batch's key hashes, which leaves the stored table in place. Hashes
     can collide, so the caller compares the few keys that remain exactly.
     """
-    wanted = batch.select(F.xxhash64(key).alias("_hash")).distinct()
-    candidates = stored.select(key, F.xxhash64(key).alias("_hash"))
-    return candidates.join(wanted, "_hash", "left_semi").select(key)
+    hashed = group_hash(stored, [key]).alias("_hash")
+    wanted = batch.select(hashed).distinct()
+    return stored.select(key, hashed).join(wanted, "_hash", "left_semi").select(key)
 
 
 def new_rows(

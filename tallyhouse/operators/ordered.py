@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import fits_broadcast
-from tallyhouse.operators.skew import find_hot_groups, group_hash
+from tallyhouse.operators.skew import find_hot_groups
 
 PIECE = "_piece"
 SAMPLES_PER_PIECE = 16
@@ -273,7 +273,7 @@ class OrderedGroups:
 
     def _position(self) -> Column:
         parts = (part.alias(f"by_{place}") for place, part in enumerate(self._order))
-        return F.struct(group_hash(self.keys).alias("hash"), *parts)
+        return F.struct(self._hot.hash.alias("hash"), *parts)
 
     def _choose_cuts(self, rows: DataFrame) -> None:
         """Cut at every so many positions of a sorted sample. A large tie is hit several times."""

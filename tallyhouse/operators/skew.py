@@ -25,9 +25,15 @@ SAMPLES_PER_HOT_GROUP = 100
 BYTES_PER_ROW = 32
 
 
-def group_hash(keys: Sequence[str]) -> Column:
-    """Identifies a group, also where keys are null. A collision only cuts one more group."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def group_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Identifies a group of ``rows``, also where keys are null.
+
+    The keys are hashed as the types they have in ``rows``, so the expression gives the same values
+    in a table that holds them as, say, a narrower integer.
+    """
+    types = dict(rows.dtypes)
+    typed = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    return F.expr(f"xxhash64({typed})" if keys else "0L")
 
 
 def json_literal(value: object, ddl: str) -> Column:
@@ -61,9 +67,10 @@ class HotGroups:
     """The estimated row count of each oversized group by its hash, and the size to cut them to.
 
     There are never more than ``MAX_PIECES`` groups, and about as many pieces, whatever the input.
+    If an ordinary group happens to share a hash, it is cut as well, which does no harm.
     """
 
-    keys: tuple[str, ...]
+    hash: Column
     sizes: dict[int, int]
     piece_rows: int
 
@@ -72,7 +79,7 @@ class HotGroups:
 
     def contains(self) -> Column:
         """Whether a row belongs to one of the groups."""
-        return group_hash(self.keys).isin(list(self.sizes))
+        return self.hash.isin(list(self.sizes))
 
     def piece_counts(self) -> dict[int, int]:
         return {group: math.ceil(size / self.piece_rows) for group, size in self.sizes.items()}
@@ -80,7 +87,7 @@ class HotGroups:
     def per_group(self, values: Mapping[int, object], ddl: str) -> Column:
         """The value given for a row's group, null for ordinary groups."""
         by_hash = json_literal(values, f"map<string, {ddl}>")
-        return F.when(self.contains(), by_hash[group_hash(self.keys).cast("string")])
+        return F.when(self.contains(), by_hash[self.hash.cast("string")])
 
     def replicate(
         self, rows: DataFrame, column: str, pieces: Mapping[int, Sequence[int]]
@@ -98,12 +105,12 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    tasks = task_count(spark)
+    tasks, hashed = task_count(spark), group_hash(rows, keys)
     if estimated_bytes(rows) <= floor * BYTES_PER_ROW:
-        return HotGroups(tuple(keys), {} if keys else {0: floor}, floor)
+        return HotGroups(hashed, {} if keys else {0: floor}, floor)
     if keys:
         rate = min(1.0, SAMPLES_PER_HOT_GROUP / floor)
-        sample = rows.select(group_hash(keys).alias("hash")).sample(fraction=rate, seed=1)
+        sample = rows.select(hashed.alias("hash")).sample(fraction=rate, seed=1)
         # The rollup's grand total is the largest count, so it comes along under a null hash.
         largest = sample.rollup("hash").count().orderBy(F.desc("count"))
         found = largest.take(min(2 * tasks, MAX_PIECES) + 1)
@@ -115,4 +122,4 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
         total = rows.count()
         sizes = {0: total}
     pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
-    return HotGroups(tuple(keys), sizes, max(total // pieces, floor // PIECES_PER_TASK, 1))
+    return HotGroups(hashed, sizes, max(total // pieces, floor // PIECES_PER_TASK, 1))

@@ -29,14 +29,17 @@ def learn_probability(
     """Learn how likely the boolean ``outcome`` is. Without examples there is no model.
 
     A regression forest on 0 and 1 predicts the share of true outcomes among similar examples, and
-    unlike a classifier it also copes with examples that all have one outcome.
+    unlike a classifier it also copes with examples that all have one outcome. Its trees differ in
+    the features they try and not in their examples, as a resample of very few can come out empty.
     """
     count = examples.count()
     if not count:
         return None
     label = F.col(outcome).cast("double")
     labelled = in_fixed_layout(examples, count, key).withColumn("label", label)
-    forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=3, seed=seed)
+    forest = RandomForestRegressor(
+        numTrees=30, maxDepth=6, minInstancesPerNode=3, bootstrap=False, seed=seed
+    )
     return forest.fit(with_vector(labelled, features))
 
 

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import start_session
+from tests import tiny_bank
 from tests.awkward import AwkwardTables
 from tests.rows import write_tables
 from tests.sessions import as_if_huge
@@ -62,6 +63,11 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables().rows)
 
 
+@pytest.fixture
+def tiny(tmp_path) -> str:
+    return write_tables(tmp_path / "input", tiny_bank.TABLES, files=1)
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -65,3 +65,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     ordered = table.sort_by([(name, "ascending") for name in table.schema.names])
     lists = [column.to_pylist() for column in ordered.columns]
     return lists[0] if len(columns) == 1 else list(zip(*lists))
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Every Parquet file under a folder, with the time at which it last changed."""
+    paths = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {path: path.stat().st_mtime_ns for path in paths}
