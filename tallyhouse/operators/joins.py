@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotGroups, estimated_bytes, find_hot_groups, group_hash
 
+# A salt costs just one copy of a table row, so a join can afford finer pieces than a scan.
+SALTS_PER_PIECE = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -30,7 +33,7 @@ def lookup(
     spares a large table its shuffle. Otherwise the rows of each hot key are dealt out to several
     tasks, and only those keys' table rows are copied. ``how`` is inner, left, left_semi or
     left_anti. If ``rows`` is costly to compute, pass as ``like`` a cheaper DataFrame with the same
-    hot keys.
+    hot keys. Equal rows are dealt to the same task, so keep an id among the columns of ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
@@ -86,7 +89,8 @@ def _salt(
     rows: DataFrame, other: DataFrame, hot: HotGroups, column: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal hot rows out by a hash of their content, which a retried task reproduces."""
-    counts = hot.piece_counts()
-    salt = F.pmod(F.xxhash64(*rows.columns), hot.per_group(counts, "bigint"))
-    pieces = {group: range(count) for group, count in counts.items()}
-    return rows.withColumn(column, F.coalesce(salt, F.lit(0))), hot.replicate(other, column, pieces)
+    counts = {group: SALTS_PER_PIECE * count for group, count in hot.piece_counts().items()}
+    salts = hot.per_group(counts, "bigint")
+    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), salts), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
+    return rows.withColumn(column, salt), other.withColumn(column, every_salt)

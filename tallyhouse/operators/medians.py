@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups, group_sum, running_sum
 from tallyhouse.operators.skew import find_hot_groups
 from tallyhouse.sources.scratch import materialize
@@ -16,7 +15,8 @@ AddMedian = Callable[[DataFrame, str, str, str], DataFrame]
 def with_median_and_deviation(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add each group's ``median`` of ``value``, and its ``median_deviation`` from that median.
 
-    Ordinary groups get both from one shuffle. Oversized groups are ranked piece by piece.
+    Ordinary groups get both from one shuffle. Oversized groups are ranked piece by piece. Neither
+    column may be null.
     """
 
     def add_both(part: DataFrame, add_median: AddMedian) -> DataFrame:
@@ -40,8 +40,10 @@ def _median_in_one_task(rows: DataFrame, key: str, value: str, name: str) -> Dat
 
 
 def _median_in_pieces(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """There is one median per hot group, so ``skew.MAX_PIECES`` bounds the broadcast."""
     ascending = OrderedGroups(rows, [key], [value])
     counts = ascending.merge_ties(rows, F.count("*").alias("repeats"))
     ranked = ascending.scan(counts, through=running_sum("repeats"), size=group_sum("repeats"))
     middle = ranked.where("2 * through >= size AND 2 * (through - repeats) < size")
-    return lookup(rows, materialize(middle.select(key, F.col(value).alias(name))), key)
+    medians = materialize(middle.select(key, F.col(value).alias(name)))
+    return rows.join(F.broadcast(medians), key)

@@ -262,7 +262,8 @@ class OrderedGroups:
             for cut in self._cuts:
                 lanes = range(cut.piece - LANES_PER_STEP, cut.piece - LANES_PER_STEP + cut.lanes)
                 pieces[json.loads(cut.at)["hash"]] += [*lanes, cut.piece]
-            per_group = self._hot.replicate(per_group, PIECE, pieces)
+            listed = F.coalesce(self._hot.per_group(pieces, "array<bigint>"), F.expr("array(0L)"))
+            per_group = per_group.withColumn(PIECE, F.explode(listed))
         return rows.join(per_group, partition, how)
 
     def partitioned(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -89,14 +89,6 @@ class HotGroups:
         by_hash = json_literal(values, f"map<string, {ddl}>")
         return F.when(self.contains(), by_hash[self.hash.cast("string")])
 
-    def replicate(
-        self, rows: DataFrame, column: str, pieces: Mapping[int, Sequence[int]]
-    ) -> DataFrame:
-        """Copy the rows of each hot group once for each of its pieces. Other rows get piece 0."""
-        as_lists = {group: list(numbers) for group, numbers in pieces.items()}
-        listed = self.per_group(as_lists, "array<bigint>")
-        return rows.withColumn(column, F.explode(F.coalesce(listed, F.expr("array(0L)"))))
-
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Find the groups that exceed both ``HOT_GROUP_ROWS`` and half of one task's fair share.

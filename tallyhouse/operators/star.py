@@ -9,15 +9,10 @@ from tallyhouse.operators.ordered import OrderedGroups
 
 
 def with_branch_and_date(
-    rows: DataFrame,
-    branches: DataFrame,
-    dates: DataFrame,
-    how: str = "inner",
-    like: DataFrame | None = None,
+    rows: DataFrame, branches: DataFrame, dates: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Add the columns of each row's branch and business day. ``like`` is as for ``lookup``."""
-    like = rows if like is None else like
-    return lookup(lookup(rows, branches, "branch_id", how, like), dates, "date_id", how, like)
+    """Add the columns of each row's branch and day. A calendar is always small enough to send."""
+    return lookup(rows, branches, "branch_id", how).join(F.broadcast(dates), "date_id", how)
 
 
 def owned_accounts(accounts: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:

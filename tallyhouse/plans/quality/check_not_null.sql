@@ -1,17 +1,17 @@
 WITH lines AS (
     SELECT DISTINCT * FROM stg_transactions
-), cells (table_name, column_name, is_missing) AS (
-    SELECT 'stg_branches', 'branch_code', branch_code IS NULL FROM stg_branches
-    UNION ALL SELECT 'stg_branches', 'region', region IS NULL FROM stg_branches
-    UNION ALL SELECT 'stg_branches', 'city', city IS NULL FROM stg_branches
-    UNION ALL SELECT 'stg_customers', 'full_name', full_name IS NULL FROM stg_customers
-    UNION ALL SELECT 'stg_customers', 'email', email IS NULL FROM stg_customers
-    UNION ALL SELECT 'stg_accounts', 'account_type', account_type IS NULL FROM stg_accounts
-    UNION ALL SELECT 'stg_accounts', 'opened_date', opened_date IS NULL FROM stg_accounts
-    UNION ALL SELECT 'stg_transactions', 'transaction_type', transaction_type IS NULL FROM lines
-    UNION ALL SELECT 'stg_transactions', 'amount', amount IS NULL FROM lines
+), counts (table_name, column_name, rows_checked, filled) AS (
+    SELECT 'stg_branches', 'branch_code', count(*), count(branch_code) FROM stg_branches
+    UNION SELECT 'stg_branches', 'region', count(*), count(region) FROM stg_branches
+    UNION SELECT 'stg_branches', 'city', count(*), count(city) FROM stg_branches
+    UNION SELECT 'stg_customers', 'full_name', count(*), count(full_name) FROM stg_customers
+    UNION SELECT 'stg_customers', 'email', count(*), count(email) FROM stg_customers
+    UNION SELECT 'stg_accounts', 'account_type', count(*), count(account_type) FROM stg_accounts
+    UNION SELECT 'stg_accounts', 'opened_date', count(*), count(opened_date) FROM stg_accounts
+    UNION SELECT 'stg_transactions', 'amount', count(*), count(amount) FROM lines
+    UNION
+    SELECT 'stg_transactions', 'transaction_type', count(*), count(transaction_type) FROM lines
 )
-SELECT table_name, 'not_null' AS rule, column_name, count(*) AS rows_checked,
-    count(*) FILTER (is_missing) AS violations
-FROM cells
-GROUP BY ALL
+SELECT table_name, 'not_null' AS rule, column_name, rows_checked,
+    rows_checked - filled AS violations
+FROM counts

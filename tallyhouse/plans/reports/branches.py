@@ -212,12 +212,9 @@ def largest_outflows(
     for the same reason.
     """
     group = ["branch_id", "year", "quarter"]
-    outflows = with_branch_and_date(
-        transactions.where(is_outflow()).where("account_id IS NOT NULL"),
-        branches.select("branch_id"),
-        calendar.table(transactions.sparkSession),
-    )
-    per_account = outflows.groupBy(*group, "account_id").agg(
+    outflows = calendar.booked(transactions.where(is_outflow()).where("account_id IS NOT NULL"))
+    quarters = [F.year("full_date").alias("year"), F.quarter("full_date").alias("quarter")]
+    per_account = outflows.groupBy("branch_id", *quarters, "account_id").agg(
         money_sum("amount").alias("total_outflows")
     )
     totals = per_account.groupBy(*group).agg(F.sum("total_outflows").alias("all_outflows"))
@@ -227,6 +224,7 @@ def largest_outflows(
     return (
         ranked.where(F.col("place") <= places)
         .join(totals, group)
+        .join(branches, "branch_id", "left_semi")
         .select(*group, "place", "account_id", "total_outflows", share)
     )
 

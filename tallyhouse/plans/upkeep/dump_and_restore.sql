@@ -11,7 +11,9 @@ WITH cells AS (
     SELECT 'fact_transactions', * FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_transactions)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS total_rows, count(*) - count(value) AS null_rows,
+SELECT table_name, column_name, count(cells.column_name) AS total_rows,
+    total_rows - count(value) AS null_rows,
     count(DISTINCT value) AS distinct_values, 0::BIGINT AS changed_rows
-FROM cells
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('dim_branches', 'dim_customers', 'dim_accounts', 'fact_transactions')
 GROUP BY table_name, column_name

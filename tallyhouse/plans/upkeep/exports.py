@@ -66,8 +66,10 @@ def wide_ledger(
         .drop("opened_date", "email", "created_at")
     )
     needed = transactions.drop("execution_timestamp", "seq")
-    rows = lookup(needed, per_account, "account_id", "left")
-    wide = with_branch_and_date(rows, branches, dates, "left", like=transactions)
+    placed = with_branch_and_date(
+        needed, branches.drop("city"), dates.drop("quarter", "month_name", "day_of_week"), "left"
+    )
+    wide = lookup(placed, per_account, "account_id", "left", like=transactions)
     return as_table(wide.withColumn("signed_amount", signed_amount()), WIDE_LEDGER)
 
 

@@ -176,7 +176,9 @@ def update_balance_report(warehouse: Warehouse) -> DataFrame:
         )
     )
     with warehouse.begin("update balance report") as commit:
-        stored = lookup(commit.read(ROLLING_BALANCES), cutoffs, "account_id", "left")
+        # The report has no key. Its place in the files tells a row from its equals instead.
+        report = commit.read(ROLLING_BALANCES).withColumn("_row", F.monotonically_increasing_id())
+        stored = lookup(report, cutoffs, "account_id", "left")
         renewed = restated.withColumnRenamed("new_balance", "calculated_rolling_balance")
         commit.replace(ROLLING_BALANCES, union_all([stored.where(~is_restated), renewed]))
     return restated.where("old_balance IS DISTINCT FROM new_balance").select(
