@@ -136,12 +136,12 @@ def mark_duplicates(
 
 def as_violations(counts: DataFrame, table_name: str, rule: str, column: str) -> DataFrame:
     """Label rows of ``(column, count)`` as a violation report."""
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("value"),
-        F.col("count").alias("violations"),
+    return counts.selectExpr(
+        f"'{table_name}' AS table_name",
+        f"'{rule}' AS rule",
+        f"'{column}' AS column_name",
+        f"string({column}) AS value",
+        "count AS violations",
     )
 
 
@@ -201,42 +201,39 @@ def null_counts(table_name: str, columns: Sequence[str], rows: DataFrame) -> Dat
     )
 
 
-def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For every constraint of the tables, the number of rows that break it, 0 if it holds.
+def audit_table(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For every constraint of a table, the number of rows that break it, 0 if it holds.
 
-    The tables must include all of their parents. The rules on single values take one pass together.
+    ``tables`` has the rows of the table and of its parents. The rules on single values are counted
+    in one pass, which also gives each rule across rows a 0 for its violations to be added to.
     """
-    by_name = {table.name: rows for table, rows in tables.items()}
-
-    def tally(table: Table, rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
-        entries = (F.struct(F.lit(rule), F.lit(name), n) for (rule, name), n in counts.items())
-        tallied = rows.agg(F.array(*entries).alias("entries"))
-        listed = tallied.select(F.lit(table.name), F.inline("entries"))
-        return listed.toDF("table_name", "rule", "column_name", "violations")
-
-    reports = []
-    for table, rows in tables.items():
-        single_values, across_rows = {}, {}
-        for field in table.fields:
-            name = field.name
-            if name == table.key:
-                across_rows["primary_key", name] = primary_key_violations(table.name, name, rows)
-                continue
-            if field.required:
-                single_values["not_null", name] = F.count_if(F.isnull(name))
-            if field.max_length:
-                single_values["length", name] = F.count_if(is_too_long(name, field.max_length))
-            if field.unique:
-                across_rows["unique", name] = unique_violations(table.name, name, rows)
-            if field.parent:
-                orphans = foreign_key_violations(table.name, name, rows, by_name[field.parent])
-                across_rows["foreign_key", name] = orphans
-        found = {
-            (rule, name): F.expr(
-                f"coalesce(sum(if(rule = '{rule}' AND column_name = '{name}', violations, 0)), 0)"
-            )
-            for rule, name in across_rows
-        }
-        reports.append(tally(table, rows, single_values))
-        reports.append(tally(table, union_all(across_rows.values()), found))
-    return union_all(reports)
+    rows, by_name = tables[table], {each.name: content for each, content in tables.items()}
+    counts, reports = {}, []
+    for field in table.fields:
+        name = field.name
+        if name == table.key:
+            counts["primary_key", name] = F.lit(0)
+            reports.append(primary_key_violations(table.name, name, rows))
+            continue
+        if field.required:
+            counts["not_null", name] = F.count_if(F.isnull(name))
+        if field.max_length:
+            counts["length", name] = F.count_if(is_too_long(name, field.max_length))
+        if field.unique:
+            counts["unique", name] = F.lit(0)
+            reports.append(unique_violations(table.name, name, rows))
+        if field.parent:
+            counts["foreign_key", name] = F.lit(0)
+            reports.append(foreign_key_violations(table.name, name, rows, by_name[field.parent]))
+
+    entries = (F.struct(F.lit(rule), F.lit(name), count) for (rule, name), count in counts.items())
+    tallies = rows.agg(F.array(*entries).alias("entries")).selectExpr(
+        f"'{table.name}' AS table_name", "inline(entries) AS (rule, column_name, violations)"
+    )
+    findings = union_all([tallies, *reports]).groupBy("table_name", "rule", "column_name")
+    return findings.agg(F.sum("violations").alias("violations"))
+
+
+def audit(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """``audit_table`` for each of a set of tables that includes all of their parents."""
+    return union_all(audit_table(table, tables) for table in tables)

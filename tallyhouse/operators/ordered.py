@@ -281,9 +281,9 @@ class OrderedGroups:
         hot = self._hot
         stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
         positions = rows.where(hot.contains()).select(self._position().alias("at"))
-        ascending = positions.sample(fraction=stride / hot.piece_rows, seed=2).orderBy("at")
-        twice_the_expected = 2 * stride * sum(hot.piece_counts().values())
-        sample = ascending.select(F.to_json("at", EXACT_JSON)).take(twice_the_expected)
+        expected = stride * sum(hot.piece_counts().values())
+        drawn = positions.sample(fraction=stride / hot.piece_rows, seed=2).limit(2 * expected)
+        sample = drawn.orderBy("at").select(F.to_json("at", EXACT_JSON)).collect()
         self._has_many_ties = len(set(sample)) < 0.9 * len(sample)
         for step, ((at,), hits) in enumerate(itertools.groupby(sample[stride::stride]), start=1):
             tied = len(list(hits))

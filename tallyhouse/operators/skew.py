@@ -66,7 +66,7 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
 class HotGroups:
     """The estimated row count of each oversized group by its hash, and the size to cut them to.
 
-    There are never more than ``MAX_PIECES`` groups, and about as many pieces, whatever the input.
+    Whatever the input's size, there are at most about ``MAX_PIECES`` groups and as many pieces.
     If an ordinary group happens to share a hash, it is cut as well, which does no harm.
     """
 
@@ -93,25 +93,21 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Find the groups that exceed both ``HOT_GROUP_ROWS`` and half of one task's fair share.
 
-    This reads the key columns once. Without keys all rows are one group, which is always hot.
+    This counts the rows and then samples their keys, at a rate that keeps the sample's size
+    independent of theirs. Without keys all rows are one group, which is always hot.
     """
     spark = rows.sparkSession
     floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    tasks, hashed = task_count(spark), group_hash(rows, keys)
-    if estimated_bytes(rows) <= floor * BYTES_PER_ROW:
-        return HotGroups(hashed, {} if keys else {0: floor}, floor)
-    if keys:
-        rate = min(1.0, SAMPLES_PER_HOT_GROUP / floor)
-        sample = rows.select(hashed.alias("hash")).sample(fraction=rate, seed=1)
-        # The rollup's grand total is the largest count, so it comes along under a null hash.
-        largest = sample.rollup("hash").count().orderBy(F.desc("count"))
-        found = largest.take(min(2 * tasks, MAX_PIECES) + 1)
-        sizes = {group: round(count / rate) for group, count in found}
-        total = sizes.pop(None, 0)
-        threshold = max(floor, total / (2 * tasks))
-        sizes = {group: size for group, size in sizes.items() if size > threshold}
-    else:
-        total = rows.count()
+    pieces = min(task_count(spark) * PIECES_PER_TASK, MAX_PIECES)
+    total = rows.count() if estimated_bytes(rows) > floor * BYTES_PER_ROW else 0
+    threshold = max(floor, total // min(2 * task_count(spark), MAX_PIECES))
+
+    hashed, sizes = group_hash(rows, keys), {}
+    if not keys:
         sizes = {0: total}
-    pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
+    elif total > threshold:
+        rate = min(1.0, SAMPLES_PER_HOT_GROUP / threshold)
+        sample = rows.select(hashed.alias("hash")).sample(fraction=rate, seed=1)
+        large = sample.groupBy("hash").count().where(F.col("count") > threshold * rate)
+        sizes = {group: round(count / rate) for group, count in large.collect()}
     return HotGroups(hashed, sizes, max(total // pieces, floor // PIECES_PER_TASK, 1))

@@ -3,8 +3,7 @@ WITH RECURSIVE legs AS (
         count(*) FILTER (transaction_type = 'Transfer') AS transfers,
         count(*) FILTER (transaction_type = 'Deposit') AS deposits,
         min(account_id) FILTER (transaction_type = 'Transfer') AS payer,
-        min(account_id) FILTER (transaction_type = 'Deposit') AS payee,
-        min(transaction_id) FILTER (transaction_type = 'Deposit') AS any_deposit
+        min(account_id) FILTER (transaction_type = 'Deposit') AS payee
     FROM fact_transactions
     WHERE account_id IS NOT NULL AND execution_timestamp IS NOT NULL
     GROUP BY ALL

@@ -5,6 +5,8 @@ shared by exactly one transfer and one deposit, on different accounts. Legs are
 and amount and never joined to each other, so a bulk run of equal legs produces no pairs.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.operators.balances import timed
 from tallyhouse.operators.graph import connected_components, earliest_arrivals
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.star import account_statistics
-from tallyhouse.plans.detection.salami import repeats_one_amount
+from tallyhouse.plans.detection.salami import TOLERATED_REPEATS, repeats_one_amount
 from tallyhouse.schema import DEPOSIT, TRANSACTIONS, TRANSFER
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
@@ -70,6 +72,32 @@ def match_transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_counterparty(read_table(spark, data_dir, TRANSACTIONS))
 
 
+def slice_collectors(
+    transactions: DataFrame, below: Decimal = Decimal("1.00"), more_than: int = TOLERATED_REPEATS
+) -> DataFrame:
+    """The accounts that many links with a positive amount under ``below`` lead to."""
+    slices = transfer_links(transactions.where((F.col("amount") > 0) & (F.col("amount") < below)))
+    return (
+        slices.groupBy(F.col("target").alias("account_id"))
+        .agg(
+            F.count("*").alias("slices"),
+            F.count_distinct("source").alias("payers"),
+            money_sum("amount").alias("collected"),
+            F.min("at").alias("first_slice_at"),
+            F.max("at").alias("last_slice_at"),
+        )
+        .where(F.col("slices") > more_than)
+    )
+
+
+def salami_collectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where slices end up: accounts that receive more than three transfers of under 1.00.
+
+    The salami alert misses these, because the slices differ or the account has other activity.
+    """
+    return slice_collectors(read_table(spark, data_dir, TRANSACTIONS))
+
+
 def linked_networks(transactions: DataFrame) -> DataFrame:
     """Each linked account with its network, which is named after its lowest account id."""
     links = materialize(transfer_links(transactions))

@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.keys import assign_keys
 from tallyhouse.plans.loads.steps import (
     append_accounts,
-    append_dimension,
+    append_lines,
     load_once,
     open_warehouse,
     quarantine_of,
@@ -44,7 +44,7 @@ def bulk_append(
         warehouse,
         "append customers",
         [lines],
-        lambda commit: append_dimension(commit, STAGED_CUSTOMERS, lines, load_time),
+        lambda commit: append_lines(commit, STAGED_CUSTOMERS, lines, load_time),
     )
     return warehouse.read(CUSTOMERS)
 
@@ -60,7 +60,7 @@ def append_returning_keys(
     customers, accounts = read_tables(spark, data_dir, STAGED_CUSTOMERS, STAGED_ACCOUNTS)
 
     def load(commit: Commit) -> None:
-        append_dimension(commit, STAGED_CUSTOMERS, customers, load_time)
+        append_lines(commit, STAGED_CUSTOMERS, customers, load_time)
         append_accounts(commit, accounts, load_time)
 
     version = load_once(warehouse, "append customers and accounts", [customers, accounts], load)

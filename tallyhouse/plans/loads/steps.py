@@ -5,7 +5,7 @@ their ``line_id`` in the files, outside the table's declared columns, so a load
 became of each line by reading back what it wrote.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +17,8 @@ from tallyhouse.functions.money import money_sum, signed_amount
 from tallyhouse.operators.balances import post_balances
 from tallyhouse.operators.constraints import (
     LOADED,
+    ORPHAN,
+    ConstraintViolation,
     apply_defaults,
     conform,
     mark_duplicates,
@@ -24,7 +26,7 @@ from tallyhouse.operators.constraints import (
     sent_fields,
 )
 from tallyhouse.operators.joins import lookup, new_rows
-from tallyhouse.operators.keys import assign_keys
+from tallyhouse.operators.keys import assign_keys, assign_uuids
 from tallyhouse.schema import (
     ACCOUNTS,
     BRANCHES,
@@ -36,13 +38,16 @@ from tallyhouse.schema import (
     STAGED_ACCOUNTS,
     STAGED_TRANSACTIONS,
     TARGETS,
+    WAREHOUSE_TABLES,
     Table,
 )
 from tallyhouse.session import side_by_side
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
-from tallyhouse.sources.tables import read_table, table_path, union_all
+from tallyhouse.sources.tables import empty_table, read_table, table_path, union_all
 from tallyhouse.sources.warehouse import Commit, Version, Warehouse
 
+ORIGIN = ("line_id", "batch_id")
 LEDGER_AND_PARENTS = (BRANCHES, ACCOUNTS, DATES, LEDGER)
 
 LEDGER_TOTALS = Table.plain("ledger_totals", account_id="bigint", balance=MONEY_SUM, seq="bigint")
@@ -51,8 +56,7 @@ LOADS_BETWEEN_TOTALS = 8
 
 def traced(table: Table) -> Table:
     """The table together with the staged line, and batch, that each row came from, if any."""
-    origin = ("line_id", "batch_id") if table == LEDGER else ("line_id",)
-    return table.extended(table.name, **dict.fromkeys(origin, "bigint"))
+    return table.extended(table.name, **dict.fromkeys(ORIGIN, "bigint"))
 
 
 def quarantine_of(staged: Table) -> Table:
@@ -109,13 +113,11 @@ def load_once(
 
 
 def check_lines(
-    commit: Commit,
-    lines: DataFrame,
-    table: Table,
-    parents: Mapping[str, DataFrame] | None = None,
-    refused_lines_count: bool = False,
+    commit: Commit, lines: DataFrame, table: Table, refused_lines_count: bool = False
 ) -> DataFrame:
     """Give each distinct line its ``status`` under all of the table's constraints."""
+    by_name = {each.name: each for each in WAREHOUSE_TABLES}
+    parents = {each.name: commit.read(by_name[each.parent]) for each in table.fields if each.parent}
     checked = screen(lines.dropDuplicates(["line_id"]), table, parents, like=lines)
     for field in sent_fields(lines, table):
         if field.unique:
@@ -124,38 +126,79 @@ def check_lines(
     return materialize(checked)
 
 
-def store_lines(
-    commit: Commit, staged: Table, checked: DataFrame, complete: Callable[[DataFrame], DataFrame]
+def ledger_totals(commit: Commit) -> DataFrame:
+    """Each account's ``balance`` and highest ``seq``, with what this commit has appended so far.
+
+    The totals of the published ledger are stored every few loads, so a load sums only the loads
+    since then and not all history.
+    """
+    warehouse = commit.warehouse
+
+    def added_up(totals: DataFrame, transactions: DataFrame) -> DataFrame:
+        entries = union_all([totals, transactions.withColumn("balance", signed_amount())])
+        return entries.groupBy("account_id").agg(
+            money_sum("balance").alias("balance"), F.max("seq").alias("seq")
+        )
+
+    stored = warehouse.last_write(LEDGER_TOTALS)
+    backlog = warehouse.appended_since(warehouse.before(stored), LEDGER) if stored else None
+    if backlog is None:
+        totals = added_up(empty_table(commit.spark, LEDGER_TOTALS), warehouse.read(LEDGER))
+    else:
+        totals = added_up(warehouse.read(LEDGER_TOTALS), warehouse.read_folders(LEDGER, backlog))
+    if backlog is None or len(backlog) > LOADS_BETWEEN_TOTALS:
+        totals = commit.replace(LEDGER_TOTALS, totals)
+    if commit.version.written.get(LEDGER.name):
+        totals = added_up(totals, warehouse.written_by(commit.version, LEDGER))
+    return totals
+
+
+def append_accepted(
+    commit: Commit, table: Table, lines: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Append the accepted lines, as ``complete`` fills them in, and quarantine the others.
+    """Append lines that passed the checks, and return them as written, with their ``line_id``.
 
-    Returns the appended rows as read back, with their keys and ``line_id``.
+    Dimension rows get keys in ``line_id`` order unless they bring their own. Transactions get
+    balances that continue the ledger's, and their ``line_id`` as ``seq``, moved up if need be so
+    that they arrive after all stored rows.
     """
-    table, is_accepted = TARGETS[staged], F.col("status") == LOADED
-    accepted = conform(checked.where(is_accepted), table)
     commit.ensure(table)
+    rows = apply_defaults(conform(lines, table), table, load_time)
+    if table == LEDGER:
+        totals = ledger_totals(commit)
+        overlap = totals.select(F.max("seq")).scalar() - lines.select(F.min("line_id")).scalar()
+        posted = post_balances(rows.withColumn("seq", F.col("line_id")), opening=totals)
+        rows = posted.withColumn("seq", F.col("seq") + F.greatest(overlap + 1, F.lit(0)))
+    elif table.key not in lines.columns:
+        rows = assign_keys(rows, table.key, ["line_id"], commit.read(table))
+    origin = {name: "bigint" for name in ORIGIN if name in lines.columns}
+    return commit.append(table.extended(table.name, **origin), rows)
+
+
+def store_lines(
+    commit: Commit, staged: Table, checked: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Append the accepted lines and return them as written. Quarantine the others."""
+    is_accepted = F.col("status") == LOADED
     appended, _ = side_by_side(
         commit.spark,
         [
-            lambda: commit.append(traced(table), complete(accepted)),
+            lambda: append_accepted(commit, TARGETS[staged], checked.where(is_accepted), load_time),
             lambda: commit.append(quarantine_of(staged), checked.where(~is_accepted)),
         ],
     )
     return appended
 
 
-def _with_keys(commit: Commit, table: Table, load_time: datetime, rows: DataFrame) -> DataFrame:
-    keyed = assign_keys(rows, table.key, ["line_id"], commit.read(table))
-    return apply_defaults(keyed, table, load_time)
-
-
-def append_dimension(
+def append_lines(
     commit: Commit, staged: Table, lines: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    """Load staged branches or customers under new keys, given in ``line_id`` order."""
-    table = TARGETS[staged]
-    checked = check_lines(commit, lines, table)
-    return store_lines(commit, staged, checked, partial(_with_keys, commit, table, load_time))
+    """Load staged branches, customers or transactions, each line on its own merits."""
+    return store_lines(commit, staged, check_lines(commit, lines, TARGETS[staged]), load_time)
+
+
+def append_transactions(commit: Commit, lines: DataFrame) -> DataFrame:
+    return append_lines(commit, STAGED_TRANSACTIONS, lines)
 
 
 def append_accounts(
@@ -167,60 +210,36 @@ def append_accounts(
         .groupBy(F.col("email").alias("owner_email"))
         .agg(F.min("customer_id").alias("customer_id"))
     )
-
-    def complete(accepted: DataFrame) -> DataFrame:
-        keyed = _with_keys(commit, ACCOUNTS, load_time, accepted)
-        return lookup(keyed, owners, "owner_email", "left", like=accepted)
-
-    checked = check_lines(commit, lines, ACCOUNTS, {"owner_email": owners})
-    return store_lines(commit, STAGED_ACCOUNTS, checked, complete)
+    owned = lookup(lines.dropDuplicates(["line_id"]), owners, "owner_email", "left", like=lines)
+    is_orphan = F.expr(f"status = '{LOADED}' AND owner_email IS NOT NULL AND customer_id IS NULL")
+    status = F.when(is_orphan, ORPHAN).otherwise(F.col("status"))
+    checked = materialize(screen(owned, ACCOUNTS).withColumn("status", status))
+    return store_lines(commit, STAGED_ACCOUNTS, checked, load_time)
 
 
-def check_transactions(
-    commit: Commit, lines: DataFrame, refused_lines_count: bool = False
+def insert(
+    commit: Commit, table: Table, rows: DataFrame, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
-    parents = {parent.key: commit.read(parent) for parent in (ACCOUNTS, BRANCHES, DATES)}
-    return check_lines(commit, lines, LEDGER, parents, refused_lines_count)
-
-
-def ledger_totals(commit: Commit) -> DataFrame:
-    """Each account's ``balance`` and highest ``seq`` before this commit.
-
-    The totals are stored every few loads, so a load sums only those since and not all history.
-    """
-    warehouse = commit.warehouse
-    written = warehouse.last_write(LEDGER_TOTALS)
-    backlog = written and warehouse.appended_since(warehouse.before(written), LEDGER)
-    if backlog is None:
-        summed, unsummed = [], warehouse.read(LEDGER)
-    else:
-        summed, unsummed = [warehouse.read(LEDGER_TOTALS)], warehouse.read_folders(LEDGER, backlog)
-    entries = union_all([*summed, unsummed.withColumn("balance", signed_amount())])
-    totals = entries.groupBy("account_id").agg(
-        money_sum("balance").alias("balance"), F.max("seq").alias("seq")
-    )
-    is_due = backlog is None or len(backlog) > LOADS_BETWEEN_TOTALS
-    return commit.replace(LEDGER_TOTALS, totals) if is_due else totals
-
+    """Insert rows as a database would, and return them as written, with their generated keys.
 
-def store_transactions(commit: Commit, checked: DataFrame) -> DataFrame:
-    """Store checked transactions with balances that continue the ledger's. Call it once per commit.
-
-    ``seq`` is the ``line_id``, moved up if need be so that the new rows arrive after all others.
+    ``rows`` has some of the table's columns. Keys, defaults, ``seq`` and balances are filled in,
+    following the order in which Spark holds the rows. A single row that breaks a constraint raises
+    ``ConstraintViolation``, so that a commit used as a context manager publishes nothing.
     """
+    computed = {"seq", "post_transaction_balance"}
+    if unexpected := set(rows.columns) - (set(table.columns) - computed):
+        raise ValueError(f"{table.name} takes no {sorted(unexpected)}")
+    lines = materialize(rows.withColumn("line_id", F.monotonically_increasing_id() + 1))
+    if table == LEDGER and table.key not in rows.columns:
+        lines = assign_uuids(lines, "line_id", seed=files.unique_name("insert"))
+    lines = apply_defaults(lines, table, load_time)
+    omitted = set(table.columns) - {*lines.columns, *computed, table.key}
+    lines = lines.withColumns({name: F.lit(None).cast(table[name].type) for name in omitted})
 
-    def complete(accepted: DataFrame) -> DataFrame:
-        totals = ledger_totals(commit)
-        posted = post_balances(accepted.withColumn("seq", F.col("line_id")), opening=totals)
-        overlap = totals.select(F.max("seq")).scalar() - accepted.select(F.min("line_id")).scalar()
-        return posted.withColumn("seq", F.col("seq") + F.greatest(overlap + 1, F.lit(0)))
-
-    return store_lines(commit, STAGED_TRANSACTIONS, checked, complete)
-
-
-def append_transactions(commit: Commit, lines: DataFrame) -> DataFrame:
-    """Load staged transactions, each line on its own merits."""
-    return store_transactions(commit, check_transactions(commit, lines))
+    checked = check_lines(commit, lines, table)
+    if faults := checked.where(F.col("status") != LOADED).groupBy("status").count().collect():
+        raise ConstraintViolation(f"{table.name} refuses rows: {dict(sorted(faults))}")
+    return append_accepted(commit, table, checked, load_time).select(table.columns)
 
 
 def append_feed(warehouse: Warehouse, feed: DataFrame) -> None:

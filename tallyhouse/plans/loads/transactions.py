@@ -11,13 +11,13 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.loads.steps import (
     LEDGER_AND_PARENTS,
     append_accounts,
-    append_dimension,
+    append_lines,
     append_transactions,
-    check_transactions,
+    check_lines,
     load_once,
     open_warehouse,
     quarantine_of,
-    store_transactions,
+    store_lines,
     traced,
 )
 from tallyhouse.schema import (
@@ -74,12 +74,12 @@ def append_whole_batches(commit: Commit, lines: DataFrame) -> DataFrame:
     An id on an earlier line counts as taken even if that line is refused. So no batch's fate hangs
     on another's, and all are decided in one pass.
     """
-    checked = check_transactions(commit, lines, refused_lines_count=True)
+    checked = check_lines(commit, lines, LEDGER, refused_lines_count=True)
     is_sound = F.col("status") == LOADED
     rejected = checked.where(~is_sound).selectExpr("batch_id", "true AS is_rejected").distinct()
     status = F.when(is_sound & F.col("is_rejected"), BATCH_REJECTED).otherwise(F.col("status"))
     decided = lookup(checked, rejected, "batch_id", "left").withColumn("status", status)
-    return store_transactions(commit, materialize(decided))
+    return store_lines(commit, STAGED_TRANSACTIONS, materialize(decided))
 
 
 def validated_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -116,20 +116,20 @@ def load_all(
     Transactions are checked before any dimension row is added: a sender cannot know the keys that
     this load will hand out, so an id that happened to match one would name the wrong account.
     """
-    checked = check_transactions(commit, transactions)
+    checked = check_lines(commit, transactions, LEDGER)
 
     def customers_and_accounts() -> None:
-        append_dimension(commit, STAGED_CUSTOMERS, customers, load_time)
+        append_lines(commit, STAGED_CUSTOMERS, customers, load_time)
         append_accounts(commit, accounts, load_time)
 
     side_by_side(
         commit.spark,
         [
-            lambda: append_dimension(commit, STAGED_BRANCHES, branches, load_time),
+            lambda: append_lines(commit, STAGED_BRANCHES, branches, load_time),
             customers_and_accounts,
         ],
     )
-    store_transactions(commit, checked)
+    store_lines(commit, STAGED_TRANSACTIONS, checked)
 
 
 def _row_counts(warehouse: Warehouse, load: Version, staged: Table) -> DataFrame:

@@ -40,12 +40,14 @@ FAMILY_NAMES = "Ashvane Birchel Corrow Dunmere Eastoll Fennick Garrod Holloway I
 REGIONS = "Northmarch Southmere Eastfold Westreach Midvale".split()
 CITIES = "Amberton Brackwell Caldmoor Dunhaven Elmstead Foxbridge Greywick Highcombe".split()
 
-ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 def serial_numbers(spark: SparkSession, count: int, name: str) -> DataFrame:
     """The numbers 1 to ``count``, in enough partitions for that many rows."""
-    tasks = max(count // ROWS_PER_TASK, min(count, spark.sparkContext.defaultParallelism), 1)
+    useful_cores = min(count // MIN_ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(count // MAX_ROWS_PER_TASK, useful_cores, 1)
     return spark.range(1, count + 1, numPartitions=tasks).toDF(name)
 
 

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import CALENDAR
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.operators.balances import post_balances
-from tallyhouse.operators.constraints import ConstraintViolation, apply_defaults, audit
+from tallyhouse.operators.constraints import ConstraintViolation, apply_defaults, audit_table
 from tallyhouse.operators.keys import assign_uuids
 from tallyhouse.plans.detection.salami import constant_amount_accounts
 from tallyhouse.plans.synthetic.fraud import add_ghost_account, plant_slices
@@ -28,10 +29,11 @@ from tallyhouse.schema import (
     LEDGER,
     TRANSACTIONS,
     WAREHOUSE_TABLES,
+    Table,
 )
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_tables, union_all
-from tallyhouse.sources.warehouse import Version, Warehouse
+from tallyhouse.sources.warehouse import Commit, Version, Warehouse
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,24 @@ def seed_warehouse(
     planted = assign_uuids(plant_slices(drawn, ghost, "seq"), "seq", seed)
     commit.append(LEDGER, apply_defaults(post_balances(planted), LEDGER, load_time))
 
-    findings = audit({table: commit.read(table) for table in WAREHOUSE_TABLES}).collect()
+    findings = _audit(commit)
     if broken := [tuple(finding) for finding in findings if finding.violations]:
         raise ConstraintViolation(f"nothing was published: {broken}")
     commit.version.notes["rule_violations"] = sum(finding.violations for finding in findings)
     return commit.publish()
 
 
+def _audit(commit: Commit) -> list[Row]:
+    """One row per constraint, measured on the tables as they would be published."""
+    tables = {table: commit.read(table) for table in WAREHOUSE_TABLES}
+
+    def findings(table: Table) -> list[Row]:
+        return audit_table(table, tables).collect()
+
+    per_table = side_by_side(commit.spark, (partial(findings, table) for table in tables))
+    return [finding for found in per_table for finding in found]
+
+
 def seeding_metrics(warehouse: Warehouse, seeded: Version) -> DataFrame:
     """Row counts, the ghost's figures and the audit's finding, as ``(metric, value)``."""
     ghost = seeded.notes["ghost_account_id"]

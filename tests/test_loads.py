@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.balances import post_balances
-from tallyhouse.operators.constraints import audit
+from tallyhouse.operators.constraints import ConstraintViolation, audit
 from tallyhouse.plans.loads import steps, transactions
 from tallyhouse.plans.loads.dimensions import bulk_append, upsert_customers
 from tallyhouse.plans.loads.history import MonthlyLedger, ResumableLoad, surrogate_keys
-from tallyhouse.plans.loads.steps import append_feed, open_warehouse, quarantine_of
+from tallyhouse.plans.loads.steps import append_feed, insert, open_warehouse, quarantine_of
 from tallyhouse.plans.loads.transactions import load_warehouse, validated_load
 from tallyhouse.schema import (
     ACCOUNTS,
@@ -42,7 +42,7 @@ def test_a_full_load_is_all_or_nothing_and_happens_once(spark, tiny, location, m
 
     inputs, warehouse = file_states(tiny), Warehouse(spark, location)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(transactions, "store_transactions", stop)
+        patched.setattr(transactions, "store_lines", stop)
         load_warehouse(spark, tiny, location)
     assert [warehouse.read(table).count() for table in TARGETS.values()] == [2, 2, 4, 19]
 
@@ -103,6 +103,38 @@ def test_merging_the_same_customers_again_changes_nothing(spark, tiny, location)
     assert values(refused, "line_id", "status") == [(3, "missing")]
 
 
+def test_an_insert_fills_in_what_is_omitted_and_returns_its_keys(spark, tiny, location):
+    warehouse = open_warehouse(spark, tiny, location, WAREHOUSE_TABLES, post_history=True)
+    with warehouse.begin("new customer") as commit:
+        owner = insert(commit, CUSTOMERS, spark.sql("SELECT 'Owner F' full_name, 'f@x' email"))
+        opening = owner.selectExpr("customer_id", "'Credit' account_type", "created_at opened_date")
+        account = insert(commit, ACCOUNTS, opening)
+        deposit = account.selectExpr("account_id", "'Deposit' transaction_type", "1.005 amount")
+        insert(commit, LEDGER, deposit)
+        second = insert(commit, LEDGER, deposit)
+    assert values(owner) == [(3, "Owner F", "f@x", "Low", datetime(2027, 1, 1))]
+    assert values(account) == [(15, 3, "Credit", True, date(2027, 1, 1))]
+    assert values(second, "branch_id", "post_transaction_balance", "seq") == [
+        (None, Decimal("2.02"), 21)
+    ]
+    assert_balances_follow_arrival_order(warehouse.read(LEDGER))
+
+
+@pytest.mark.parametrize(
+    "table, columns, fault",
+    [
+        (CUSTOMERS, "'Owner F' full_name", "missing"),
+        (CUSTOMERS, "1 customer_id, 'Owner F' full_name, 'f@x' email", "duplicate"),
+        (ACCOUNTS, "9 customer_id, 'Credit' account_type, DATE'2027-01-01' opened_date", "orphan"),
+    ],
+)
+def test_an_insert_refuses_a_broken_constraint(spark, tiny, location, table, columns, fault):
+    warehouse = open_warehouse(spark, tiny, location, [CUSTOMERS, ACCOUNTS])
+    with pytest.raises(ConstraintViolation, match=fault), warehouse.begin("bad") as commit:
+        insert(commit, table, spark.sql(f"SELECT {columns}"))
+    assert not warehouse.find("bad")
+
+
 def test_balances_carry_on_over_many_loads(spark, tiny, location, monkeypatch):
     monkeypatch.setattr(steps, "LOADS_BETWEEN_TOTALS", 1)
     warehouse = open_warehouse(spark, tiny, location, [LEDGER], post_history=True)
