@@ -60,14 +60,19 @@ class Calendar:
     def day_of(self, date_id: str = "date_id") -> Column:
         """The day that a YYYYMMDD column spells, null unless it is a day of this calendar.
 
-        This equals a lookup in ``table``, without the join. A month or day that is out of range
-        runs over into another month, which is how it is recognized without raising an error.
+        This equals a lookup in ``table`` without the join, and no value makes it raise an error.
         """
-        month = f"({date_id} div 100 % 100)"
-        months_since_1970 = f"int(({date_id} div 10000 - 1970) * 12 + {month} - 1)"
-        day = f"date_add(add_months(DATE'1970-01-01', {months_since_1970}), {date_id} % 100 - 1)"
-        in_range = f"{date_id} >= {self.first:%Y%m%d} AND {date_id} <= {self.last:%Y%m%d}"
-        return F.expr(f"CASE WHEN {in_range} AND month({day}) = {month} THEN {day} END")
+        first, last = self.first, self.last
+        starts = f"sequence(DATE'{first.year}', DATE'{last.year + 1}', INTERVAL 1 MONTH)"
+        month, day_of_month = f"{date_id} div 100 % 100", f"{date_id} % 100"
+        month_no = f"int(({date_id} div 10000 - {first.year}) * 12 + {month})"
+        day = f"date_add(get({starts}, {month_no} - 1), {day_of_month} - 1)"
+        conditions = [
+            f"{date_id} >= {first:%Y%m%d} AND {date_id} <= {last:%Y%m%d}",
+            f"{month} >= 1 AND {month} <= 12",
+            f"{day_of_month} >= 1 AND {day} < get({starts}, {month_no})",
+        ]
+        return F.expr(f"CASE WHEN {' AND '.join(conditions)} THEN {day} END")
 
     def booked(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``date_id`` is a day of this calendar, with that day as ``full_date``."""

@@ -28,8 +28,8 @@ NO_MONTH = 0
 class ResumableLoad:
     """Loads a history into an empty ledger in equal parts, one commit each, in arrival order.
 
-    The first commit records where each part ends, and each later one which part it stored. A new
-    process can therefore carry on from the warehouse alone. ``source`` must stay as it is.
+    The warehouse records where each part ends and which parts are stored, so a new process can
+    carry on from that alone. ``source`` must stay as it is.
     """
 
     warehouse: Warehouse
@@ -42,7 +42,7 @@ class ResumableLoad:
         return {version.notes["part"]: version for version in versions if "part" in version.notes}
 
     def remaining(self) -> list[int]:
-        return sorted(self._ends().keys() - self.completed().keys())
+        return sorted(self.plan().keys() - self.completed().keys())
 
     def start_run(self) -> int:
         """Record that a run begins, and return its number."""
@@ -53,7 +53,7 @@ class ResumableLoad:
 
     def write(self, part: int, run: int) -> Commit:
         """Write a part with balances that continue the stored rows. It is not visible yet."""
-        ends = self._ends()
+        ends = self.plan()
         rows = self.source.where(_through(*ends[part]))
         if earlier := [other for other in ends if other < part]:
             rows = rows.where(~_through(*ends[max(earlier)]))
@@ -71,11 +71,14 @@ class ResumableLoad:
 
     def part_of_row(self) -> Column:
         """The part that a source or ledger row belongs to."""
-        within = (F.when(_through(*end), part) for part, end in sorted(self._ends().items()))
+        within = (F.when(_through(*end), part) for part, end in sorted(self.plan().items()))
         return F.coalesce(*within, F.lit(self.parts))
 
-    def _ends(self) -> dict[int, tuple[int, str]]:
-        """The last row of each part that has rows. Row k of n is in part ceil(k * parts / n)."""
+    def plan(self) -> dict[int, tuple[int, str]]:
+        """The last row of each part that has rows, worked out and recorded on the first call.
+
+        Row k of n is in part ceil(k * parts / n).
+        """
         label = "plan history parts"
         plan = self.warehouse.find(label)
         if not plan:

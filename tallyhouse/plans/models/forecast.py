@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import CALENDAR, Calendar
-from tallyhouse.plans.reports.branches import active_branch_days
+from tallyhouse.plans.reports.branches import counted_flow_parts
 from tallyhouse.schema import BRANCHES, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
@@ -32,9 +32,9 @@ def backtested_forecast(
     the last week before the period.
     """
     counts = materialize(
-        active_branch_days(transactions, branches).selectExpr(
-            "branch_id", "full_date", "total_transactions AS actual"
-        )
+        counted_flow_parts(transactions, branches)
+        .groupBy("branch_id", "full_date")
+        .agg(F.sum("total_transactions").alias("actual"))
     )
     first_day, last_day = counts.agg(F.min("full_date"), F.max("full_date")).first()
     if last_day is None:

@@ -1,7 +1,7 @@
 """Cash flow by branch and business day.
 
-Every report here first reduces the ledger to one row per branch and day, which combines before the
-shuffle. Joins and windows then see a table no larger than branches times calendar days.
+The reports first reduce the ledger to a few rows per branch and day, which combines before the
+shuffle. Joins and windows then see a table that grows with the branches and not with the ledger.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +19,7 @@ from tallyhouse.functions.money import (
 )
 from tallyhouse.operators.star import with_branch_and_date
 from tallyhouse.schema import BRANCHES, DATES, MONEY_SUM, TRANSACTIONS, Table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import store_snapshot
 
@@ -35,18 +36,21 @@ BRANCH_ACTIVITY = Table.plain(
 ACTIVITY_KEY = ("full_date", "branch_code", "region")
 
 
-def flows_by_branch_and_date(transactions: DataFrame) -> DataFrame:
-    """Counts and sums per ``branch_id`` and ``date_id``, neither of which is looked up.
+def flow_parts(transactions: DataFrame) -> DataFrame:
+    """Each type's share of the figures of a ``branch_id`` and ``date_id``, to be added up.
 
     The net flow subtracts every type but deposits, fees too, so it need not equal deposits minus
-    outflows.
+    outflows. Grouping by type takes one decimal sum per row and not three, which halves the cost.
     """
-    return transactions.groupBy("branch_id", "date_id").agg(
-        F.count("*").alias("total_transactions"),
-        money_sum("amount").alias("total_amount"),
-        money_sum(deposit_amount()).alias("total_deposits"),
-        money_sum(outflow_amount()).alias("total_outflows"),
-        money_sum(signed_amount()).alias("net_daily_flow"),
+    by_type = transactions.groupBy("branch_id", "date_id", "transaction_type").agg(
+        F.count("*").alias("total_transactions"), F.sum("amount").alias("amount")
+    )
+    return by_type.withColumns(
+        {
+            "total_deposits": deposit_amount(),
+            "total_outflows": outflow_amount(),
+            "net_daily_flow": signed_amount(),
+        }
     )
 
 
@@ -57,27 +61,28 @@ def summed_flows() -> list[Column]:
     return [count, *(money_sum(name).alias(name) for name in amounts)]
 
 
-def active_branch_days(
+def counted_flow_parts(
     transactions: DataFrame, branches: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """The flows of known branches on calendar days, with the columns of both dimensions."""
+    """The ``flow_parts`` of known branches on calendar days, with both dimensions' columns."""
     dates = calendar.table(transactions.sparkSession)
-    return with_branch_and_date(flows_by_branch_and_date(transactions), branches, dates)
+    return with_branch_and_date(flow_parts(transactions), branches, dates)
 
 
 def all_branch_days(
     transactions: DataFrame, branches: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The flows of every branch on every calendar day, 0 where nothing happened."""
-    flows = calendar.booked(flows_by_branch_and_date(transactions)).drop("date_id")
+    key = ["branch_id", "full_date"]
+    flows = calendar.booked(flow_parts(transactions)).groupBy(key).agg(*summed_flows())
     days = branches.select("branch_id", F.explode(calendar.days()).alias("full_date"))
-    return days.join(flows, ["branch_id", "full_date"], "left").fillna(0)
+    return days.join(flows, key, "left").fillna(0)
 
 
 def branch_activity(transactions: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:
     """The daily branch report. Rows without a known branch or day are left out."""
-    days = with_branch_and_date(flows_by_branch_and_date(transactions), branches, dates)
-    return days.groupBy(*ACTIVITY_KEY).agg(*summed_flows())
+    parts = with_branch_and_date(flow_parts(transactions), branches, dates)
+    return parts.groupBy(*ACTIVITY_KEY).agg(*summed_flows())
 
 
 def daily_branch_activity(
@@ -110,8 +115,8 @@ def flow_subtotals(
         for place_depth in range(len(places) + 1)
         for time_depth in range(len(times) + 1)
     ]
-    days = active_branch_days(transactions, branches, calendar)
-    months = days.groupBy(*places, *times).agg(*summed_flows())
+    parts = counted_flow_parts(transactions, branches, calendar)
+    months = parts.groupBy(*places, *times).agg(*summed_flows())
     subtotals = months.groupingSets(levels, *places, *times).agg(*summed_flows())
     return subtotals.withColumnRenamed("net_daily_flow", "net_flow")
 
@@ -126,7 +131,7 @@ def flow_against_prior_year(
 ) -> DataFrame:
     """Each region's months beside the same month one year before, null if that one was empty."""
     months = (
-        active_branch_days(transactions, branches, calendar)
+        counted_flow_parts(transactions, branches, calendar)
         .groupBy("region", "year", "month")
         .agg(
             money_sum("total_deposits").alias("total_deposits"),
@@ -154,13 +159,18 @@ def volume_by_kind_of_day(
 
     Rates are per calendar day between the ledger's first and last business day, quiet ones too.
     """
-    days = active_branch_days(transactions, branches, calendar)
-    period = F.sequence(F.min("full_date"), F.max("full_date"))
-    period_days = days.agg(period.alias("days")).select(F.explode("days").alias("full_date"))
-    day_counts = period_days.groupBy(is_weekend(F.col("full_date")).alias("is_weekend")).count()
-    volumes = days.groupBy("branch_id", "is_weekend").agg(
-        F.sum("total_transactions").alias("transactions"), F.sum("total_amount").alias("amount")
+    volumes = materialize(
+        counted_flow_parts(transactions, branches, calendar)
+        .groupBy("branch_id", "is_weekend")
+        .agg(
+            F.sum("total_transactions").alias("transactions"),
+            F.sum("amount").alias("amount"),
+            F.min("full_date").alias("first_day"),
+            F.max("full_date").alias("last_day"),
+        )
     )
+    period = volumes.selectExpr("explode(sequence(min(first_day), max(last_day))) AS day")
+    day_counts = period.groupBy(is_weekend(F.col("day")).alias("is_weekend")).count()
     return (
         branches.selectExpr("branch_id", "explode(array(false, true)) AS is_weekend")
         .join(volumes, ["branch_id", "is_weekend"], "left")

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.detection.anomalies import ANOMALIES, above_account_mean
 from tallyhouse.plans.detection.salami import ALERT_VIEW, alert_query
 from tallyhouse.plans.loads.steps import append_feed, open_warehouse
@@ -65,6 +66,14 @@ ANOMALY_REPORT = StoredReport(ANOMALIES, (ACCOUNTS, CUSTOMERS), above_account_me
 BALANCE_REPORT = StoredReport(ROLLING_BALANCES, (ACCOUNTS, CUSTOMERS), balances_by_execution)
 STORED_REPORTS = (BRANCH_REPORT, ANOMALY_REPORT, BALANCE_REPORT)
 
+# For each report: its object in the warehouse, and the column whose sum is its control total.
+CONTROL_FIGURES = {
+    "daily_branch_activity": (BRANCH_ACTIVITY.name, "net_daily_flow"),
+    "transaction_anomalies": (ANOMALIES.name, "amount"),
+    "rolling_balances": (ROLLING_BALANCES.name, "calculated_rolling_balance"),
+    "salami_slicing_alerts": (ALERT_VIEW, "total_transactions"),
+}
+
 
 def store_reports(commit: Commit, reports: Iterable[StoredReport] = STORED_REPORTS) -> None:
     side_by_side(commit.spark, (partial(report.store, commit) for report in reports))
@@ -91,7 +100,6 @@ def deploy(warehouse: Warehouse) -> None:
 
 
 def _objects(warehouse: Warehouse) -> dict[str, DataFrame]:
-    warehouse.attach()
     current = warehouse.current()
     return {name: warehouse.spark.table(name) for name in (*current.folders, *current.views)}
 
@@ -106,6 +114,7 @@ def deploy_warehouse(spark: SparkSession, data_dir: str, location: str | None =
         with warehouse.begin("store existing tables") as commit:
             inputs = {table: read_table(spark, data_dir, table) for table in SOURCE_TABLES}
             side_by_side(spark, (partial(commit.append, *pair) for pair in inputs.items()))
+    warehouse.attach()
     before = _objects(warehouse)
     deploy(warehouse)
 
@@ -137,34 +146,31 @@ def load_and_refresh(spark: SparkSession, data_dir: str, location: str | None =
     with warehouse.begin("define reports") as commit:
         store_reports(commit, stale)
         define_alert_view(commit)
+    warehouse.attach()
 
-    before = _objects(warehouse)
+    def read_reports(moment: str) -> DataFrame:
+        """A reading lists its files at once, so it keeps showing the moment it was made."""
+        return union_all(
+            spark.table(name).selectExpr(f"'{report}' AS report", f"{figure} AS {moment}")
+            for report, (name, figure) in CONTROL_FIGURES.items()
+        )
+
+    before = read_reports("before")
     append_feed(warehouse, read_table(spark, data_dir, FEED))
-    after_load = _objects(warehouse)
+    after_load = read_reports("after_load")
     refresh_reports(warehouse)
-    after_refresh = _objects(warehouse)
-
-    def totals(report: str, name: str, figure: str) -> DataFrame:
-        readings = [
-            before[name].selectExpr("true AS before"),
-            after_load[name].selectExpr("true AS after_load"),
-            after_refresh[name].selectExpr("true AS after_refresh", figure),
-        ]
-        return union_all(readings).selectExpr(
-            f"'{report}' AS report",
-            "count(before) AS rows_before",
-            "count(after_load) AS rows_after_load",
-            "count(after_refresh) AS rows_after_refresh",
-            f"CAST(coalesce(sum({figure}), 0) AS {CONTROL_TOTAL}) AS control_total",
+    after_refresh = read_reports("after_refresh")
+
+    every_report = spark.range(1).select(F.explode(F.lit(list(CONTROL_FIGURES))).alias("report"))
+    return (
+        union_all([every_report, before, after_load, after_refresh])
+        .groupBy("report")
+        .agg(
+            F.count("before").alias("rows_before"),
+            F.count("after_load").alias("rows_after_load"),
+            F.count("after_refresh").alias("rows_after_refresh"),
+            or_zero(F.sum("after_refresh"), CONTROL_TOTAL).alias("control_total"),
         )
-
-    return union_all(
-        [
-            totals("daily_branch_activity", BRANCH_ACTIVITY.name, "net_daily_flow"),
-            totals("transaction_anomalies", ANOMALIES.name, "amount"),
-            totals("rolling_balances", ROLLING_BALANCES.name, "calculated_rolling_balance"),
-            totals("salami_slicing_alerts", ALERT_VIEW, "total_transactions"),
-        ]
     )
 
 

@@ -127,15 +127,7 @@ class Warehouse:
         The names follow every commit made through this object. Attach again to see those of
         another writer, as one would refresh any Parquet table.
         """
-        shown, current = self._attached or Version(), self.current()
-        for name in {*shown.folders, *shown.views} - {*current.folders, *current.views}:
-            self.spark.catalog.dropTempView(name)
-        for table in current.tables:
-            self.read(table, current).createOrReplaceTempView(table.name)
-        for name, view in current.views.items():
-            if view != shown.views.get(name):
-                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {view['sql']}")
-        self._attached = current
+        self._show_current(unchanged_too=True)
 
     def record(self, version: Version) -> None:
         """Make ``version`` the current one. This single file is what publishes a commit."""
@@ -145,7 +137,20 @@ class Warehouse:
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.location} changed during '{version.label}'") from error
         if self._attached is not None:
-            self.attach()
+            self._show_current(unchanged_too=False)
+
+    def _show_current(self, unchanged_too: bool) -> None:
+        shown, current = self._attached or Version(), self.current()
+        for name in {*shown.folders, *shown.views} - {*current.folders, *current.views}:
+            self.spark.catalog.dropTempView(name)
+        for table in current.tables:
+            is_same = table in shown.tables and self.appended_since(shown, table) == []
+            if unchanged_too or not is_same:
+                self.read(table, current).createOrReplaceTempView(table.name)
+        for name, view in current.views.items():
+            if unchanged_too or view != shown.views.get(name):
+                self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {view['sql']}")
+        self._attached = current
 
     def _version_path(self, number: int) -> str:
         return f"{self.location}/versions/{number:08d}.json"
@@ -198,7 +203,7 @@ class Commit:
         return self._write(table, rows, partition_by)
 
     def link(self, table: Table, path: str) -> DataFrame:
-        """Add existing Parquet files to the table where they lie. They are only ever read."""
+        """Add existing Parquet files to the table where they lie. Nobody may change them after."""
         return self._add(table, files.qualified(self.spark, path))
 
     def define_view(self, name: str, sql: str, reads: Sequence[str]) -> None:
