@@ -16,7 +16,7 @@ SALTS_PER_PIECE = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark will broadcast these rows in a join of its own accord, going by their size."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -37,9 +37,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return rows.join(table, keys, how)
     if how != "inner" and fits_broadcast(rows):
-        table = table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
+        table = table.join(rows.select(keys).distinct(), keys, "left_semi")
     hot = find_hot_groups(rows if like is None else like, keys)
     if not hot:
         return rows.join(table, keys, how)
@@ -50,7 +50,7 @@ def lookup(
 def many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side or on both."""
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on))
+        return left.join(right, list(on))
     hot_left, hot_right = find_hot_groups(left, on), find_hot_groups(right, on)
     salts = []
     if hot_left:

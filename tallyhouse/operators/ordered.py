@@ -11,9 +11,9 @@ for a plain window, and without oversized groups the plan is the plain window::
 The cut positions are constants in the plan, so a retried task cuts in the same places.
 """
 
-import itertools
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
@@ -27,6 +27,8 @@ from tallyhouse.operators.skew import find_hot_groups
 PIECE = "_piece"
 SAMPLES_PER_PIECE = 16
 CUTS_IN_PLAN = 255
+# Ties are not worth combining before a shuffle if at least this share of the positions differ.
+MOSTLY_DISTINCT = 0.9
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Rows that tie in the order cannot be parted by a cut. A large tie is dealt out to lanes instead:
@@ -38,7 +40,7 @@ LANES_PER_STEP = 1 << 20
 class Frames:
     """The window frames over rows that are partitioned by ``keys`` and sorted by ``order``."""
 
-    keys: Sequence[str]
+    keys: Sequence[Column | str]
     order: Sequence[Column]
 
     @property
@@ -178,6 +180,14 @@ class Cut:
     piece: int
 
 
+def _all_pieces() -> Column:
+    """Puts the bounded table with one row per piece into a single window partition.
+
+    Naming no partition does the same, but makes Spark warn that all data goes to one task.
+    """
+    return F.col(PIECE) >= 0
+
+
 def _as_json(cuts: Sequence[Cut]) -> str:
     return "[%s]" % ",".join('{"at":%s,"lanes":%d,"piece":%d}' % astuple(cut) for cut in cuts)
 
@@ -216,8 +226,9 @@ class OrderedGroups:
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._spread_ties_by = spread_ties_by
         self._hot = find_hot_groups(sample_from, self.keys)
-        self._has_many_ties = False
+        self._cut_on = self._order
         self._cuts: list[Cut] = []
+        self._has_many_ties = False
         if any(size > self._hot.piece_rows for size in self._hot.sizes.values()):
             self._choose_cuts(sample_from)
 
@@ -255,7 +266,7 @@ class OrderedGroups:
     def attach(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with one row per group, on the same shuffle as the scans."""
         if fits_broadcast(per_group):
-            return rows.join(F.broadcast(per_group), self.keys, how)
+            return rows.join(per_group, self.keys, how)
         rows, partition = self.partitioned(rows)
         if self._hot:
             pieces = {group: [0] for group in self._hot.sizes}
@@ -272,32 +283,45 @@ class OrderedGroups:
             return rows, self.keys
         return rows if PIECE in rows.columns else self._with_piece(rows), [*self.keys, PIECE]
 
-    def _position(self) -> Column:
-        parts = (part.alias(f"by_{place}") for place, part in enumerate(self._order))
+    def _position(self, order: Sequence[Column]) -> Column:
+        parts = (part.alias(f"by_{place}") for place, part in enumerate(order))
         return F.struct(self._hot.hash.alias("hash"), *parts)
 
     def _choose_cuts(self, rows: DataFrame) -> None:
-        """Cut at every so many positions of a sorted sample. A large tie is hit several times."""
-        hot = self._hot
-        stride = min(SAMPLES_PER_PIECE, hot.piece_rows)
-        positions = rows.where(hot.contains()).select(self._position().alias("at"))
-        expected = stride * sum(hot.piece_counts().values())
-        drawn = positions.sample(fraction=stride / hot.piece_rows, seed=2).limit(2 * expected)
-        sample = drawn.orderBy("at").select(F.to_json("at", EXACT_JSON)).collect()
-        self._has_many_ties = len(set(sample)) < 0.9 * len(sample)
-        for step, ((at,), hits) in enumerate(itertools.groupby(sample[stride::stride]), start=1):
-            tied = len(list(hits))
-            self._has_many_ties |= tied > 1
+        """Cut at every so many positions of a sorted sample. A large tie is hit several times.
+
+        The last column of a unique order is mostly a wide id that only breaks ties. It is left out
+        of the cuts, and so is not read for them, unless the other columns leave a large tie.
+        """
+        stride = min(SAMPLES_PER_PIECE, self._hot.piece_rows)
+        has_tie_breaker = len(self._order) > 1 and not self._spread_ties_by
+        for order in [self._order[:-1], self._order] if has_tie_breaker else [self._order]:
+            sample = self._sorted_sample(rows, order, per_piece=stride)
+            hits = Counter(sample[stride::stride])
+            has_large_ties = hits.total() > len(hits)
+            if not has_large_ties:
+                break
+        self._cut_on = order
+        self._has_many_ties = has_large_ties or len(set(sample)) < MOSTLY_DISTINCT * len(sample)
+        for step, (at, tied) in enumerate(hits.items(), start=1):
             lanes = tied if self._spread_ties_by and tied > 1 else 0
             self._cuts.append(Cut(at, lanes, 2 * step * LANES_PER_STEP))
 
+    def _sorted_sample(self, rows: DataFrame, order: Sequence[Column], per_piece: int) -> list[str]:
+        """Positions of hot rows as JSON. Their number follows that of the pieces, not the rows."""
+        hot = self._hot
+        positions = rows.where(hot.contains()).select(self._position(order).alias("at"))
+        expected = per_piece * sum(hot.piece_counts().values())
+        drawn = positions.sample(fraction=per_piece / hot.piece_rows, seed=2).limit(2 * expected)
+        return [at for (at,) in drawn.orderBy("at").select(F.to_json("at", EXACT_JSON)).collect()]
+
     def _with_piece(self, rows: DataFrame) -> DataFrame:
         """Give each hot row the piece of the last cut at or before it, and other rows piece 0.
 
         Large constants make a plan slow to optimize. So if there are many cuts, the plan holds
         only the first of each block. The blocks, bounded by ``skew.MAX_PIECES``, are broadcast.
         """
-        placed = rows.withColumn("_at", F.when(self._hot.contains(), self._position()))
+        placed = rows.withColumn("_at", F.when(self._hot.contains(), self._position(self._cut_on)))
         at_type = placed.schema["_at"].dataType.simpleString()
         cuts_type = f"array<struct<at:{at_type},lanes:int,piece:long>>"
         size = max(math.ceil(len(self._cuts) / CUTS_IN_PLAN), 1)
@@ -323,13 +347,13 @@ class OrderedGroups:
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per piece of a hot group, so its size is bounded by ``skew.MAX_PIECES``."""
-        position = self._position()
+        position = self._position(self._order)
         summaries = (
             rows.where(self._hot.contains())
             .groupBy(*self.keys, PIECE)
             .agg(*(each.summary(position).alias(name) for name, each in measures.items()))
         )
-        pieces = Frames(self.keys, [F.expr(f"{PIECE} div {LANES_PER_STEP}")])
+        pieces = Frames(self.keys or [_all_pieces()], [F.expr(f"{PIECE} div {LANES_PER_STEP}")])
         return summaries.select(
             *(F.col(name).alias(f"_of_{name}") for name in [*self.keys, PIECE]),
             *(
@@ -351,7 +375,7 @@ def rows_at(rows: DataFrame, order: Sequence[str], places: Sequence[int]) -> Dat
     """The rows at a few ``place`` numbers of a unique order. Only their pieces are sorted."""
     cut, _ = OrderedGroups(rows, [], order).partitioned(rows)
     sizes = cut.groupBy(PIECE).agg(F.count("*").alias("_size"))
-    start = F.sum("_size").over(Window.orderBy(PIECE)) - F.col("_size")
+    start = F.sum("_size").over(Window.partitionBy(_all_pieces()).orderBy(PIECE)) - F.col("_size")
     holds_a_place = F.exists(
         F.lit(list(places)), lambda place: (place - F.col("_start")).between(1, F.col("_size"))
     )

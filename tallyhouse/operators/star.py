@@ -34,8 +34,7 @@ def with_owner(
     groups that ``rows`` is scanned by, whose shuffle the join then shares.
     """
     if fits_broadcast(accounts) and fits_broadcast(customers):
-        with_account = rows.join(F.broadcast(accounts), "account_id", how)
-        return with_account.join(F.broadcast(customers), "customer_id", how)
+        return rows.join(accounts, "account_id", how).join(customers, "customer_id", how)
     owned = owned_accounts(accounts, customers, how)
     if isinstance(like, OrderedGroups):
         return like.attach(rows, owned, how)

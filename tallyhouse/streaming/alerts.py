@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import interval, time_cell
+from tallyhouse.functions.dates import time_cell
 from tallyhouse.functions.money import is_deposit, is_outflow, money_sum, outflow_amount
 from tallyhouse.operators.balances import by_arrival, of_accounts, timed
-from tallyhouse.operators.joins import lookup, many_to_many, new_rows
+from tallyhouse.operators.bands import band_join
+from tallyhouse.operators.joins import lookup, new_rows
 from tallyhouse.operators.ordered import previous, running_sum
 from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.detection.anomalies import is_anomaly
@@ -75,11 +76,11 @@ VELOCITY_ALERTS = KeyedTable(WINDOW_TOTALS.table.extended("velocity_alerts"), WI
 
 MOVEMENTS = Table.plain(
     "movements",
-    transaction_id="string",
+    id="string",
     account_id="bigint",
     amount=MONEY,
     is_deposit="boolean",
-    execution_timestamp="timestamp_ntz",
+    at="timestamp_ntz",
     period="bigint",
 )
 PASS_THROUGHS = Table.plain(
@@ -203,44 +204,36 @@ def pair_pass_throughs(
 ) -> None:
     """Append the deposit and outflow pairs that this batch completes, whichever came first.
 
-    Time is cut into periods of length ``delay``. A deposit's outflows lie in its own period or the
-    next, so each new row meets only the opposite rows of its account and amount in two periods.
+    A row's partners lie at most one period of length ``delay`` away, so stored files outside the
+    batch's span of periods are skipped.
     """
     arrived = timed(batch).where((F.col("amount") > 0) & (is_deposit() | is_outflow()))
-    labels = {"is_deposit": is_deposit(), "period": time_cell("execution_timestamp", delay)}
-    stored = commit.read(MOVEMENTS).withColumn("is_earlier", F.lit(True))
-    new = commit.append(MOVEMENTS, arrived.withColumns(labels))
+    labelled = arrived.withColumns(
+        {"is_deposit": is_deposit(), "period": time_cell("execution_timestamp", delay)}
+    ).withColumnsRenamed({"transaction_id": "id", "execution_timestamp": "at"})
+    stored = commit.read(MOVEMENTS)
+    new = commit.append(MOVEMENTS, labelled)
     first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
-    earlier = stored.where(F.col("period").between(first, last))
-
-    keys = ["account_id", "amount", "is_deposit", "period"]
-    movement = F.struct("transaction_id", "execution_timestamp")
-    seekers = new.select(
-        "account_id",
-        "amount",
-        F.expr("NOT is_deposit AS is_deposit"),
-        F.expr("explode(array(period, if(is_deposit, period + 1, period - 1))) AS sought"),
-        movement.alias("seeker"),
-    ).withColumnRenamed("sought", "period")
-    partners = union_all([earlier, new]).select(*keys, "is_earlier", movement.alias("partner"))
-    # Two new rows find each other twice. Only the outflow's find is kept.
-    pairs = (
-        many_to_many(partners, seekers, keys)
-        .where("is_earlier OR is_deposit")
-        .withColumn("deposit", F.expr("if(is_deposit, partner, seeker)"))
-        .withColumn("outflow", F.expr("if(is_deposit, seeker, partner)"))
-        .selectExpr(
-            "deposit.transaction_id AS deposit_id",
-            "outflow.transaction_id AS outflow_id",
-            "account_id",
-            "amount",
-            "deposit.execution_timestamp AS deposited_at",
-            "outflow.execution_timestamp AS left_at",
-        )
-    )
-    deposited = F.col("deposited_at")
-    in_time = F.col("left_at").between(deposited, deposited + interval(delay))
-    commit.append(PASS_THROUGHS, pairs.where(in_time))
+    old = stored.where(F.col("period").between(first, last))
+
+    # New outflows meet all deposits, and old outflows only new ones, so each pair is found once.
+    deposits = union_all(
+        [
+            old.selectExpr("*", "true AS new_outflow"),
+            new.selectExpr("*", "explode(array(true, false)) AS new_outflow"),
+        ]
+    ).where("is_deposit")
+    outflows = union_all(
+        [old.selectExpr("*", "false AS new_outflow"), new.selectExpr("*", "true AS new_outflow")]
+    ).where("NOT is_deposit")
+    pairs = band_join(deposits, outflows, ["account_id", "amount", "new_outflow"], delay)
+    names = {
+        "earlier_id": "deposit_id",
+        "later_id": "outflow_id",
+        "earlier_at": "deposited_at",
+        "later_at": "left_at",
+    }
+    commit.append(PASS_THROUGHS, pairs.withColumnsRenamed(names))
 
 
 def stream_pass_through(

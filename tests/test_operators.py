@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import plain_sql
 from tallyhouse.operators import ordered
+from tallyhouse.operators.bands import band_join
 from tallyhouse.operators.graph import connected_components, earliest_arrivals
 from tallyhouse.operators.joins import lookup, many_to_many
 from tallyhouse.operators.ordered import OrderedGroups, number_rows, rows_at
@@ -124,6 +125,29 @@ def test_a_key_may_be_hot_on_both_sides_and_differ_in_width(huge):
     assert_same_table(many_to_many(left, right, ["key"]), left.join(right, "key"))
 
 
+def moments(session, count: int, key: str, seconds: str):
+    at = f"TIMESTAMP_NTZ '2025-03-09 01:00:00' + make_dt_interval(0, 0, 0, {seconds})"
+    return session.range(count).selectExpr("id", f"{key} AS key", f"{at} AS at")
+
+
+def test_a_band_join_equals_a_join_on_the_time_difference(huge):
+    earlier = moments(huge, 500, "least(id % 9, 2)", "id * 7 % 40 * 300")
+    later = moments(huge, 90, "id % 4", "id * 11 % 60 * 300")
+    expected = earlier.toDF("earlier_id", "key", "earlier_at").join(
+        later.toDF("later_id", "key", "later_at"), "key"
+    )
+    assert_same_table(
+        band_join(earlier, later, ["key"], timedelta(hours=1)),
+        expected.where("later_at BETWEEN earlier_at AND earlier_at + INTERVAL 1 HOUR"),
+    )
+
+
+def test_a_band_join_does_not_compare_two_bursts_that_just_miss(spark):
+    earlier = moments(spark, 300_000, key="id * 0", seconds="0")
+    later = moments(spark, 300_000, key="id * 0", seconds="if(id = 0, 60, 61)")
+    assert band_join(earlier, later, ["key"], timedelta(minutes=1)).count() == 300_000
+
+
 def tangled_edges() -> list[tuple]:
     """A long chain that runs forward in time, a hub, a loop, and scattered edges."""
     chance, start = random.Random(5), datetime(2025, 1, 1)
