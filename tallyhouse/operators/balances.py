@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum, signed_amount
-from tallyhouse.operators.ordered import OrderedGroups, running_sum
+from tallyhouse.operators.measures import running_sum
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.schema import MONEY_SUM
 
 ARRIVAL_ORDER = ("seq", "transaction_id")

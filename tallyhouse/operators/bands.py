@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import interval
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedGroups, group_sum, running_sum
+from tallyhouse.operators.measures import group_sum, running_sum
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import union_all
 

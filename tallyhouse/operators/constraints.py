@@ -1,6 +1,6 @@
 """A table's defaults and constraints, applied to whole batches.
 
-``screen`` judges each row of a load. The ``*_violations`` functions report what is wrong instead,
+``screen`` checks each row of a load. The ``*_violations`` functions report what is wrong instead,
 as rows of ``(table_name, rule, column_name, value, violations)``.
 """
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import OrderedGroups, group_sum, running_sum
+from tallyhouse.operators.measures import group_sum, running_sum
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import find_hot_groups
 from tallyhouse.sources.scratch import materialize
 

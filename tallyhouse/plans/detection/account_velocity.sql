@@ -1,3 +1,4 @@
+-- What salami.account_velocity returns, in DuckDB SQL over the input tables.
 WITH shifted AS (
     SELECT *, amount - min(amount) OVER (PARTITION BY account_id) AS above_lowest
     FROM fact_transactions

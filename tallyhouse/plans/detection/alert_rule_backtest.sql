@@ -1,3 +1,4 @@
+-- What casework.alert_rule_backtest returns, in DuckDB SQL over the input tables.
 WITH verdicts AS (
     SELECT account_id, last(is_fraud ORDER BY reviewed_at, review_id) AS is_fraud
     FROM account_reviews

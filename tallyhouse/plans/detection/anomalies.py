@@ -9,8 +9,8 @@ from tallyhouse.functions.dates import CALENDAR, Calendar
 from tallyhouse.functions.money import exceeds_mean, is_outflow
 from tallyhouse.operators.balances import by_execution, timed
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.measures import sum_before_ties
 from tallyhouse.operators.medians import with_median_and_deviation
-from tallyhouse.operators.ordered import sum_before_ties
 from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.reports.branches import all_branch_days
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
@@ -122,7 +122,7 @@ def outflow_spikes(
 ) -> DataFrame:
     """The anomaly rule for a branch's daily outflows, against the days before, quiet ones too.
 
-    A day is judged only if the calendar holds its whole history and that history's mean is above 0.
+    A day is tested only if the calendar holds its whole history and that history's mean is above 0.
     """
     history = Window.partitionBy("branch_id").orderBy("full_date").rowsBetween(-history_days, -1)
     days = all_branch_days(transactions.where(is_outflow()), branches, calendar).withColumns(

@@ -1,3 +1,4 @@
+-- What anomalies.branch_outflow_spikes returns, in DuckDB SQL over the input tables.
 WITH days AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS series (d)

@@ -68,7 +68,7 @@ def rule_accuracy(
     """
     fraud = F.col("is_fraud")
 
-    def tally(rule: str, threshold: int, flagged: Column) -> Column:
+    def trial(rule: str, threshold: int, flagged: Column) -> Column:
         return F.struct(
             F.lit(rule).alias("rule"),
             F.lit(threshold).alias("threshold"),
@@ -76,17 +76,17 @@ def rule_accuracy(
         )
 
     trials = F.array(
-        *(tally("salami", limit, repeats_one_amount(limit)) for limit in thresholds),
-        *(tally("anomaly", limit, is_anomaly(limit, "highest_amount")) for limit in thresholds),
+        *(trial("salami", limit, repeats_one_amount(limit)) for limit in thresholds),
+        *(trial("anomaly", limit, is_anomaly(limit, "highest_amount")) for limit in thresholds),
     )
-    judged = account_statistics(transactions.where("account_id IS NOT NULL")).join(
+    accounts = account_statistics(transactions.where("account_id IS NOT NULL")).join(
         verdicts(reviews), "account_id", "full"
     )
     # A row of nulls counts nowhere, but keeps every trial in the result if there are no accounts.
     blank = transactions.sparkSession.sql("SELECT bigint(NULL) AS account_id")
     flagged, hits = F.col("flagged"), F.col("true_positives")
     return (
-        judged.unionByName(blank, allowMissingColumns=True)
+        accounts.unionByName(blank, allowMissingColumns=True)
         .select(fraud, F.inline(trials))
         .groupBy("rule", "threshold")
         .agg(

@@ -1,3 +1,4 @@
+-- What timing.clockwork_accounts returns, in DuckDB SQL over the input tables.
 WITH steps AS (
     SELECT account_id, execution_timestamp AS moment,
         lag(execution_timestamp) OVER by_execution AS earlier,

@@ -1,3 +1,4 @@
+-- What casework.customer_case_list returns, in DuckDB SQL over the input tables.
 WITH totals AS (
     SELECT account_id, count(*) AS row_count, sum(amount) AS amount_sum
     FROM fact_transactions

@@ -1,3 +1,4 @@
+-- What timing.dormant_reactivations returns, in DuckDB SQL over the input tables.
 WITH wakes AS (
     SELECT account_id, execution_timestamp AS woke_at,
         lag(execution_timestamp) OVER by_execution AS last_active_at,

@@ -1,3 +1,4 @@
+-- What timing.duplicate_postings returns, in DuckDB SQL over the input tables.
 SELECT transaction_id, lag(transaction_id) OVER alike AS previous_transaction_id,
     account_id, amount,
     epoch_us(execution_timestamp) - epoch_us(lag(execution_timestamp) OVER alike)

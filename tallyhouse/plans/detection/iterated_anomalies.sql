@@ -1,3 +1,4 @@
+-- What masked.iterated_anomalies returns, in DuckDB SQL over the input tables.
 WITH RECURSIVE tested AS (
     SELECT transaction_id, account_id, amount, 0 AS round_no, 0::DOUBLE AS round_mean,
         false AS flagged, true AS goes_on

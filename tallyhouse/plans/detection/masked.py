@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exceeds_mean, ratio
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedGroups, group_sum, row_number, running_sum
+from tallyhouse.operators.measures import group_sum, row_number, running_sum
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.detection.anomalies import ANOMALY_FACTOR, is_anomaly
 from tallyhouse.schema import MONEY_SUM, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize

@@ -1,3 +1,4 @@
+-- What transfers.match_transfer_legs returns, in DuckDB SQL over the input tables.
 WITH legs AS (
     SELECT execution_timestamp, amount,
         count(*) FILTER (transaction_type = 'Transfer') AS transfers,

@@ -1,3 +1,4 @@
+-- What anomalies.median_anomalies returns, in DuckDB SQL over the input tables.
 WITH medians AS (
     SELECT account_id, list(amount ORDER BY amount)[(count(*) + 1) // 2] AS median_amount
     FROM fact_transactions

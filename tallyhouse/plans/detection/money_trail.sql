@@ -1,3 +1,4 @@
+-- What transfers.money_trail returns, in DuckDB SQL over the input tables.
 WITH RECURSIVE legs AS (
     SELECT execution_timestamp, amount,
         count(*) FILTER (transaction_type = 'Transfer') AS transfers,

@@ -1,3 +1,4 @@
+-- What anomalies.prior_mean_anomalies returns, in DuckDB SQL over the input tables.
 SELECT transaction_id, account_id, execution_timestamp, amount,
     count(*) OVER history AS prior_transactions,
     (sum(amount) OVER history)::DOUBLE / count(*) OVER history AS prior_mean

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.balances import by_arrival
-from tallyhouse.operators.ordered import following, latest, previous
+from tallyhouse.operators.measures import following, latest, previous
 from tallyhouse.operators.star import mean_amount
 from tallyhouse.schema import TRANSACTIONS
 from tallyhouse.sources.tables import read_table, table_path

@@ -1,3 +1,4 @@
+-- What salami.salami_runs returns, in DuckDB SQL over the input tables.
 WITH placed AS (
     SELECT *, count(*) OVER (PARTITION BY account_id) AS account_rows,
         row_number() OVER (PARTITION BY account_id ORDER BY seq, transaction_id)

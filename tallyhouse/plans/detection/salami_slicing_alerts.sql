@@ -1,3 +1,4 @@
+-- What salami.salami_slicing_alerts returns, in DuckDB SQL over the input tables.
 SELECT account_id, count(*) AS total_transactions, 0::DOUBLE AS amount_variance
 FROM fact_transactions
 GROUP BY account_id

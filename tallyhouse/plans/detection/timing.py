@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import interval, microseconds
 from tallyhouse.functions.money import is_outflow, money_sum, outflow_amount
 from tallyhouse.operators.balances import ARRIVAL_ORDER, by_instant, timed
-from tallyhouse.operators.ordered import (
-    OrderedGroups,
-    following,
-    latest,
-    previous,
-    sum_through_ties,
-)
+from tallyhouse.operators.measures import following, latest, previous, sum_through_ties
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.schema import MONEY_SUM, TRANSACTIONS
 from tallyhouse.sources.tables import read_table
 

@@ -1,3 +1,4 @@
+-- What timing.velocity_bursts returns, in DuckDB SQL over the input tables.
 WITH windows AS (
     SELECT account_id, execution_timestamp AS peak_end,
         count(*) OVER recent AS peak_transactions,

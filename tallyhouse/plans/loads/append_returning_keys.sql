@@ -1,3 +1,4 @@
+-- What dimensions.append_returning_keys returns, in DuckDB SQL over the input tables.
 WITH valid_customers AS (
     SELECT line_id, full_name[:100] AS full_name, email[:150] AS email, risk_tier[:20] AS risk_tier
     FROM stg_customers s

@@ -1,3 +1,4 @@
+-- What postings.load_posting_lines returns, in DuckDB SQL over the input tables.
 WITH days AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS series (d)
@@ -21,7 +22,7 @@ WITH days AS (
                 THEN 'bad_amount'
         END AS fault
     FROM (SELECT line_id, string_split(raw_line, ',') AS parts FROM posting_lines)
-), judged AS (
+), checked AS (
     SELECT *, coalesce(fault, if(
         account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM dim_accounts)
             OR branch_id IS NOT NULL AND branch_id NOT IN (SELECT branch_id FROM dim_branches),
@@ -39,4 +40,4 @@ SELECT line_id, status, if(fault IS NULL, account_id, NULL) AS account_id,
         + sum(if(transaction_type = 'Deposit', amount, -amount))
             OVER (PARTITION BY status, account_id ORDER BY line_id)
     END::DECIMAL(25, 2) AS post_transaction_balance
-FROM judged LEFT JOIN openings ON holder IS NOT DISTINCT FROM account_id
+FROM checked LEFT JOIN openings ON holder IS NOT DISTINCT FROM account_id

@@ -1,3 +1,4 @@
+-- What transactions.load_transactions returns, in DuckDB SQL over the input tables.
 WITH days AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS series (d)
@@ -11,7 +12,7 @@ WITH days AS (
             OR date_id NOT IN (SELECT date_id FROM days) THEN 'orphan'
     END AS fault
     FROM (SELECT DISTINCT * REPLACE (round(amount, 2) AS amount) FROM stg_transactions)
-), judged AS (
+), checked AS (
     SELECT *, coalesce(fault, if(
         transaction_id IN (SELECT transaction_id FROM fact_transactions)
             OR line_id > min(line_id) OVER (PARTITION BY transaction_id, fault),
@@ -29,4 +30,4 @@ SELECT line_id, status, transaction_id, account_id,
         + sum(if(transaction_type = 'Deposit', amount, -amount))
             OVER (PARTITION BY status, account_id ORDER BY line_id)
     END::DECIMAL(25, 2) AS post_transaction_balance
-FROM judged LEFT JOIN openings ON holder IS NOT DISTINCT FROM account_id
+FROM checked LEFT JOIN openings ON holder IS NOT DISTINCT FROM account_id

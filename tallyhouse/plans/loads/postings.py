@@ -74,8 +74,8 @@ def parse_postings(lines: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame
         .when(F.isnull("amount"), "bad_amount")
         .otherwise(WELL_FORMED)
     )
-    judged = typed.withColumns({"status": status, type_field.name: stored_value(type_field)})
-    return judged.drop("parts")
+    parsed = typed.withColumns({"status": status, type_field.name: stored_value(type_field)})
+    return parsed.drop("parts")
 
 
 def parse_posting_lines(

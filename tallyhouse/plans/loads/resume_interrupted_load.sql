@@ -1,3 +1,4 @@
+-- What history.resume_interrupted_load returns, in DuckDB SQL over the input tables.
 WITH posted AS (
     SELECT
         ceil(4 * row_number() OVER (ORDER BY seq, transaction_id) / count(*) OVER ())::INT

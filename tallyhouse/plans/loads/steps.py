@@ -113,15 +113,15 @@ def load_once(
 
 
 def check_lines(
-    commit: Commit, lines: DataFrame, table: Table, refused_lines_count: bool = False
+    source: Warehouse | Commit, lines: DataFrame, table: Table, refused_lines_count: bool = False
 ) -> DataFrame:
-    """Give each distinct line its ``status`` under all of the table's constraints."""
+    """Give each distinct line its ``status`` under the table's constraints, against ``source``."""
     by_name = {each.name: each for each in WAREHOUSE_TABLES}
-    parents = {each.name: commit.read(by_name[each.parent]) for each in table.fields if each.parent}
+    parents = {each.name: source.read(by_name[each.parent]) for each in table.fields if each.parent}
     checked = screen(lines.dropDuplicates(["line_id"]), table, parents, like=lines)
     for field in sent_fields(lines, table):
         if field.unique:
-            stored = commit.read(table)
+            stored = source.read(table)
             checked = mark_duplicates(materialize(checked), field, stored, refused_lines_count)
     return materialize(checked)
 
@@ -245,7 +245,14 @@ def insert(
 def append_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the feed's unseen transactions, which the source has already checked, once each."""
     commit = warehouse.begin("append feed")
-    unseen = materialize(new_rows(feed, commit.read(LEDGER), LEDGER.key))
-    if not unseen.isEmpty():
-        commit.append(LEDGER, post_balances(unseen, opening=ledger_totals(commit)))
-        commit.publish()
+    with short_lived_scratch():
+        unseen, totals = side_by_side(
+            commit.spark,
+            [
+                lambda: materialize(new_rows(feed, commit.read(LEDGER), LEDGER.key)),
+                lambda: ledger_totals(commit),
+            ],
+        )
+        if not unseen.isEmpty():
+            commit.append(LEDGER, post_balances(unseen, opening=totals))
+            commit.publish()

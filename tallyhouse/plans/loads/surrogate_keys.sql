@@ -1,3 +1,4 @@
+-- What history.surrogate_keys returns, in DuckDB SQL over the input tables.
 WITH ledger AS (
     SELECT *, false AS is_added FROM fact_transactions
     UNION ALL

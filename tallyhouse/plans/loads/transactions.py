@@ -113,18 +113,18 @@ def load_all(
 ) -> None:
     """Load the four kinds of staged lines in one commit, parents before children.
 
-    Transactions are checked before any dimension row is added: a sender cannot know the keys that
+    Transactions are checked against the published dimensions: a sender cannot know the keys that
     this load will hand out, so an id that happened to match one would name the wrong account.
     """
-    checked = check_lines(commit, transactions, LEDGER)
 
     def customers_and_accounts() -> None:
         append_lines(commit, STAGED_CUSTOMERS, customers, load_time)
         append_accounts(commit, accounts, load_time)
 
-    side_by_side(
+    checked, *_ = side_by_side(
         commit.spark,
         [
+            lambda: check_lines(commit.warehouse, transactions, LEDGER),
             lambda: append_lines(commit, STAGED_BRANCHES, branches, load_time),
             customers_and_accounts,
         ],

@@ -1,3 +1,4 @@
+-- What transactions.validated_load returns, in DuckDB SQL over the input tables.
 WITH days AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY) AS series (d)
@@ -11,7 +12,7 @@ WITH days AS (
             OR date_id NOT IN (SELECT date_id FROM days) THEN 'orphan'
     END AS fault
     FROM (SELECT DISTINCT * REPLACE (round(amount, 2) AS amount) FROM stg_transactions)
-), judged AS (
+), checked AS (
     SELECT *, fault IS NOT NULL
         OR transaction_id IN (SELECT transaction_id FROM fact_transactions)
         OR line_id > min(line_id) OVER (PARTITION BY transaction_id) AS is_bad
@@ -21,5 +22,5 @@ SELECT batch_id, count(*) AS total_lines, count(*) FILTER (is_bad) AS bad_lines,
     bad_lines = 0 AS published,
     if(published, count(*), 0) AS rows_stored,
     if(published, sum(amount), 0)::DECIMAL(25, 2) AS amount_stored
-FROM judged
+FROM checked
 GROUP BY batch_id

@@ -10,7 +10,8 @@ from tallyhouse.functions.dates import interval
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.functions.money import is_deposit, is_outflow
 from tallyhouse.operators.balances import ARRIVAL_ORDER
-from tallyhouse.operators.ordered import OrderedGroups, following, previous
+from tallyhouse.operators.measures import following, previous
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.detection.casework import verdicts
 from tallyhouse.plans.models.learning import learn_probability, with_probability
 from tallyhouse.schema import ACCOUNT_TYPES, ACCOUNTS, REVIEWS, TRANSACTIONS, TRANSFER

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.balances import ARRIVAL_ORDER
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedGroups, previous
+from tallyhouse.operators.measures import previous
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.schema import ACCOUNTS, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables

@@ -1,3 +1,4 @@
+-- What stored.audit_stored_tables returns, in DuckDB SQL over the input tables.
 WITH dim_date AS (
     SELECT strftime(d, '%Y%m%d')::INT AS date_id, d::DATE AS full_date, year(d) AS year,
         quarter(d) AS quarter, month(d) AS month, monthname(d) AS month_name,

@@ -1,3 +1,4 @@
+-- What stored.check_domains returns, in DuckDB SQL over the input tables.
 WITH findings (table_name, rule, column_name, value) AS (
     SELECT 'fact_transactions', 'known_value', 'transaction_type', transaction_type
     FROM fact_transactions WHERE transaction_type NOT IN ('Deposit', 'Withdrawal', 'Transfer')

@@ -1,3 +1,4 @@
+-- What staged.check_lengths returns, in DuckDB SQL over the input tables.
 WITH cells (table_name, column_name, max_length, value, line_id) AS (
     SELECT 'stg_branches', 'branch_code', 20, branch_code, line_id FROM stg_branches
     UNION SELECT 'stg_branches', 'region', 50, region, line_id FROM stg_branches

@@ -1,3 +1,4 @@
+-- What staged.check_not_null returns, in DuckDB SQL over the input tables.
 WITH lines AS (
     SELECT DISTINCT * FROM stg_transactions
 ), counts (table_name, column_name, rows_checked, filled) AS (

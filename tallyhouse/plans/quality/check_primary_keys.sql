@@ -1,3 +1,4 @@
+-- What staged.check_primary_keys returns, in DuckDB SQL over the input tables.
 SELECT 'stg_transactions' AS table_name, 'primary_key' AS rule, 'transaction_id' AS column_name,
     transaction_id AS value, count(*) AS violations
 FROM (

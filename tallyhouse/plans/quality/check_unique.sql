@@ -1,3 +1,4 @@
+-- What staged.check_unique returns, in DuckDB SQL over the input tables.
 WITH pooled (table_name, column_name, value) AS (
     SELECT 'stg_customers', 'email', email FROM stg_customers
     UNION ALL SELECT 'stg_customers', 'email', email FROM dim_customers

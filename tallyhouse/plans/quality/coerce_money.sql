@@ -1,3 +1,4 @@
+-- What staged.coerce_money returns, in DuckDB SQL over the input tables.
 WITH lines AS (
     SELECT DISTINCT line_id, amount AS sent, round(amount, 2) AS in_cents FROM stg_transactions
 )

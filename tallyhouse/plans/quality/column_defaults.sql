@@ -1,3 +1,4 @@
+-- What staged.column_defaults returns, in DuckDB SQL over the input tables.
 WITH sent (table_name, column_name, total_rows, default_rows, null_rows) AS (
     SELECT 'stg_customers', 'risk_tier', count(*), count(*) FILTER (risk_tier = 'Low'),
         count(*) - count(risk_tier)

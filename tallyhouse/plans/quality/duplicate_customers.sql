@@ -1,3 +1,4 @@
+-- What stored.duplicate_customers returns, in DuckDB SQL over the input tables.
 WITH keyed AS (
     SELECT customer_id, translate(
         trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'

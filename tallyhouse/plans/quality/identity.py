@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import email_key, name_forms, typo_keys
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.skew import task_count
 from tallyhouse.schema import CUSTOMERS, STAGED_CUSTOMERS, Table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
@@ -33,7 +34,9 @@ def _sharing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _typo_links(mailboxes: DataFrame, records: DataFrame) -> DataFrame:
     """Edges between mailboxes. Names are read only for the few emails with a near twin."""
-    variants = mailboxes.select("node", F.explode(typo_keys("mailbox")).alias("email_typo"))
+    # Each mailbox becomes dozens of rows, so the table needs more tasks than its size suggests.
+    spread = mailboxes.repartition(task_count(mailboxes.sparkSession), "node")
+    variants = spread.select("node", F.explode(typo_keys("mailbox")).alias("email_typo"))
     twins = materialize(_sharing(materialize(variants), ["email_typo"]).drop("first_node"))
     names = records.select("node", F.explode(name_forms("full_name")).alias("name"))
     keyed = lookup(names.where("name <> ''").distinct(), twins, "node").select(

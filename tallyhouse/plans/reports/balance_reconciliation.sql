@@ -1,3 +1,4 @@
+-- What reconciliation.balance_reconciliation returns, in DuckDB SQL over the input tables.
 WITH balances AS (
     SELECT account_id, seq, if(transaction_type = 'Deposit', amount, -amount) AS movement,
         sum(movement) OVER by_arrival - sum(movement) OVER by_execution AS gap

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import signed_amount
 from tallyhouse.operators.balances import by_execution, by_instant, post_balances, timed
-from tallyhouse.operators.ordered import latest, running_sum, sum_through_ties
+from tallyhouse.operators.measures import latest, running_sum, sum_through_ties
 from tallyhouse.operators.star import with_owner
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
 from tallyhouse.sources.tables import as_table, read_table, read_tables

@@ -1,3 +1,4 @@
+-- What customers.customer_positions returns, in DuckDB SQL over the input tables.
 WITH owned AS (
     SELECT * FROM fact_transactions JOIN dim_accounts USING (account_id)
 ), holdings AS (

@@ -1,3 +1,4 @@
+-- What tiers.flow_by_tier_at_time returns, in DuckDB SQL over the input tables.
 WITH attributed AS (
     SELECT customer_id, transaction_type, amount, c.risk_tier AS stored_tier,
         if(s.line_id IS NULL, c.risk_tier, s.risk_tier) AS tier_at_time

@@ -1,3 +1,4 @@
+-- What reconciliation.monetary_unit_sample returns, in DuckDB SQL over the input tables.
 WITH summed AS (
     SELECT *, sum(abs(amount)) OVER (ORDER BY seq, transaction_id) AS through
     FROM fact_transactions

@@ -1,3 +1,4 @@
+-- What balances.overdraft_episodes returns, in DuckDB SQL over the input tables.
 WITH instants AS (
     SELECT account_id, execution_timestamp, count(*) AS row_count,
         sum(sum(if(transaction_type = 'Deposit', amount, -amount))) OVER by_execution AS balance,

@@ -9,7 +9,8 @@ from tallyhouse.functions.dates import CALENDAR, Calendar
 from tallyhouse.functions.money import money_sum, signed_amount
 from tallyhouse.operators.balances import ARRIVAL_ORDER, by_arrival, by_execution
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import OrderedGroups, running_sum, sum_through_ties
+from tallyhouse.operators.measures import running_sum, sum_through_ties
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, MONEY_SUM, TRANSACTIONS
 from tallyhouse.sources.tables import read_table, read_tables
 

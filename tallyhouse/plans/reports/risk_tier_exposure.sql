@@ -1,3 +1,4 @@
+-- What customers.risk_tier_exposure returns, in DuckDB SQL over the input tables.
 WITH balances AS (
     SELECT account_id, sum(if(transaction_type = 'Deposit', amount, -amount)) AS balance
     FROM fact_transactions

@@ -1,3 +1,4 @@
+-- What tiers.risk_tier_history returns, in DuckDB SQL over the input tables.
 WITH entries AS (
     SELECT customer_id, risk_tier, NULL::TIMESTAMP AS valid_from, NULL::BIGINT AS line_id
     FROM dim_customers

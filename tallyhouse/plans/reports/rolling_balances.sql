@@ -1,3 +1,4 @@
+-- What balances.rolling_balances returns, in DuckDB SQL over the input tables.
 SELECT account_id, full_name, execution_timestamp, transaction_type, amount,
     (sum(if(transaction_type = 'Deposit', amount, -amount)) OVER by_execution)::DECIMAL(25, 2)
         AS calculated_rolling_balance

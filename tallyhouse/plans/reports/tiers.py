@@ -1,4 +1,4 @@
-"""Customers' risk tiers over time, so that past activity is judged by the tier it had then.
+"""Customers' risk tiers over time, so that past activity can be seen under the tier of its time.
 
 A staged customer row with a stored email reports that customer's tier as of its receipt. Tiers
 compare exactly, and null is a tier like any other.
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum, signed_amount
 from tallyhouse.operators.balances import timed
 from tallyhouse.operators.joins import many_to_many
-from tallyhouse.operators.ordered import OrderedGroups, following, latest, previous, row_number
+from tallyhouse.operators.measures import following, latest, previous, row_number
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.star import with_owner
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, FEED, STAGED_CUSTOMERS, Table
 from tallyhouse.sources.scratch import materialize

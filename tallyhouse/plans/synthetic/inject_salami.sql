@@ -1,3 +1,4 @@
+-- What fraud.inject_salami returns, in DuckDB SQL over the input tables.
 WITH ghost AS (
     SELECT coalesce(max(account_id), 0) + 1
     FROM (SELECT account_id FROM dim_accounts UNION ALL SELECT account_id FROM fact_transactions)

@@ -1,3 +1,4 @@
+-- What exports.dump_and_restore returns, in DuckDB SQL over the input tables.
 WITH cells AS (
     SELECT 'dim_branches' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM dim_branches)
         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exceeds_mean, or_zero, ratio, signed_amount
 from tallyhouse.operators.balances import by_execution
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import sum_through_ties
+from tallyhouse.operators.measures import sum_through_ties
 from tallyhouse.operators.star import mean_amount, owned_accounts
 from tallyhouse.plans.detection.anomalies import ANOMALIES, ANOMALY_FACTOR, is_anomaly
 from tallyhouse.plans.loads.steps import append_feed, open_warehouse

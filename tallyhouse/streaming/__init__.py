@@ -7,5 +7,6 @@ combined with that state by ordinary joins and aggregations, and its output, its
 batch number are published in one commit, which makes every batch count exactly once.
 
 Each job is a *step*, a function of ``(commit, batch)``, that ``runner.process`` applies to any
-stream. The functions of ``(spark, data_dir)`` replay an input table through their step.
+stream. The functions of ``(spark, data_dir)`` replay an input table through their step. Steps that
+read the feed or staged lines drop repeated rows; those that read the ledger expect none.
 """

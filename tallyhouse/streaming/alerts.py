@@ -11,7 +11,7 @@ from tallyhouse.functions.money import is_deposit, is_outflow, money_sum, outflo
 from tallyhouse.operators.balances import by_arrival, of_accounts, timed
 from tallyhouse.operators.bands import band_join
 from tallyhouse.operators.joins import lookup, new_rows
-from tallyhouse.operators.ordered import previous, running_sum
+from tallyhouse.operators.measures import previous, running_sum
 from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.detection.anomalies import is_anomaly
 from tallyhouse.plans.detection.salami import TOLERATED_REPEATS
@@ -19,7 +19,7 @@ from tallyhouse.schema import ACCOUNTS, CUSTOMERS, FEED, MONEY, MONEY_SUM, TRANS
 from tallyhouse.sources.tables import read_tables, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming.runner import replay
-from tallyhouse.streaming.state import KeyedTable
+from tallyhouse.streaming.state import KeyedTable, append_batch
 
 VELOCITY_WINDOW = "24 hours"
 VELOCITY_SLIDE = "6 hours"
@@ -149,7 +149,7 @@ def flag_anomalies(
     flagged = lookup(batch, commit.read(ACCOUNT_MEANS), "account_id").where(is_anomaly())
     known = union_all(rows.select(FEED.key) for rows in (history, commit.read(ANOMALY_ALERTS)))
     alerts = new_rows(flagged, known, FEED.key, among=batch)
-    commit.append(ANOMALY_ALERTS, alerts.withColumn("avg_transaction_size", mean_amount()))
+    append_batch(commit, ANOMALY_ALERTS, alerts.withColumn("avg_transaction_size", mean_amount()))
 
 
 def stream_anomaly_scoring(
@@ -166,7 +166,7 @@ def count_windows(commit: Commit, batch: DataFrame, more_than: int = TOLERATED_V
     """Add the batch's unseen rows to their sliding windows, and alert on those that are full."""
     keys = list(WINDOW_TOTALS.keys)
     seen = commit.read(WINDOWED_FEED)
-    unseen = commit.append(WINDOWED_FEED, new_rows(timed(batch), seen, FEED.key))
+    unseen = append_batch(commit, WINDOWED_FEED, new_rows(timed(batch), seen, FEED.key))
     entries = unseen.withColumn(
         "window", F.window("execution_timestamp", VELOCITY_WINDOW, VELOCITY_SLIDE)
     ).select(
@@ -212,7 +212,7 @@ def pair_pass_throughs(
         {"is_deposit": is_deposit(), "period": time_cell("execution_timestamp", delay)}
     ).withColumnsRenamed({"transaction_id": "id", "execution_timestamp": "at"})
     stored = commit.read(MOVEMENTS)
-    new = commit.append(MOVEMENTS, labelled)
+    new = append_batch(commit, MOVEMENTS, labelled)
     first, last = new.agg(F.min("period") - 1, F.max("period") + 1).first()
     old = stored.where(F.col("period").between(first, last))
 
@@ -233,7 +233,7 @@ def pair_pass_throughs(
         "earlier_at": "deposited_at",
         "later_at": "left_at",
     }
-    commit.append(PASS_THROUGHS, pairs.withColumnsRenamed(names))
+    append_batch(commit, PASS_THROUGHS, pairs.withColumnsRenamed(names))
 
 
 def stream_pass_through(

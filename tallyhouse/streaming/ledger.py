@@ -37,7 +37,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
 from tallyhouse.streaming.runner import appended_by, replay
-from tallyhouse.streaming.state import KeyedTable
+from tallyhouse.streaming.state import KeyedTable, append_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -90,7 +90,8 @@ def stream_load_transactions(
 
 def count_branch_activity(branches: DataFrame, commit: Commit, batch: DataFrame) -> None:
     """Add the batch's unseen rows to the daily branch report, which is small enough to rewrite."""
-    unseen = commit.append(COUNTED_FEED, new_rows(batch, commit.read(COUNTED_FEED), FEED.key))
+    seen = commit.read(COUNTED_FEED)
+    unseen = append_batch(commit, COUNTED_FEED, new_rows(batch, seen, FEED.key))
     increments = branch_activity(unseen, branches, CALENDAR.table(commit.spark))
     figures = union_all([commit.read(FEED_ACTIVITY), increments])
     commit.replace(FEED_ACTIVITY, figures.groupBy(*ACTIVITY_KEY).agg(*summed_flows()))
@@ -123,7 +124,7 @@ def post_arrivals(history: DataFrame, commit: Commit, batch: DataFrame) -> None:
     side_by_side(
         commit.spark,
         [
-            lambda: commit.append(POSTED_FEED, posted),
+            lambda: append_batch(commit, POSTED_FEED, posted),
             lambda: CURRENT_BALANCES.update(commit, closing),
         ],
     )

@@ -1,4 +1,4 @@
-"""Tables that a stream updates by key without rewriting them in every batch."""
+"""Tables that a stream extends, or updates by key, without rewriting them in every batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.schema import Table
 from tallyhouse.sources.warehouse import Commit, Warehouse
 
-PARTS_BEFORE_COMPACTION = 32
+APPENDS_BEFORE_COMPACTION = 500
+UPDATES_BEFORE_COMPACTION = 32
+
+
+def append_batch(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
+    """Append rows and return them. Now and then the many small earlier parts are merged first."""
+    if _part_count(commit, table) >= APPENDS_BEFORE_COMPACTION:
+        commit.replace(table, commit.read(table))
+    return commit.append(table, rows)
 
 
 @dataclass(frozen=True)
@@ -22,7 +30,7 @@ class KeyedTable:
 
     table: Table
     keys: tuple[str, ...]
-    max_parts: int = PARTS_BEFORE_COMPACTION
+    max_parts: int = UPDATES_BEFORE_COMPACTION
 
     @property
     def log(self) -> Table:
@@ -43,13 +51,17 @@ class KeyedTable:
 
     def update(self, commit: Commit, changes: DataFrame) -> DataFrame:
         """Store changes, at most one per key, and return them. ``is_deleted`` is optional."""
-        parts = len(commit.version.folders.get(self.table.name, []))
+        parts = _part_count(commit, self.table)
         if parts >= self.max_parts:
             commit.replace(self.log, _as_part(self.read(commit), 0))
             parts = 1
         return commit.append(self.log, _as_part(changes, parts))
 
 
+def _part_count(commit: Commit, table: Table) -> int:
+    return len(commit.version.folders.get(table.name, []))
+
+
 def _as_part(rows: DataFrame, part_no: int) -> DataFrame:
     if "is_deleted" not in rows.columns:
         rows = rows.withColumn("is_deleted", F.lit(False))

@@ -1,3 +1,4 @@
+-- What ledger.stream_account_sessions returns, in DuckDB SQL over the input tables.
 WITH marked AS (
     SELECT *, (execution_timestamp - lag(execution_timestamp) OVER by_execution
         > INTERVAL 30 MINUTE) IS true AS follows_pause

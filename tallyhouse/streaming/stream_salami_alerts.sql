@@ -1,3 +1,4 @@
+-- What alerts.stream_salami_alerts returns, in DuckDB SQL over the input tables.
 WITH placed AS (
     SELECT *, row_number() OVER by_arrival AS place, first(amount) OVER by_arrival AS first_amount
     FROM fact_transactions

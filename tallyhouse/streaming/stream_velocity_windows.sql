@@ -1,3 +1,4 @@
+-- What alerts.stream_velocity_windows returns, in DuckDB SQL over the input tables.
 WITH entries AS (
     SELECT *, time_bucket(INTERVAL 6 HOUR, execution_timestamp) - to_hours(unnest([0, 6, 12, 18]))
         AS window_start

@@ -28,7 +28,7 @@ settings.load_profile("spark")
 def spark(tmp_path_factory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "shared"),

@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import plain_sql
-from tallyhouse.operators import ordered
+from tallyhouse.operators import measures, ordered
+from tallyhouse.operators.balances import post_balances
 from tallyhouse.operators.bands import band_join
 from tallyhouse.operators.graph import connected_components, earliest_arrivals
 from tallyhouse.operators.joins import lookup, many_to_many
@@ -46,12 +48,12 @@ def test_scans_in_a_unique_order_match_brute_force(huge, rows):
     table = frame(huge, ENTRIES, rows)
     scanned = OrderedGroups(table, ["key"], ["at", "id"]).scan(
         table,
-        place=ordered.row_number(),
-        so_far=ordered.running_sum("value"),
-        overall=ordered.group_sum("value"),
-        before=ordered.previous("id"),
-        after=ordered.following("id"),
-        last_high=ordered.latest(F.when(F.col("value") > 6, F.col("id"))),
+        place=measures.row_number(),
+        so_far=measures.running_sum("value"),
+        overall=measures.group_sum("value"),
+        before=measures.previous("id"),
+        after=measures.following("id"),
+        last_high=measures.latest(F.when(F.col("value") > 6, F.col("id"))),
     )
     expected = []
     for row in rows:
@@ -71,7 +73,7 @@ def test_scans_with_ties_match_brute_force(huge, rows):
     table = frame(huge, ENTRIES, rows)
     groups = OrderedGroups(table, ["key"], ["at"], spread_ties_by="id")
     scanned = groups.scan(
-        table, through=ordered.sum_through_ties("value"), before=ordered.sum_before_ties("value")
+        table, through=measures.sum_through_ties("value"), before=measures.sum_before_ties("value")
     )
     named = groups.attach(scanned, huge.range(2).selectExpr("id AS key", "-id AS tag"), "left")
     expected = []
@@ -100,6 +102,17 @@ def test_a_third_of_all_rows_in_one_group_is_cut_small(spark, at):
     assert max(values(cut.groupBy(partition).count(), "count")) < total / 30
 
 
+def test_balances_survive_tasks_that_fail_and_come_back_in_another_order(huge, awkward):
+    def flaky(batches):
+        for batch in batches:
+            yield batch.take(random.sample(range(batch.num_rows), batch.num_rows))
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    ledger = read_table(huge, awkward, TRANSACTIONS)
+    assert_same_table(post_balances(ledger.mapInArrow(flaky, ledger.schema)), post_balances(ledger))
+
+
 def test_a_hot_join_key_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.jobs import plain_sql
 from tallyhouse.schema import TRANSACTIONS, Table
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming import state
 from tallyhouse.streaming.alerts import (
     PASS_THROUGHS,
     SALAMI_ALERTS,
@@ -76,7 +77,10 @@ def test_a_late_row_joins_two_sessions(spark, location):
     assert values(SESSIONS.read(warehouse)) == [(1, first, last, 3, -7)]
 
 
-def test_a_deposit_that_is_years_late_still_finds_its_outflow(spark, location):
+def test_a_deposit_that_is_years_late_finds_its_outflow_in_merged_state(
+    spark, location, monkeypatch
+):
+    monkeypatch.setattr(state, "APPENDS_BEFORE_COMPACTION", 1)
     warehouse = Warehouse(spark, location)
     outflow = movement(1, 1, "5", at="2024-01-05 10:00")
     feed(warehouse, pair_pass_throughs, outflow, movement(2, 1, "5", at="2026-12-01"))
@@ -84,6 +88,7 @@ def test_a_deposit_that_is_years_late_still_finds_its_outflow(spark, location):
     feed(warehouse, pair_pass_throughs, movement(3, 1, "5", "Deposit", "2024-01-05 09:00"))
     pairs = warehouse.read(PASS_THROUGHS)
     assert values(pairs, "deposit_id", "outflow_id") == [("t000003", "t000001")]
+    assert len(warehouse.current().folders["movements"]) == 2
 
 
 def test_a_keyed_table_is_compacted_without_changing(spark, location):
