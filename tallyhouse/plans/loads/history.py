@@ -190,8 +190,9 @@ class MonthlyLedger:
     def merge(self, feed: DataFrame) -> DataFrame:
         """Add the rows whose id is in no month yet, once each, and return them."""
         unseen = materialize(self.with_month(new_rows(feed, self.read(), FEED.key)))
-        few_files = unseen.hint("rebalance", "month_id")
-        few_files.write.parquet(self.path, mode="append", partitionBy="month_id")
+        # Ranges keep a quiet month in one file and still spread a busy one over several tasks.
+        by_month = unseen.repartitionByRange("month_id", FEED.key)
+        by_month.write.parquet(self.path, mode="append", partitionBy="month_id")
         return unseen
 
 

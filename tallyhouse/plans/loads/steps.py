@@ -121,7 +121,10 @@ def check_lines(
     checked = screen(lines.dropDuplicates(["line_id"]), table, parents, like=lines)
     for field in sent_fields(lines, table):
         if field.unique:
-            stored = source.read(table)
+            stored = source.read(table).select(field.name)
+            if field.name != table.key:
+                # Tables that were taken on unchecked may repeat such a value any number of times.
+                stored = stored.distinct()
             checked = mark_duplicates(materialize(checked), field, stored, refused_lines_count)
     return materialize(checked)
 

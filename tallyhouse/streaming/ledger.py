@@ -112,7 +112,7 @@ def post_arrivals(history: DataFrame, commit: Commit, batch: DataFrame) -> None:
 
     The ``history`` is summed once, by the first batch. After that only its ids are read.
     """
-    if not commit.warehouse.is_filled(CURRENT_BALANCES.table):
+    if not commit.warehouse.is_filled(CURRENT_BALANCES.log):
         CURRENT_BALANCES.update(commit, account_balances(history))
     known = union_all(rows.select(FEED.key) for rows in (history, commit.read(POSTED_FEED)))
     unseen = materialize(new_rows(batch, known, FEED.key))

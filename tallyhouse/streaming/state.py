@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Table
@@ -11,6 +11,7 @@ from tallyhouse.sources.warehouse import Commit, Warehouse
 
 APPENDS_BEFORE_COMPACTION = 500
 UPDATES_BEFORE_COMPACTION = 32
+IS_CURRENT = "_age = 1 AND NOT is_deleted"
 
 
 def append_batch(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
@@ -24,8 +25,8 @@ def append_batch(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
 class KeyedTable:
     """A table stored as a log of changed rows, in which a key's newest row counts.
 
-    The log is folded into one row per key once it has ``max_parts`` parts, so a key never has
-    more rows than that.
+    The log is folded into one row per key once it has ``max_parts`` parts, so a key never has more
+    rows than that. The warehouse gets a view of the current rows under the table's name.
     """
 
     table: Table
@@ -34,29 +35,31 @@ class KeyedTable:
 
     @property
     def log(self) -> Table:
-        return self.table.extended(self.table.name, is_deleted="boolean", part_no="int")
+        return self.table.extended(f"{self.table.name}_log", is_deleted="boolean", part_no="int")
 
     def read(
         self, source: Warehouse | Commit, among: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The current rows. ``among`` picks the keys of interest before anything is shuffled."""
         log = source.read(self.log)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("part_no"))
-        return (
-            (among(log) if among else log)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT is_deleted")
-            .select(self.table.columns)
-        )
+        newest = (among(log) if among else log).selectExpr("*", self._age())
+        return newest.where(IS_CURRENT).select(self.table.columns)
 
     def update(self, commit: Commit, changes: DataFrame) -> DataFrame:
         """Store changes, at most one per key, and return them. ``is_deleted`` is optional."""
-        parts = _part_count(commit, self.table)
-        if parts >= self.max_parts:
+        parts = _part_count(commit, self.log)
+        if parts == 0:
+            aged = f"SELECT *, {self._age()} FROM {self.log.name}"
+            current = f"SELECT {', '.join(self.table.columns)} FROM ({aged}) WHERE {IS_CURRENT}"
+            commit.define_view(self.table.name, current, reads=[self.log.name])
+        elif parts >= self.max_parts:
             commit.replace(self.log, _as_part(self.read(commit), 0))
             parts = 1
         return commit.append(self.log, _as_part(changes, parts))
 
+    def _age(self) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY part_no DESC) _age"
+
 
 def _part_count(commit: Commit, table: Table) -> int:
     return len(commit.version.folders.get(table.name, []))

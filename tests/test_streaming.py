@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs import plain_sql
 from tallyhouse.schema import TRANSACTIONS, Table
+from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import state
 from tallyhouse.streaming.alerts import (
@@ -18,6 +19,7 @@ from tallyhouse.streaming.alerts import (
     track_streaks,
 )
 from tallyhouse.streaming.ledger import SESSIONS, merge_sessions, stream_account_balances
+from tallyhouse.streaming.runner import process, read_inbox
 from tallyhouse.streaming.state import KeyedTable
 from tests.compare import assert_same_table, run_sql
 from tests.rows import frame, movement, values, write_tables
@@ -101,4 +103,21 @@ def test_a_keyed_table_is_compacted_without_changing(spark, location):
         with warehouse.begin("update") as commit:
             table.update(commit, changes)
     assert values(table.read(warehouse)) == [(0, 0), (2, 2), (3, 3), (4, 3)]
-    assert len(warehouse.current().folders["latest"]) == 2
+    assert len(warehouse.current().folders["latest_log"]) == 2
+
+
+def test_a_running_stream_keeps_its_table_current_for_sql(spark, tiny, location):
+    session = spark.newSession()
+    warehouse = Warehouse(session, location)
+    warehouse.attach()
+    stream = read_inbox(session, table_path(tiny, TRANSACTIONS), TRANSACTIONS)
+    query = process(stream, warehouse, "salami", track_streaks, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert values(session.table("salami_alerts"), "account_id") == [13]
+        write_tables(Path(location), {TRANSACTIONS: [movement(20, 14, "5")]})
+        Path(table_path(location, TRANSACTIONS)).rename(f"{table_path(tiny, TRANSACTIONS)}/later")
+        query.processAllAvailable()
+        assert values(session.table("salami_alerts"), "account_id") == [13, 14]
+    finally:
+        query.stop()
