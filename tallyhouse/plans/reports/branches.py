@@ -17,7 +17,6 @@ from tallyhouse.functions.money import (
     ratio,
     signed_amount,
 )
-from tallyhouse.operators.star import with_branch_and_date
 from tallyhouse.schema import BRANCHES, DATES, MONEY_SUM, TRANSACTIONS, Table
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables
@@ -61,12 +60,17 @@ def summed_flows() -> list[Column]:
     return [count, *(money_sum(name).alias(name) for name in amounts)]
 
 
+def _joined_parts(transactions: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:
+    """Even the busiest branch has only a few parts per day, so neither join has a hot key."""
+    return flow_parts(transactions).join(branches, "branch_id").join(dates, "date_id")
+
+
 def counted_flow_parts(
     transactions: DataFrame, branches: DataFrame, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """The ``flow_parts`` of known branches on calendar days, with both dimensions' columns."""
     dates = calendar.table(transactions.sparkSession)
-    return with_branch_and_date(flow_parts(transactions), branches, dates)
+    return _joined_parts(transactions, branches, dates)
 
 
 def all_branch_days(
@@ -81,7 +85,7 @@ def all_branch_days(
 
 def branch_activity(transactions: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:
     """The daily branch report. Rows without a known branch or day are left out."""
-    parts = with_branch_and_date(flow_parts(transactions), branches, dates)
+    parts = _joined_parts(transactions, branches, dates)
     return parts.groupBy(*ACTIVITY_KEY).agg(*summed_flows())
 
 

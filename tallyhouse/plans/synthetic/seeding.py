@@ -69,10 +69,15 @@ def seed_warehouse(
             lambda: commit.append(DATES, CALENDAR.table(spark)),
         ],
     )
-    ordinary_accounts = commit.append(ACCOUNTS, synthetic_accounts(customers, seed, load_time))
-    ghost = add_ghost_account(commit, commit.read(LEDGER), load_time)
-
-    drawn = synthetic_transactions(ordinary_accounts, branches, sizes.transactions, seed)
+    # Transactions are drawn from these accounts only, so the ghost gets none but the planted ones.
+    ordinary = commit.append(ACCOUNTS, synthetic_accounts(customers, seed, load_time))
+    ghost, drawn = side_by_side(
+        spark,
+        [
+            lambda: add_ghost_account(commit, commit.read(LEDGER), load_time),
+            lambda: synthetic_transactions(ordinary, branches, sizes.transactions, seed),
+        ],
+    )
     planted = assign_uuids(plant_slices(drawn, ghost, "seq"), "seq", seed)
     commit.append(LEDGER, apply_defaults(post_balances(planted), LEDGER, load_time))
 

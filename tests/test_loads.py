@@ -11,6 +11,7 @@ from tallyhouse.operators.constraints import ConstraintViolation, audit
 from tallyhouse.plans.loads import steps, transactions
 from tallyhouse.plans.loads.dimensions import bulk_append, upsert_customers
 from tallyhouse.plans.loads.history import MonthlyLedger, ResumableLoad, surrogate_keys
+from tallyhouse.plans.loads.postings import MALFORMED_LINES, POSTINGS, parse_posting_lines
 from tallyhouse.plans.loads.steps import append_feed, insert, open_warehouse, quarantine_of
 from tallyhouse.plans.loads.transactions import load_warehouse, validated_load
 from tallyhouse.schema import (
@@ -18,6 +19,7 @@ from tallyhouse.schema import (
     CUSTOMERS,
     FEED,
     LEDGER,
+    POSTING_LINES,
     STAGED_CUSTOMERS,
     STAGED_TRANSACTIONS,
     TARGETS,
@@ -135,6 +137,17 @@ def test_an_insert_refuses_a_broken_constraint(spark, tiny, location, table, col
     assert not warehouse.find("bad")
 
 
+def test_malformed_postings_are_set_aside_with_their_text(spark, tmp_path, location):
+    # The second line is corrupted on purpose for this test.
+    lines = [(1, "11,,20240229,Deposit,1.005"), (2, "11,1,20250229,Deposit,$1")]
+    data_dir = write_tables(tmp_path / "input", {POSTING_LINES: lines})
+    for _ in range(2):
+        parse_posting_lines(spark, data_dir, location)
+    warehouse = Warehouse(spark, location)
+    assert values(warehouse.read(POSTINGS)) == [(1, 11, None, 20240229, "Deposit", Decimal("1.01"))]
+    assert values(warehouse.read(MALFORMED_LINES)) == [(*lines[1], "bad_date")]
+
+
 def test_balances_carry_on_over_many_loads(spark, tiny, location, monkeypatch):
     monkeypatch.setattr(steps, "LOADS_BETWEEN_TOTALS", 1)
     warehouse = open_warehouse(spark, tiny, location, [LEDGER], post_history=True)
