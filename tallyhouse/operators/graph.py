@@ -1,16 +1,10 @@
 """Connected components and time-respecting reachability over edge tables.
 
-Following one edge per Spark job would take as many jobs as the longest chain has links. Instead
-the edges are split into blocks of a fixed size, each task follows its own block to the end, and
-Spark combines the blocks' findings until nothing changes. Blocks are cut by edge and not by node,
-so a hub's edges are spread like any others.
+Both run the same distributed plan at every size, and neither gathers a hub's edges in one task.
 """
 
-import heapq
-import itertools
 import math
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -24,80 +18,37 @@ from tallyhouse.sources.scratch import materialize
 
 EDGES_PER_BLOCK = 250_000
 
-# The two block functions travel with their tasks, so executors need not have this package.
+# The block function travels with its tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, block_edges: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Label the nodes of undirected bigint ``(source, target)`` edges as ``(node, component)``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of undirected ``(source, target)`` edges as ``(node, component)``.
 
-    A component is named after one of its nodes. Each pass merges every node into the node with the
-    lowest random priority that some block connects it to. That shrinks any graph by a constant
-    factor on average, so passes grow with the logarithm of its size and not with its diameter.
-    ``edges`` is read more than once, so it should be a stored table.
+    A component is named after its lowest node. Each pass hands a node's lower neighbours to the
+    lowest of them (small-star), and moves every edge on to that one's lowest neighbour in turn
+    (large-star), until only stars are left. Chains halve in each pass, so the passes grow with the
+    logarithm of a component's size, not with its diameter. ``edges`` should be a stored table.
     """
-    merges = []
-    for pass_no in itertools.count():
-        blocks = max(math.ceil(edges.count() / block_edges), 1)
-        merges.append(materialize(_merge_targets(edges, blocks, pass_no)))
-        if blocks == 1:
-            break
-        edges = materialize(_contracted(edges, merges[-1]))
-
-    labels = merges.pop()
-    for merged in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS final")
-        followed = lookup(merged, later, "component", "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
-
-
-def _merge_targets(edges: DataFrame, blocks: int, pass_no: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(pass_no), node)
-
-    return (
-        edges.select(
-            "source",
-            "target",
-            priority("source").alias("source_priority"),
-            priority("target").alias("target_priority"),
-            F.pmod(F.xxhash64("source", "target"), F.lit(blocks)).alias("block"),
-        )
-        .repartition(blocks, "block")
-        .groupBy("block")
-        .applyInArrow(_components_in_block, "node bigint, component bigint")
-        .groupBy("node")
-        .agg(F.min_by("component", priority("component")).alias("component"))
+    links = edges.where("source <> target").selectExpr(
+        "greatest(source, target) AS node", "least(source, target) AS lower"
     )
-
-
-def _components_in_block(block: pa.Table) -> pa.Table:
-    def both_ends(suffix: str) -> np.ndarray:
-        return np.concatenate([block[end + suffix].to_numpy() for end in ("source", "target")])
-
-    _, first, ends = np.unique(both_ends("_priority"), return_index=True, return_inverse=True)
-    nodes, ends = both_ends("")[first], ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})
-
-
-def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    renamed = edges
-    for end in ("source", "target"):
-        new_names = merged.selectExpr(f"node AS {end}", f"component AS new_{end}")
-        renamed = lookup(renamed, new_names, end, like=edges)
-    return (
-        renamed.where("new_source <> new_target")
-        .selectExpr(
-            "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
+    while True:
+        lowest = materialize(links.groupBy("node").agg(F.min("lower").alias("lowest")))
+        onward = lowest.toDF("lowest", "beyond")
+        moved = lookup(lookup(links, lowest, "node"), onward, "lowest", "left", like=lowest)
+        links = materialize(
+            moved.groupBy(
+                F.expr("if(lower = lowest, node, lower) AS node"),
+                F.expr("coalesce(beyond, lowest) AS lower"),
+            ).agg(F.expr("bool_or(lower <> lowest OR beyond IS NOT NULL) AS moved"))
         )
-        .distinct()
-    )
+        if links.where("moved").isEmpty():
+            break
+        links = links.drop("moved")
+    loops = edges.where("source = target").select("source", "target")
+    labels = links.select("node", "lower").union(links.select("lower", "lower")).union(loops)
+    return materialize(labels.groupBy("node").agg(F.min("lower").alias("component")))
 
 
 def earliest_arrivals(
@@ -106,68 +57,73 @@ def earliest_arrivals(
     """Find ``(node, reached_at)`` for the nodes that a path reaches without going back in time.
 
     ``edges`` has the columns ``(source, target, at)`` and ``origins`` the distinct ``node`` values
-    where paths start; those are not reported. Both should be stored tables. Blocks are stretches
-    of time, so a path enters each at most once and the passes do not outnumber the blocks, except
-    where a single instant fills several.
+    where paths start; those are not reported. Both should be stored tables.
+
+    One Spark job per link would make a long chain take days. So the edges are cut into stretches of
+    time, one per core of the cluster and of ``block_edges`` at most. A pass relaxes the edges of
+    nodes whose arrival improved, and follows them to the end of their stretches. A path enters each
+    stretch once, so passes do not outnumber stretches unless a single instant fills several.
     """
-    edges = edges.select("source", "target", "at")
-    one_block = edges.count() <= block_edges
-    if one_block:
-        edges = edges.withColumn("block", F.lit(0))
-    else:
-        numbered = number_rows(materialize(edges.distinct()), ["at", "source", "target"], "block")
-        edges = materialize(numbered.withColumn("block", F.expr(f"block div {block_edges}")))
-
-    reached = origins.selectExpr("node", "true AS is_origin", "NULL::timestamp_ntz AS reached_at")
-    while True:
-        edges = materialize(_useful_edges(edges, reached))
-        active = edges.where("ready").select("block").distinct()
-        blocks = active.count()
-        if not blocks:
-            break
+    edges = materialize(edges.select("source", "target", "at").distinct())
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    size = min(max(math.ceil(edges.count() / cores), 1), block_edges)
+    numbered = number_rows(edges, ["at", "source", "target"], "block", after=-1)
+    edges = materialize(numbered.withColumn("block", F.expr(f"block div {size}")))
+
+    # An origin is reached from the start, which a null time stands for.
+    reached = origins.selectExpr("node", "NULL::timestamp_ntz AS reached_at", "true AS improved")
+    while not (gains := materialize(_gains(edges, reached))).isEmpty():
         arrivals = (
-            edges.join(active, "block", "left_semi")
-            .repartition(blocks, "block")
+            edges.join(gains.select("block").distinct(), "block", "left_semi")
+            .unionByName(gains, allowMissingColumns=True)
+            .repartition(cores, "block")
             .groupBy("block")
-            .applyInArrow(_arrivals_in_block, "node bigint, reached_at timestamp_ntz")
+            .applyInArrow(_arrivals_in_block, "node bigint, arrival timestamp_ntz")
+            .groupBy("node")
+            .agg(F.min("arrival").alias("arrival"))
         )
+        sooner = "improved IS NULL OR (arrival < reached_at) IS TRUE"
         reached = materialize(
-            reached.unionByName(arrivals.withColumn("is_origin", F.lit(False)))
-            .groupBy("node")
-            .agg(F.bool_or("is_origin").alias("is_origin"), F.min("reached_at").alias("reached_at"))
+            reached.join(arrivals, "node", "full").selectExpr(
+                "node", f"if({sooner}, arrival, reached_at) AS reached_at", f"{sooner} AS improved"
+            )
         )
-        if one_block:
-            break
-    return reached.where("NOT is_origin").drop("is_origin")
-
-
-def _useful_edges(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """The edges that would reach their target sooner. ``ready`` ones can be taken right now."""
-    marked = edges.drop("ready")
-    for end in ("source", "target"):
-        marked = lookup(marked, reached.withColumnRenamed("node", end), end, "left", like=edges)
-        in_time = F.expr("coalesce(is_origin OR reached_at <= at, false)")
-        marked = marked.withColumn(f"{end}_in_time", in_time).drop("is_origin", "reached_at")
-    return marked.where("NOT target_in_time").selectExpr(
-        "source", "target", "at", "block", "source_in_time AS ready"
+    return reached.where("reached_at IS NOT NULL").drop("improved")
+
+
+def _gains(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The ``(target, at, block)`` of edges from improved nodes that reach their target sooner."""
+    starts = reached.where("improved").selectExpr("node AS source", "reached_at AS since")
+    open_edges = lookup(edges, starts, "source").where("since IS NULL OR since <= at")
+    ends = reached.withColumnRenamed("node", "target")
+    return (
+        lookup(open_edges, ends, "target", "left", like=edges)
+        .where("improved IS NULL OR at < reached_at")
+        .groupBy("target")
+        .agg(F.min("at").alias("at"), F.min("block").alias("block"))
     )
 
 
 def _arrivals_in_block(block: pa.Table) -> pa.Table:
-    times = block["at"].cast(pa.int64()).to_numpy().tolist()
-    targets = block["target"].to_numpy().tolist()
-    leaving = defaultdict(list)
-    for edge, source in enumerate(block["source"].to_numpy().tolist()):
-        leaving[source].append(edge)
-
-    queue = sorted((times[edge], edge) for edge in np.flatnonzero(block["ready"]).tolist())
-    first_edge_to = {}
-    while queue:
-        now, edge = heapq.heappop(queue)
-        if targets[edge] not in first_edge_to:
-            first_edge_to[targets[edge]] = edge
-            for onward in leaving[targets[edge]]:
-                if times[onward] >= now:
-                    heapq.heappush(queue, (times[onward], onward))
-    taken = block.take(list(first_edge_to.values()))
-    return pa.table({"node": taken["target"], "reached_at": taken["at"]})
+    """Spread the rows without a source, which are arrivals, along the others, each once."""
+    is_arrival = block["source"].is_null().to_numpy()
+    ends = [block["source"].fill_null(0).to_numpy(), block["target"].to_numpy()]
+    nodes, ends = np.unique(np.concatenate(ends), return_inverse=True)
+    sources, targets = ends.reshape(2, -1)
+    instants, times = np.unique(block["at"].to_numpy(), return_inverse=True)
+
+    never = len(instants)
+    departures = np.where(is_arrival, -1, sources * never + times)
+    by_departure = np.argsort(departures)
+    departures = departures[by_departure]
+    taken_from = np.searchsorted(departures, np.arange(1, len(nodes) + 1) * never)
+    earliest, taking = np.full(len(nodes), never), np.flatnonzero(is_arrival)
+    while len(taking):
+        np.minimum.at(earliest, targets[taking], times[taking])
+        visited = np.unique(targets[taking])
+        firsts = np.searchsorted(departures, visited * never + earliest[visited])
+        counts, taken_from[visited] = taken_from[visited] - firsts, firsts
+        skipped = np.repeat(firsts - counts.cumsum() + counts, counts)
+        taking = by_departure[skipped + np.arange(len(skipped))]
+    found = earliest < never
+    return pa.table({"node": nodes[found], "arrival": instants[earliest[found]]})

@@ -178,7 +178,7 @@ def test_components_over_many_blocks_match_brute_force(spark):
         expected = [group for group in expected if group not in touching]
         expected.append({source, target}.union(*touching))
     found = {}
-    for node, component in values(connected_components(frame(spark, EDGES, edges), block_edges=30)):
+    for node, component in values(connected_components(frame(spark, EDGES, edges))):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, expected))
 
@@ -194,6 +194,21 @@ def test_arrivals_over_many_blocks_match_brute_force(spark):
     assert Counter(values(found)) == Counter(reached.items())
 
 
+def test_a_long_chain_that_ends_in_a_hub(huge):
+    def minute(number: int) -> datetime:
+        return datetime(2025, 1, 1) + timedelta(minutes=number)
+
+    chain = random.Random(1).sample(range(1000, 9000), 400)
+    edges = [(chain[step], chain[step + 1], minute(step // 2)) for step in range(399)]
+    edges += [(chain[-1], leaf, minute(leaf)) for leaf in range(1, 401)]
+    graph = frame(huge, EDGES, edges)
+    labels = connected_components(graph)
+    assert sorted(values(labels)) == [(node, 1) for node in sorted([*chain, *range(1, 401)])]
+    in_time = [(target, at) for _, target, at in edges if target >= 199]
+    found = earliest_arrivals(graph, frame(huge, NODES, [(chain[0],)]))
+    assert sorted(values(found)) == sorted(in_time)
+
+
 def test_repeated_anomalies_do_not_depend_on_the_size_of_a_walk(spark, awkward):
     flagged = repeated_anomalies(read_table(spark, awkward, TRANSACTIONS), levels_per_walk=12)
     assert_same_table(flagged, run_sql(plain_sql(iterated_anomalies), awkward))
