@@ -16,7 +16,6 @@ from tallyhouse.schema import BRANCHES, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
 
-HISTORY_DAYS = 182
 HALF_LIFE_DAYS = 56
 # Each factor starts as if this many transactions had come exactly as expected.
 PRIOR_TRANSACTIONS = 50
@@ -40,7 +39,7 @@ def backtested_forecast(
     if last_day is None:
         branches, first_day, last_day = branches.where("false"), CALENDAR.first, CALENDAR.last
     start = last_day - timedelta(days=horizon_days - 1)
-    span = Calendar(start - timedelta(days=HISTORY_DAYS), last_day)
+    span = Calendar(min(first_day, start - timedelta(days=7)), last_day)
 
     day, actual, weight = F.col("full_date"), F.col("actual"), F.col("weight")
     age = F.datediff(F.lit(start), day)
@@ -54,13 +53,14 @@ def backtested_forecast(
     )
     branch = Window.partitionBy("branch_id")
     level = F.try_divide(F.sum(weight * actual).over(branch), F.sum(weight).over(branch))
-    days = days.withColumn("expected", F.coalesce(level, F.lit(0.0)))
+    days = materialize(days.withColumn("expected", F.coalesce(level, F.lit(0.0))))
+    observed, expected = (
+        F.sum(weight * F.col(name)) + PRIOR_TRANSACTIONS for name in ("actual", "expected")
+    )
     for effect in EFFECTS:
-        observed, expected = (
-            F.sum(weight * F.col(name)).over(Window.partitionBy(effect)) + PRIOR_TRANSACTIONS
-            for name in ("actual", "expected")
-        )
-        days = days.withColumn("expected", F.col("expected") * observed / expected)
+        factors = materialize(days.groupBy(effect).agg((observed / expected).alias("factor")))
+        days = days.join(factors, effect).withColumn("expected", F.expr("expected * factor"))
+        days = days.drop("factor")
 
     last_week = F.max(F.when(age.between(1, 7), actual))
     return days.select(
