@@ -52,14 +52,12 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task read several input splits, ahead of an aggregation into sketches.
+def merge_lane(spark: SparkSession) -> Column:
+    """An extra grouping key that shares out the merging of all the scan tasks' sketches.
 
-    Every task's sketch of a group is merged in one place, so their number must follow the size of
-    the cluster and not that of the data.
+    A second aggregation then has one sketch per lane to merge, however large the data is.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(task_count(spark), 2 * spark.sparkContext.defaultParallelism))
+    return (F.spark_partition_id() % task_count(spark)).alias("lane")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import email_key
 from tallyhouse.operators.constraints import as_violations, audit
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.skew import in_few_tasks
+from tallyhouse.operators.skew import merge_lane
 from tallyhouse.plans.reports.estimates import SKETCH_BITS
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, DATES, FEED, SOURCE_TABLES, TRANSACTIONS, Table
 from tallyhouse.sources.tables import read_table, read_tables, union_all
@@ -78,17 +78,22 @@ def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
     """Per column, in one pass: exact rows and nulls, and an estimate of the distinct values."""
 
-    def figures(column: str) -> Column:
+    def part(column: str) -> Column:
         sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+        return F.expr(f"struct(count({column}) AS filled, {sketch} AS sketch) AS {column}")
+
+    def figures(column: str) -> Column:
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(column).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(column)).alias("null_rows"),
-            F.hll_sketch_estimate(F.expr(sketch)).alias("distinct_values"),
+            F.expr("coalesce(sum(_rows), 0) AS total_rows"),
+            F.expr(f"coalesce(sum(_rows - {column}.filled), 0) AS null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{column}.sketch")).alias("distinct_values"),
         )
 
-    profiles = in_few_tasks(rows).agg(F.array(*map(figures, rows.columns)).alias("columns"))
+    lanes = rows.select("*", merge_lane(rows.sparkSession)).groupBy("lane")
+    parts = lanes.agg(F.count("*").alias("_rows"), *map(part, rows.columns))
+    profiles = parts.agg(F.array(*map(figures, rows.columns)).alias("columns"))
     return profiles.select(F.inline("columns"))
 
 

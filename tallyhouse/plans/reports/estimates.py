@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR, Calendar, month_key
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.skew import in_few_tasks
+from tallyhouse.operators.skew import merge_lane, task_count
 from tallyhouse.schema import ACCOUNTS, MONEY, TRANSACTIONS, Table
 from tallyhouse.sources.tables import read_table, read_tables, union_all
 from tallyhouse.sources.warehouse import store_snapshot
@@ -31,12 +31,12 @@ def account_sketches(transactions: DataFrame, calendar: Calendar = CALENDAR) ->
     """Per branch and month: the row count and a mergeable sketch of the accounts used."""
     rows = transactions.where("account_id IS NOT NULL AND branch_id IS NOT NULL")
     return (
-        in_few_tasks(calendar.booked(rows))
-        .groupBy("branch_id", month_key(F.col("full_date")).alias("month_id"))
-        .agg(
-            F.count("*").alias("total_transactions"),
-            F.hll_sketch_agg("account_id", SKETCH_BITS).alias("accounts"),
-        )
+        calendar.booked(rows)
+        .select("*", month_key(F.col("full_date")).alias("month_id"), merge_lane(rows.sparkSession))
+        .groupBy("branch_id", "month_id", "lane")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("account_id", SKETCH_BITS).alias("part"))
+        .groupBy("branch_id", "month_id")
+        .agg(F.sum("rows").alias("total_transactions"), F.hll_union_agg("part").alias("accounts"))
     )
 
 
@@ -66,8 +66,10 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     estimates = F.percentile_approx("cents", list(QUANTILES.values()), QUANTILE_ACCURACY)
     typed = lookup(rows, accounts.select("account_id", "account_type"), "account_id", "left")
+    # Quantile summaries cannot be merged in two steps, so the narrow rows go to fewer tasks first.
     return (
-        in_few_tasks(typed)
+        typed.select("account_type", "transaction_type", "cents")
+        .repartition(task_count(typed.sparkSession))
         .groupBy("account_type", "transaction_type")
         .agg(F.count("*").alias("total_transactions"), estimates.alias("cents"))
         .withColumns(
