@@ -79,7 +79,9 @@ def export_wide_ledger(
     """Store one wide table for dashboards, in a folder per month, in place of the last export."""
     tables = read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, CUSTOMERS, BRANCHES)
     wide = wide_ledger(*tables, CALENDAR.table(spark))
-    return store_snapshot(wide, WIDE_LEDGER, location, partition_by=("year", "month"))
+    # A quiet month gets one file, and a busy one as many as its size calls for.
+    by_month = wide.hint("rebalance", "year", "month")
+    return store_snapshot(by_month, WIDE_LEDGER, location, partition_by=("year", "month"))
 
 
 def compare_with_copy(table: Table, original: DataFrame, copy: DataFrame) -> DataFrame:
