@@ -14,6 +14,8 @@ ACCENTED = "".join(
 )
 PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED)
 
+TYPO_BLOCK = 32
+
 
 def email_key(email: Column | str) -> Column:
     """The email without outer spaces and with A to Z lowered. Nothing else changes."""
@@ -36,8 +38,27 @@ def typo_keys(text: str) -> Column:
     The hashes are of the whole text and of the text without each one of its characters, which
     covers a missing, extra, wrong or swapped character. Digits are never dropped, because texts
     that differ in a number usually do mean different things.
+
+    A text is hashed in blocks. Dropping a character leaves the blocks before it alone and shifts
+    those after it by one, so each variant costs the hashing of one block and not of the whole text.
     """
-    without_one = f"concat(substr({text}, 1, place - 1), substr({text}, place + 1))"
-    variant = f"if(contains('{string.digits}', substr({text}, place, 1)), {text}, {without_one})"
-    places = f"sequence(1, length({text}) + 1)"
-    return F.expr(f"array_distinct(transform({places}, place -> xxhash64({variant})))")
+
+    def hashed(block: str, number: str) -> str:
+        return f"if({block} = '', 0L, xxhash64({number}, {block}))"
+
+    def combined(hashes: str) -> str:
+        return f"aggregate({hashes}, 0L, (x, y) -> x ^ y)"
+
+    size = TYPO_BLOCK
+    numbers = f"sequence(0, int(length({text}) div {size}))"
+    stretches = f"transform({numbers}, n -> substr({text}, n * {size} + 1, {size + 1}))"
+    own, shifted = hashed(f"left(s, {size})", "n"), hashed("substr(s, 2)", "n")
+    blocks = f"transform({stretches}, (s, n) -> struct(s, {own} AS own, {shifted} AS shifted))"
+    others = combined("transform(blocks, (o, m) -> if(m < n, o.own, if(m > n, o.shifted, 0L)))")
+    places = f"filter(sequence(1, {size}), p -> NOT contains('{string.digits}', substr(b.s, p, 1)))"
+    without_one = hashed("concat(left(b.s, p - 1), substr(b.s, p + 1))", "n")
+    variants = f"""flatten(transform(
+        transform(blocks, (b, n) -> struct(b.s, {others} AS others)),
+        (b, n) -> transform({places}, p -> b.others ^ {without_one})))"""
+    keys = f"array_distinct(array_append({variants}, {combined('blocks.own')}))"
+    return F.expr(f"transform(array({blocks}), blocks -> {keys})[0]")

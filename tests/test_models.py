@@ -119,6 +119,31 @@ def test_the_forecast_beats_last_week_without_seeing_its_period(spark, bank):
     assert values(backtested_forecast(busier, branches), *columns) == values(forecast, *columns)
 
 
+def test_rows_of_any_age_move_the_forecast(spark):
+    days = [20240105, 20250601, 20251230]
+    rows = [movement(seq, 1, "1", date_id=day) for seq, day in enumerate(days)]
+    old = [movement(seq, 1, "1", date_id=20250105) for seq in range(10, 500)]
+    branches = frame(spark, BRANCHES, [(1, "BR-0001", "North", "Town")])
+    forecasts = (
+        backtested_forecast(frame(spark, TRANSACTIONS, ledger), branches)
+        for ledger in (rows, rows + old)
+    )
+    without, with_old = (sum(values(each, "forecast_transactions")) for each in forecasts)
+    assert with_old > without + 1
+
+
+def test_very_long_names_are_compared_whole(spark):
+    # The names and emails are made up for the test.
+    name, at = "".join(random.Random(2).choices("abcdefgh", k=6000)), datetime(2026, 10, 1)
+    staged = [
+        (1, name, "long@mail.example", None, at),
+        (2, name[:4000] + name[4001:], "lomg@mail.example", None, at),
+        (3, name[:-3] + "xyz", "lonk@mail.example", None, at),
+    ]
+    linked = link_records(frame(spark, CUSTOMERS, []), frame(spark, STAGED_CUSTOMERS, staged))
+    assert values(linked, "record_id", "person_records") == [(1, 2), (2, 2), (3, 1)]
+
+
 def test_each_kind_of_planted_outlier_comes_out_on_top(spark):
     chance, start = random.Random(3), datetime(2025, 1, 1, 9)
     mornings = [start + timedelta(day, chance.randrange(9_000)) for day in range(200)]
