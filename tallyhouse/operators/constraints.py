@@ -201,6 +201,24 @@ def null_counts(table_name: str, columns: Sequence[str], rows: DataFrame) -> Dat
     )
 
 
+def _unmatched_references(
+    table_name: str, rows: DataFrame, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The violations of several integer foreign keys, from a single pass over the rows."""
+
+    def stacked(table: DataFrame, columns: list[str]) -> DataFrame:
+        return table.unpivot([], columns, "column_name", "key").dropna()
+
+    keys = union_all(stacked(parent, [column]) for column, parent in parents.items())
+    counts = stacked(rows, list(parents)).groupBy("column_name", "key").count()
+    return counts.join(keys, ["column_name", "key"], "left_anti").selectExpr(
+        f"'{table_name}' AS table_name",
+        "'foreign_key' AS rule",
+        "column_name",
+        "count AS violations",
+    )
+
+
 def audit_table(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
     """For every constraint of a table, the number of rows that break it, 0 if it holds.
 
@@ -208,7 +226,7 @@ def audit_table(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
     in one pass, which also gives each rule across rows a 0 for its violations to be added to.
     """
     rows, by_name = tables[table], {each.name: content for each, content in tables.items()}
-    counts, reports = {}, []
+    counts, reports, parents = {}, [], {}
     for field in table.fields:
         name = field.name
         if name == table.key:
@@ -224,7 +242,9 @@ def audit_table(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
             reports.append(unique_violations(table.name, name, rows))
         if field.parent:
             counts["foreign_key", name] = F.lit(0)
-            reports.append(foreign_key_violations(table.name, name, rows, by_name[field.parent]))
+            parents[name] = by_name[field.parent]
+    if parents:
+        reports.append(_unmatched_references(table.name, rows, parents))
 
     entries = (F.struct(F.lit(rule), F.lit(name), count) for (rule, name), count in counts.items())
     tallies = rows.agg(F.array(*entries).alias("entries")).selectExpr(
