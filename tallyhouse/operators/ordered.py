@@ -98,18 +98,24 @@ class OrderedGroups:
         if any(size > self._hot.piece_rows for size in self._hot.sizes.values()):
             self._choose_cuts(sample_from)
 
-    def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def scan(
+        self, rows: DataFrame, totals_from: DataFrame | None = None, **measures: Measure
+    ) -> DataFrame:
         """Add one column per measure.
 
         The result may keep a helper column, through which a further scan or ``attach`` reuses
         this shuffle, so select the columns that you need at the end.
+
+        Cut groups are read a second time for their pieces' totals. If ``rows`` is costly, pass as
+        ``totals_from`` the same rows with just the columns that the order and the measures need.
         """
         rows, partition = self.partitioned(rows)
         frames = Frames(partition, self._order)
         scanned = rows.withColumns({name: each.within(frames) for name, each in measures.items()})
         if not self._cuts:
             return scanned
-        carries = self._carries(rows, measures)
+        totalled = rows if totals_from is None else self.partitioned(totals_from)[0]
+        carries = self._carries(totalled, measures)
         same_piece = F.expr(" AND ".join(f"{name} <=> _of_{name}" for name in partition))
         merged = {
             name: each.merge(F.col(name), F.col(f"_carried_{name}"))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exceeds_mean, ratio
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.measures import group_sum, row_number, running_sum
+from tallyhouse.operators.measures import group_sum, latest, row_number, running_sum
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.plans.detection.anomalies import ANOMALY_FACTOR, is_anomaly
 from tallyhouse.schema import MONEY_SUM, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, union_all
 
-LEVELS_PER_WALK = 100_000
+LEVELS_PER_WALK = 10_000
 
 
 def repeated_anomalies(
@@ -32,17 +32,15 @@ def repeated_anomalies(
     rows = transactions.where("account_id IS NOT NULL").select(
         "transaction_id", "account_id", "amount"
     )
-    starts = _repetition_starts(_flagged_levels(rows, factor), factor, levels_per_walk)
-    amount = F.col("amount")
-    survived = F.size(F.filter("starts", lambda start: ~_flags(start, amount, factor)))
-    start = F.element_at("starts", F.col("round_no"))
-    return (
-        lookup(rows, starts, "account_id")
-        .where(_flags(F.element_at("starts", -1), amount, factor))
-        .withColumn("round_no", survived + 1)
-        .withColumn("round_mean", ratio(start["amount_sum"], start["row_count"]))
-        .select(*rows.columns, "round_no", "round_mean")
+    levels = materialize(_flagged_levels(rows, factor))
+    starts = _repetition_starts(levels, factor, levels_per_walk)
+    marked = materialize(levels.join(starts, ["account_id", "amount"], "left"))
+    rounds = OrderedGroups(marked, ["account_id"], [-F.col("amount")]).scan(
+        marked, round_no=running_sum(F.isnotnull("mean").cast("int")), round_mean=latest("mean")
     )
+    rounds = rounds.select("account_id", "amount", F.col("round_no").cast("int"), "round_mean")
+    flagged = lookup(rows, materialize(rounds), ["account_id", "amount"])
+    return flagged.select(*rows.columns, "round_no", "round_mean")
 
 
 def _flags(start: Column, amount: Column, factor: int | Decimal) -> Column:
@@ -56,9 +54,8 @@ def _flagged_levels(rows: DataFrame, factor: int | Decimal) -> DataFrame:
     distinct = ascending.merge_ties(
         rows, F.count("*").alias("repeats"), F.sum("amount").alias("subtotal")
     )
-    levels = ascending.scan(
-        distinct, row_count=running_sum("repeats"), amount_sum=running_sum("subtotal")
-    )
+    totals = {"row_count": running_sum("repeats"), "amount_sum": running_sum("subtotal")}
+    levels = materialize(ascending.scan(distinct, **totals).drop("repeats", "subtotal"))
     stop = (~is_anomaly(factor)).cast("int")
     return (
         ascending.scan(levels, stops_so_far=running_sum(stop), stops=group_sum(stop))
@@ -68,7 +65,7 @@ def _flagged_levels(rows: DataFrame, factor: int | Decimal) -> DataFrame:
 
 
 def _repetition_starts(levels: DataFrame, factor: int | Decimal, levels_per_walk: int) -> DataFrame:
-    """Per account, the array ``starts`` of each repetition's highest level, in order.
+    """One row per repetition: its account, its highest ``amount`` and the ``mean`` it starts at.
 
     One walk takes an account's highest ``levels_per_walk`` levels into a task. If there are more,
     those that its last repetition flags are filtered out in parallel and the rest is walked next.
@@ -81,7 +78,6 @@ def _repetition_starts(levels: DataFrame, factor: int | Decimal, levels_per_walk
     descending = F.sort_array(F.collect_list(F.struct("amount", "row_count", "amount_sum")), False)
     walks = []
     while True:
-        levels = materialize(levels)
         from_top = OrderedGroups(levels, ["account_id"], [-F.col("amount")])
         walk = materialize(
             from_top.scan(levels, place=row_number())
@@ -94,15 +90,16 @@ def _repetition_starts(levels: DataFrame, factor: int | Decimal, levels_per_walk
                 (F.size("levels") == levels_per_walk).alias("may_go_on"),
             )
         )
-        walks.append(walk.drop("may_go_on"))
+        walks.append(walk.select("account_id", F.inline("starts")))
         last = F.element_at("starts", -1).alias("last")
         unfinished = walk.where("may_go_on").select("account_id", last)
         if unfinished.isEmpty():
             break
         remaining = lookup(levels, unfinished, "account_id")
-        levels = remaining.where(~_flags(F.col("last"), F.col("amount"), factor)).drop("last")
-    in_order = F.sort_array(F.flatten(F.collect_list("starts")), False)
-    return union_all(walks).groupBy("account_id").agg(in_order.alias("starts"))
+        unflagged = remaining.where(~_flags(F.col("last"), F.col("amount"), factor))
+        levels = materialize(unflagged.drop("last"))
+    mean = ratio(F.col("amount_sum"), F.col("row_count")).alias("mean")
+    return union_all(walks).select("account_id", "amount", mean)
 
 
 def iterated_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def balance_mismatches(transactions: DataFrame) -> DataFrame:
     )
     posted = by_arrival(rows).scan(rows, posted=running_sum("change"))
     both = by_execution(rows).scan(
-        posted.select(*rows.columns, "posted"), rolling=sum_through_ties("change")
+        posted.select(*rows.columns, "posted"), totals_from=rows, rolling=sum_through_ties("change")
     )
     differs = F.expr("posted <> rolling")
     return both.groupBy("account_id").agg(
