@@ -15,8 +15,8 @@ from tallyhouse.operators.star import account_statistics, mean_amount, owned_acc
 from tallyhouse.plans.reports.branches import all_branch_days
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.snapshots import StoredReport
 from tallyhouse.sources.tables import as_table, read_table, read_tables
-from tallyhouse.sources.warehouse import store_snapshot
 
 # An amount is an anomaly if it is strictly above this multiple of the mean.
 ANOMALY_FACTOR = 3
@@ -62,12 +62,14 @@ def above_account_mean(
     return as_table(flagged.withColumn("avg_transaction_size", mean_amount()), ANOMALIES)
 
 
+ANOMALY_REPORT = StoredReport(ANOMALIES, (ACCOUNTS, CUSTOMERS), above_account_mean)
+
+
 def transaction_anomalies(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store the transactions above three times their account's mean, with owner and type."""
-    report = above_account_mean(*read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, CUSTOMERS))
-    return store_snapshot(report, ANOMALIES, location)
+    return ANOMALY_REPORT.publish(spark, data_dir, location)
 
 
 def above_prior_mean(

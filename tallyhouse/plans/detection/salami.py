@@ -8,13 +8,17 @@ that depend on how the rows were split, and would lose alerts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.balances import by_arrival
+from tallyhouse.operators.balances import ARRIVAL_ORDER, by_arrival
 from tallyhouse.operators.measures import following, latest, previous
 from tallyhouse.operators.star import mean_amount
-from tallyhouse.schema import TRANSACTIONS
+from tallyhouse.plans.loads.steps import open_warehouse
+from tallyhouse.schema import LEDGER, TRANSACTIONS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.warehouse import Commit, Warehouse
 
 ALERT_VIEW = "vw_salami_slicing_alerts"
+INPUT_ALERT_VIEW = "vw_input_salami_slicing_alerts"
 
 # An alert takes strictly more than this many equal amounts.
 TOLERATED_REPEATS = 3
@@ -46,14 +50,30 @@ def constant_amount_accounts(
     return transactions.sparkSession.sql(alert_query("{ledger}", more_than), ledger=transactions)
 
 
-def salami_slicing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def define_alert_view(commit: Commit) -> None:
+    commit.define_view(ALERT_VIEW, alert_query(LEDGER.name), reads=[LEDGER.name])
+
+
+def salami_slicing_alerts(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Alert on accounts with more than three transactions, all of one amount, busiest first.
 
-    The session keeps the result as the view ``ALERT_VIEW``, which sees files added later.
+    Given a warehouse, this stores the view ``ALERT_VIEW`` over its ledger, which any session finds
+    by attaching it. Otherwise the session gets ``INPUT_ALERT_VIEW``, which sees files added later.
     """
-    path = table_path(data_dir, TRANSACTIONS).replace("`", "``")
-    query = alert_query(f"parquet.`{path}`")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {ALERT_VIEW} AS {query}")
+    warehouse = Warehouse(spark, data_dir)
+    if location:
+        warehouse = open_warehouse(spark, data_dir, location, [LEDGER])
+    elif LEDGER.name not in warehouse.current().folders:
+        path = table_path(data_dir, TRANSACTIONS).replace("`", "``")
+        query = alert_query(f"parquet.`{path}`")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {INPUT_ALERT_VIEW} AS {query}")
+        return spark.table(INPUT_ALERT_VIEW)
+    if ALERT_VIEW not in warehouse.current().views:
+        with warehouse.begin("define alert view") as commit:
+            define_alert_view(commit)
+    warehouse.attach()
     return spark.table(ALERT_VIEW)
 
 
@@ -94,9 +114,9 @@ def constant_amount_runs(transactions: DataFrame, more_than: int = TOLERATED_REP
     """Unbroken runs of one amount in an account's arrival order, of at least two rows."""
     rows = transactions.where("account_id IS NOT NULL")
     arrivals = by_arrival(rows)
-    repeats = arrivals.scan(rows, before=previous("amount"), after=following("amount")).where(
-        "amount = before OR amount = after"
-    )
+    needed = rows.select("account_id", "amount", *ARRIVAL_ORDER)
+    neighbours = arrivals.scan(needed, before=previous("amount"), after=following("amount"))
+    repeats = materialize(neighbours.where("amount = before OR amount = after"))
     opens_run = F.expr("if(before IS DISTINCT FROM amount, transaction_id, NULL)")
     return (
         arrivals.scan(repeats, first_transaction_id=latest(opens_run))

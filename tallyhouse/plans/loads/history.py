@@ -17,7 +17,8 @@ from tallyhouse.schema import CONTROL_TOTAL, FEED, LEDGER, TRANSACTIONS
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, new_location
 from tallyhouse.sources.tables import empty_table, read_table, read_tables, union_all
-from tallyhouse.sources.warehouse import Commit, Version, Warehouse
+from tallyhouse.sources.versions import Version
+from tallyhouse.sources.warehouse import Commit, Warehouse
 
 KEYED_TRANSACTIONS = TRANSACTIONS.extended("keyed_transactions", insert_no="int", row_key="bigint")
 MONTHLY_LEDGER = TRANSACTIONS.extended("ledger_by_month", month_id="int")
@@ -38,8 +39,8 @@ class ResumableLoad:
 
     def completed(self) -> dict[int, Version]:
         """The commit of each part that is stored."""
-        versions = self.warehouse.history()
-        return {version.notes["part"]: version for version in versions if "part" in version.notes}
+        versions = self.warehouse.labelled("history part")
+        return {version.notes["part"]: version for version in versions}
 
     def remaining(self) -> list[int]:
         return sorted(self.plan().keys() - self.completed().keys())
@@ -47,7 +48,7 @@ class ResumableLoad:
     def start_run(self) -> int:
         """Record that a run begins, and return its number."""
         label = "start history run"
-        earlier = sum(version.label == label for version in self.warehouse.history())
+        earlier = sum(1 for _ in self.warehouse.labelled(label))
         self.warehouse.begin(label).publish()
         return earlier + 1
 
@@ -57,7 +58,7 @@ class ResumableLoad:
         rows = self.source.where(_through(*ends[part]))
         if earlier := [other for other in ends if other < part]:
             rows = rows.where(~_through(*ends[max(earlier)]))
-        commit = self.warehouse.begin(f"history part {part}")
+        commit = self.warehouse.begin("history part")
         commit.version.notes.update(part=part, run=run)
         commit.append(LEDGER, post_balances(rows, opening=ledger_totals(commit)))
         return commit
@@ -141,7 +142,7 @@ def resume_interrupted_load(
 def insert_with_row_keys(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Insert rows under gapless keys in arrival order, continuing after the stored keys."""
     label = "insert with row keys"
-    insert_no = 1 + sum(version.label == label for version in warehouse.history())
+    insert_no = 1 + sum(1 for _ in warehouse.labelled(label))
     with warehouse.begin(label) as commit:
         keyed = assign_keys(transactions, "row_key", ARRIVAL_ORDER, commit.read(KEYED_TRANSACTIONS))
         commit.append(KEYED_TRANSACTIONS, keyed.withColumn("insert_no", F.lit(insert_no)))
@@ -184,7 +185,8 @@ class MonthlyLedger:
         """Store the first rows, unless the ledger exists. It appears only once it is complete."""
         if not files.exists(self.spark, self.path):
             draft = files.unique_name(f"{self.path}.draft")
-            self.with_month(history).write.parquet(draft, partitionBy="month_id")
+            by_month = self.with_month(history).hint("rebalance", "month_id")
+            by_month.write.parquet(draft, partitionBy="month_id")
             files.move(self.spark, draft, self.path)
 
     def merge(self, feed: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ from tallyhouse.schema import (
     STAGED_ACCOUNTS,
     STAGED_TRANSACTIONS,
     TARGETS,
+    TRANSACTIONS,
     WAREHOUSE_TABLES,
     Table,
 )
@@ -45,7 +46,12 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import empty_table, read_table, table_path, union_all
-from tallyhouse.sources.warehouse import Commit, Version, Warehouse
+from tallyhouse.sources.versions import Version, is_linked
+from tallyhouse.sources.warehouse import Commit, Warehouse
+
+# The labels of the commits that store existing tables and that append a feed.
+TAKE_ON = "take on existing tables"
+APPEND_FEED = "append feed"
 
 ORIGIN = ("line_id", "batch_id")
 LEDGER_AND_PARENTS = (BRANCHES, ACCOUNTS, DATES, LEDGER)
@@ -74,8 +80,8 @@ def open_warehouse(
     """Open a warehouse, and start those ``tables`` that it has not filled yet from ``data_dir``.
 
     The input files are taken on where they lie and never changed, so this copies nothing. They
-    hold no posted balances, which stay null for those rows. With ``post_history`` the ledger is
-    instead rewritten once with a balance on every row. The calendar is generated.
+    hold no posted balances, which stay null for those rows. With ``post_history`` those rows are
+    written once with their balances, also if another job took them on. The calendar is generated.
     """
     warehouse = Warehouse(spark, location)
 
@@ -83,14 +89,18 @@ def open_warehouse(
         if table == DATES:
             commit.append(DATES, CALENDAR.table(spark))
         elif table == LEDGER and post_history:
-            history = read_table(spark, data_dir, LEDGER).drop("post_transaction_balance")
-            commit.append(LEDGER, post_balances(history))
+            commit.append(LEDGER, post_balances(read_table(spark, data_dir, TRANSACTIONS)))
         else:
             commit.link(table, table_path(data_dir, table))
 
     if absent := [table for table in tables if not warehouse.is_filled(table)]:
-        with warehouse.begin("take on existing tables") as commit:
+        with warehouse.begin(TAKE_ON) as commit:
             side_by_side(spark, (partial(start, commit, table) for table in absent))
+    unposted = list(filter(is_linked, warehouse.current().folders.get(LEDGER.name, [])))
+    if post_history and unposted:
+        with warehouse.begin(TAKE_ON) as commit:
+            history = warehouse.read_folders(TRANSACTIONS, unposted)
+            commit.rewrite(LEDGER, unposted, post_balances(history))
     return warehouse
 
 
@@ -102,9 +112,8 @@ def load_once(
     Inputs are recognized by their content, whatever its order or path. This is what keeps rows
     without a natural key, and the quarantine, from doubling when a load is run again.
     """
-    hashes = union_all(rows.selectExpr("xxhash64(*) AS hash") for rows in inputs)
-    count, checksum = hashes.selectExpr("count(*)", "sum(CAST(hash AS decimal(28, 0)))").first()
-    label = f"{job}: {count} lines, checksum {checksum or 0}"
+    summaries = side_by_side(warehouse.spark, (partial(_summary, rows) for rows in inputs))
+    label = f"{job}: {'; '.join(summaries)}"
     if published := warehouse.find(label):
         return published
     with short_lived_scratch(), warehouse.begin(label) as commit:
@@ -112,6 +121,13 @@ def load_once(
     return commit.version
 
 
+def _summary(rows: DataFrame) -> str:
+    """Tells one delivery from another. A hash skips nulls, so their places are hashed as well."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+    count, checksum = rows.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{count} lines, checksum {checksum or 0}"
+
+
 def check_lines(
     source: Warehouse | Commit, lines: DataFrame, table: Table, refused_lines_count: bool = False
 ) -> DataFrame:
@@ -143,14 +159,14 @@ def ledger_totals(commit: Commit) -> DataFrame:
             money_sum("balance").alias("balance"), F.max("seq").alias("seq")
         )
 
-    stored = warehouse.last_write(LEDGER_TOTALS)
-    backlog = warehouse.appended_since(warehouse.before(stored), LEDGER) if stored else None
+    backlog = warehouse.backlog(LEDGER_TOTALS, LEDGER)
     if backlog is None:
         totals = added_up(empty_table(commit.spark, LEDGER_TOTALS), warehouse.read(LEDGER))
     else:
         totals = added_up(warehouse.read(LEDGER_TOTALS), warehouse.read_folders(LEDGER, backlog))
     if backlog is None or len(backlog) > LOADS_BETWEEN_TOTALS:
         totals = commit.replace(LEDGER_TOTALS, totals)
+        commit.record_inputs(LEDGER_TOTALS, [LEDGER], as_of=warehouse.before(commit.version))
     if commit.version.written.get(LEDGER.name):
         totals = added_up(totals, warehouse.written_by(commit.version, LEDGER))
     return totals
@@ -247,7 +263,7 @@ def insert(
 
 def append_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Append the feed's unseen transactions, which the source has already checked, once each."""
-    commit = warehouse.begin("append feed")
+    commit = warehouse.begin(APPEND_FEED)
     with short_lived_scratch():
         unseen, totals = side_by_side(
             commit.spark,

@@ -33,7 +33,8 @@ from tallyhouse.schema import (
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, read_tables, union_all
-from tallyhouse.sources.warehouse import Commit, Version, Warehouse
+from tallyhouse.sources.versions import Version
+from tallyhouse.sources.warehouse import Commit, Warehouse
 
 REFUSED_TRANSACTIONS = quarantine_of(STAGED_TRANSACTIONS)
 

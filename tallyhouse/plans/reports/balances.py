@@ -8,8 +8,8 @@ from tallyhouse.operators.balances import by_execution, by_instant, post_balance
 from tallyhouse.operators.measures import latest, running_sum, sum_through_ties
 from tallyhouse.operators.star import with_owner
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
-from tallyhouse.sources.tables import as_table, read_table, read_tables
-from tallyhouse.sources.warehouse import store_snapshot
+from tallyhouse.sources.snapshots import StoredReport
+from tallyhouse.sources.tables import as_table, read_table
 
 ROLLING_BALANCES = Table.plain(
     "mvw_rolling_balances",
@@ -42,10 +42,12 @@ def balances_by_execution(
     return as_table(owned, ROLLING_BALANCES)
 
 
+BALANCE_REPORT = StoredReport(ROLLING_BALANCES, (ACCOUNTS, CUSTOMERS), balances_by_execution)
+
+
 def rolling_balances(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store every account's cumulative balance in execution order, with the owner's name."""
-    report = balances_by_execution(*read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, CUSTOMERS))
-    return store_snapshot(report, ROLLING_BALANCES, location)
+    return BALANCE_REPORT.publish(spark, data_dir, location)
 
 
 def post_transaction_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhouse.functions.money import (
 )
 from tallyhouse.schema import BRANCHES, DATES, MONEY_SUM, TRANSACTIONS, Table
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.snapshots import StoredReport
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.sources.warehouse import store_snapshot
 
@@ -89,13 +90,14 @@ def branch_activity(transactions: DataFrame, branches: DataFrame, dates: DataFra
     return parts.groupBy(*ACTIVITY_KEY).agg(*summed_flows())
 
 
+BRANCH_REPORT = StoredReport(BRANCH_ACTIVITY, (BRANCHES, DATES), branch_activity)
+
+
 def daily_branch_activity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
     """Store transactions, deposits, outflows and net flow per business day and branch."""
-    transactions, branches = read_tables(spark, data_dir, TRANSACTIONS, BRANCHES)
-    report = branch_activity(transactions, branches, CALENDAR.table(spark))
-    return store_snapshot(report, BRANCH_ACTIVITY, location)
+    return BRANCH_REPORT.publish(spark, data_dir, location)
 
 
 def calendar_dimension(

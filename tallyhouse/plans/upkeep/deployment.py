@@ -4,66 +4,24 @@ A stored report is a snapshot, which loads do not change until it is refreshed.
 on every read.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.plans.detection.anomalies import ANOMALIES, above_account_mean
-from tallyhouse.plans.detection.salami import ALERT_VIEW, alert_query
+from tallyhouse.plans.detection.anomalies import ANOMALIES, ANOMALY_REPORT
+from tallyhouse.plans.detection.salami import ALERT_VIEW, define_alert_view
 from tallyhouse.plans.loads.steps import append_feed, open_warehouse
-from tallyhouse.plans.reports.balances import ROLLING_BALANCES, balances_by_execution
-from tallyhouse.plans.reports.branches import BRANCH_ACTIVITY, branch_activity
-from tallyhouse.schema import (
-    ACCOUNTS,
-    BRANCHES,
-    CONTROL_TOTAL,
-    CUSTOMERS,
-    DATES,
-    FEED,
-    LEDGER,
-    SOURCE_TABLES,
-    WAREHOUSE_TABLES,
-    Table,
-)
+from tallyhouse.plans.reports.balances import BALANCE_REPORT, ROLLING_BALANCES
+from tallyhouse.plans.reports.branches import BRANCH_ACTIVITY, BRANCH_REPORT
+from tallyhouse.schema import CONTROL_TOTAL, FEED, LEDGER, SOURCE_TABLES, WAREHOUSE_TABLES
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.snapshots import StoredReport
 from tallyhouse.sources.tables import read_table, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
 
-
-@dataclass(frozen=True)
-class StoredReport:
-    """A snapshot ``table``, which ``compute`` makes from the ledger and then the ``dimensions``."""
-
-    table: Table
-    dimensions: tuple[Table, ...]
-    compute: Callable[..., DataFrame]
-
-    def store(self, commit: Commit) -> None:
-        inputs = map(commit.read, (LEDGER, *self.dimensions))
-        commit.replace(self.table, self.compute(*inputs))
-
-    def backlog(self, warehouse: Warehouse) -> list[str] | None:
-        """The ledger folders that were appended since the snapshot was stored.
-
-        ``None`` means that appends do not explain the difference: there is no snapshot, a
-        dimension has changed, or the ledger was rewritten.
-        """
-        stored = warehouse.last_write(self.table)
-        if stored and all(warehouse.appended_since(stored, each) == [] for each in self.dimensions):
-            return warehouse.appended_since(stored, LEDGER)
-        return None
-
-    def is_current(self, warehouse: Warehouse) -> bool:
-        return self.backlog(warehouse) == []
-
-
-BRANCH_REPORT = StoredReport(BRANCH_ACTIVITY, (BRANCHES, DATES), branch_activity)
-ANOMALY_REPORT = StoredReport(ANOMALIES, (ACCOUNTS, CUSTOMERS), above_account_mean)
-BALANCE_REPORT = StoredReport(ROLLING_BALANCES, (ACCOUNTS, CUSTOMERS), balances_by_execution)
 STORED_REPORTS = (BRANCH_REPORT, ANOMALY_REPORT, BALANCE_REPORT)
 
 # For each report: its object in the warehouse, and the column whose sum is its control total.
@@ -85,8 +43,10 @@ def refresh_reports(warehouse: Warehouse, reports: Iterable[StoredReport] = STOR
         store_reports(commit, reports)
 
 
-def define_alert_view(commit: Commit) -> None:
-    commit.define_view(ALERT_VIEW, alert_query(LEDGER.name), reads=[LEDGER.name])
+def refresh_stale_reports(warehouse: Warehouse) -> None:
+    """Recompute just the snapshots that do not cover the warehouse's tables as they are now."""
+    if stale := [report for report in STORED_REPORTS if not report.is_current(warehouse)]:
+        refresh_reports(warehouse, stale)
 
 
 def deploy(warehouse: Warehouse) -> None:
@@ -158,7 +118,7 @@ def load_and_refresh(spark: SparkSession, data_dir: str, location: str | None =
     before = read_reports("before")
     append_feed(warehouse, read_table(spark, data_dir, FEED))
     after_load = read_reports("after_load")
-    refresh_reports(warehouse)
+    refresh_stale_reports(warehouse)
     after_refresh = read_reports("after_refresh")
 
     every_report = spark.range(1).select(F.explode(F.lit(list(CONTROL_FIGURES))).alias("report"))

@@ -13,25 +13,26 @@ from tallyhouse.operators.balances import by_execution
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.measures import sum_through_ties
 from tallyhouse.operators.star import mean_amount, owned_accounts
-from tallyhouse.plans.detection.anomalies import ANOMALIES, ANOMALY_FACTOR, is_anomaly
+from tallyhouse.plans.detection.anomalies import (
+    ANOMALIES,
+    ANOMALY_FACTOR,
+    ANOMALY_REPORT,
+    is_anomaly,
+)
 from tallyhouse.plans.loads.steps import append_feed, open_warehouse
-from tallyhouse.plans.reports.balances import ROLLING_BALANCES
+from tallyhouse.plans.reports.balances import BALANCE_REPORT, ROLLING_BALANCES
 from tallyhouse.plans.reports.branches import (
     ACTIVITY_KEY,
     BRANCH_ACTIVITY,
+    BRANCH_REPORT,
     branch_activity,
     summed_flows,
 )
-from tallyhouse.plans.upkeep.deployment import (
-    ANOMALY_REPORT,
-    BALANCE_REPORT,
-    BRANCH_REPORT,
-    StoredReport,
-    refresh_reports,
-)
+from tallyhouse.plans.upkeep.deployment import refresh_reports
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, DATES, FEED, LEDGER, MONEY_SUM
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.snapshots import StoredReport
 from tallyhouse.sources.tables import read_table, union_all
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -82,7 +83,7 @@ def update_branch_report(warehouse: Warehouse) -> DataFrame:
         .agg(*summed_flows(), change.alias("change"))
     )
     with warehouse.begin("update branch report") as commit:
-        commit.replace(BRANCH_ACTIVITY, merged)
+        BRANCH_REPORT.store(commit, merged)
     return merged
 
 
@@ -119,7 +120,7 @@ def update_anomaly_report(warehouse: Warehouse) -> DataFrame:
     )
     with warehouse.begin("update anomaly report") as commit:
         untouched = commit.read(ANOMALIES).join(retested, "transaction_id", "left_anti")
-        commit.replace(ANOMALIES, union_all([untouched, retested.where("is_flagged")]))
+        ANOMALY_REPORT.store(commit, union_all([untouched, retested.where("is_flagged")]))
     return retested.where("was_flagged <> is_flagged").selectExpr(
         "transaction_id",
         "account_id",
@@ -180,7 +181,7 @@ def update_balance_report(warehouse: Warehouse) -> DataFrame:
         report = commit.read(ROLLING_BALANCES).withColumn("_row", F.monotonically_increasing_id())
         stored = lookup(report, cutoffs, "account_id", "left")
         renewed = restated.withColumnRenamed("new_balance", "calculated_rolling_balance")
-        commit.replace(ROLLING_BALANCES, union_all([stored.where(~is_restated), renewed]))
+        BALANCE_REPORT.store(commit, union_all([stored.where(~is_restated), renewed]))
     return restated.where("old_balance IS DISTINCT FROM new_balance").select(
         "transaction_id", "account_id", "execution_timestamp", "old_balance", "new_balance"
     )

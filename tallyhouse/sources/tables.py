@@ -1,11 +1,12 @@
 """Reading tables under their declared schemas. Nothing is inferred from the files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import Table
+from tallyhouse.sources.versions import VersionLog
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -14,9 +15,19 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table from an input folder, or as it is now if ``data_dir`` is a warehouse."""
+    log = VersionLog(spark, data_dir)
+    if (folders := log.current().folders.get(table.name)) is not None:
+        return read_paths(spark, log.paths(folders), table)
     return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
+def read_paths(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
+    if not paths:
+        return empty_table(spark, table)
+    return spark.read.schema(table.ddl).parquet(*paths).selectExpr(*table.columns)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 

@@ -12,92 +12,37 @@ There should be one writer at a time. One that was overtaken is refused when it
 """
 
 import copy
-import json
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import Table
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import new_location
-from tallyhouse.sources.tables import as_table, empty_table
+from tallyhouse.sources.tables import as_table, read_paths
+from tallyhouse.sources.versions import Version, VersionLog
 
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published first, so this commit was checked against stale tables."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """The state of a warehouse after a commit.
-
-    ``folders`` and ``columns`` describe each table, and ``written`` lists the folders that this
-    commit added. ``views`` holds each view's SQL and the names it reads. ``label`` and ``notes``
-    are the writer's own record of what it did.
-    """
-
-    number: int = 0
-    label: str = ""
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    columns: dict[str, dict[str, str]] = field(default_factory=dict)
-    views: dict[str, dict] = field(default_factory=dict)
-    written: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
-    @property
-    def tables(self) -> list[Table]:
-        return [Table.plain(name, **types) for name, types in self.columns.items()]
-
-
-class Warehouse:
+class Warehouse(VersionLog):
     """The tables at ``location``; without one, a new empty warehouse in the shared folder."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self.location = str(location or new_location(spark, "warehouse")).rstrip("/")
-        self._versions = {0: Version()}
+        super().__init__(spark, location or new_location(spark, "warehouse"))
         self._attached: Version | None = None
-        published = files.list_names(spark, f"{self.location}/versions")
-        self._latest = int(published[-1].removesuffix(".json")) if published else 0
-
-    def version(self, number: int) -> Version:
-        if number not in self._versions:
-            record = files.read_text(self.spark, self._version_path(number))
-            self._versions[number] = Version(**json.loads(record))
-        return self._versions[number]
-
-    def current(self) -> Version:
-        number = self._latest
-        while files.exists(self.spark, self._version_path(number + 1)):
-            number += 1
-        self._latest = number
-        return self.version(number)
-
-    def before(self, version: Version) -> Version:
-        return self.version(version.number - 1)
-
-    def history(self) -> Iterator[Version]:
-        """The published versions, newest first, back to the last fresh start."""
-        for version in map(self.version, range(self.current().number, 0, -1)):
-            yield version
-            if version.notes.get("fresh_start"):
-                return
-
-    def find(self, label: str) -> Version | None:
-        """The latest version with this label. Loads use it to see that they have already run."""
-        return next((version for version in self.history() if version.label == label), None)
-
-    def last_write(self, table: Table) -> Version | None:
-        """The latest version that wrote to the table, if the table still exists."""
-        if table.name not in self.current().folders:
-            return None
-        return next(version for version in self.history() if table.name in version.written)
-
-    def appended_since(self, version: Version, table: Table) -> list[str] | None:
-        """The folders that the table has gained, or ``None`` if it has also lost some."""
-        then, now = (state.folders.get(table.name, []) for state in (version, self.current()))
-        return now[len(then) :] if now[: len(then)] == then else None
+
+    def backlog(self, table: Table, source: Table) -> list[str] | None:
+        """The folders that ``source`` has gained since ``table`` was computed from it.
+
+        ``None`` means that it was not computed from it, or that ``source`` has also lost folders.
+        """
+        current = self.current()
+        then = current.inputs.get(table.name, {}).get(source.name)
+        return None if then is None else _gained(then, current.folders.get(source.name, []))
 
     def is_filled(self, table: Table) -> bool:
         """Whether anything has been stored in the table since it was created."""
@@ -111,12 +56,14 @@ class Warehouse:
         """The rows that one commit wrote to the table."""
         return self.read_folders(table, version.written.get(table.name, []))
 
+    def written_under(self, label: str, table: Table) -> list[str]:
+        """The table's folders that commits with this label wrote."""
+        written = (version.written.get(table.name, []) for version in self.labelled(label))
+        return [folder for folders in written for folder in folders]
+
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """Read folders as a version lists them: relative to the location, or with a scheme."""
-        if not folders:
-            return empty_table(self.spark, table)
-        paths = [folder if ":" in folder else f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.ddl).parquet(*paths).selectExpr(*table.columns)
+        return read_paths(self.spark, self.paths(folders), table)
 
     def begin(self, label: str) -> "Commit":
         return Commit(self, label)
@@ -132,8 +79,7 @@ class Warehouse:
     def record(self, version: Version) -> None:
         """Make ``version`` the current one. This single file is what publishes a commit."""
         try:
-            text = json.dumps(asdict(version), indent=1)
-            files.create_text(self.spark, self._version_path(version.number), text)
+            super().record(version)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.location} changed during '{version.label}'") from error
         if self._attached is not None:
@@ -144,7 +90,8 @@ class Warehouse:
         for name in {*shown.folders, *shown.views} - {*current.folders, *current.views}:
             self.spark.catalog.dropTempView(name)
         for table in current.tables:
-            is_same = table in shown.tables and self.appended_since(shown, table) == []
+            folders = current.folders[table.name]
+            is_same = table in shown.tables and shown.folders[table.name] == folders
             if unchanged_too or not is_same:
                 self.read(table, current).createOrReplaceTempView(table.name)
         for name, view in current.views.items():
@@ -152,8 +99,9 @@ class Warehouse:
                 self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {view['sql']}")
         self._attached = current
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.location}/versions/{number:08d}.json"
+
+def _gained(then: list[str], now: list[str]) -> list[str] | None:
+    return now[len(then) :] if now[: len(then)] == then else None
 
 
 class Commit:
@@ -183,6 +131,7 @@ class Commit:
         """Start the table anew, without rows."""
         self.version.folders[table.name] = []
         self.version.written[table.name] = []
+        self.version.inputs.pop(table.name, None)
         self.version.columns[table.name] = {column.name: column.type for column in table.fields}
 
     def ensure(self, table: Table) -> None:
@@ -202,6 +151,20 @@ class Commit:
         self.create(table)
         return self._write(table, rows, partition_by)
 
+    def record_inputs(
+        self, table: Table, sources: Sequence[Table], as_of: Version | None = None
+    ) -> None:
+        """Note that ``table`` covers the ``sources`` as they are in this commit, or ``as_of``."""
+        folders = (as_of or self.version).folders
+        covered = {source.name: list(folders.get(source.name, [])) for source in sources}
+        self.version.inputs[table.name] = covered
+
+    def rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some of the table's folders, ahead of the others."""
+        kept = [folder for folder in self.version.folders[table.name] if folder not in folders]
+        self.replace(table, rows)
+        self.version.folders[table.name] += kept
+
     def link(self, table: Table, path: str) -> DataFrame:
         """Add existing Parquet files to the table where they lie. Nobody may change them after."""
         return self._add(table, files.qualified(self.spark, path))
@@ -213,16 +176,17 @@ class Commit:
     def drop(self, name: str) -> None:
         """Drop a table or view if it exists, together with the views that depend on it."""
         version = self.version
-        for entries in (version.folders, version.written, version.columns, version.views):
+        for entries in (version.folders, version.written, version.columns, version.inputs):
             entries.pop(name, None)
+        version.views.pop(name, None)
         for view in [view for view, parts in version.views.items() if name in parts["reads"]]:
             self.drop(view)
 
     def start_afresh(self) -> None:
-        """Drop every table and view, and forget the earlier loads so that they can run again."""
+        """Drop every table and view, and forget earlier loads and streams, which can run again."""
         for name in [*self.version.folders, *self.version.views]:
             self.drop(name)
-        self.version.notes["fresh_start"] = True
+        self.version = replace(self.version, deployment=self.version.number)
 
     def publish(self) -> Version:
         self.warehouse.record(self.version)

@@ -1,12 +1,12 @@
 """Structured Streaming jobs over files that arrive in a folder.
 
 A ledger must not drop a row for being late, and rows come up to years late, so no watermark could
-ever evict state. Spark's state store would grow without end and would hand all of a busy account's
-rows to one task. These jobs keep their state in warehouse tables instead. Each micro-batch is
-combined with that state by ordinary joins and aggregations, and its output, its new state and its
-batch number are published in one commit, which makes every batch count exactly once.
+ever evict state. Spark's state store would hand all of a busy account's rows to one task, so it
+only holds the ids seen. State per account is kept in warehouse tables. Each micro-batch is combined
+with that state by ordinary joins and aggregations, and its output, its new state and its batch
+number are published in one commit, which makes every batch count exactly once.
 
 Each job is a *step*, a function of ``(commit, batch)``, that ``runner.process`` applies to any
-stream. The functions of ``(spark, data_dir)`` replay an input table through their step. Steps that
-read the feed or staged lines drop repeated rows; those that read the ledger expect none.
+stream. The functions of ``(spark, data_dir)`` replay an input table through their step. Only the
+load drops repeated rows itself; give the other steps a feed through ``process(..., unique=key)``.
 """

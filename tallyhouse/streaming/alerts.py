@@ -60,7 +60,6 @@ ANOMALY_ALERTS = Table.plain(
     execution_timestamp="timestamp_ntz",
 )
 
-WINDOWED_FEED = FEED.extended("windowed_feed")
 WINDOW_TOTALS = KeyedTable(
     Table.plain(
         "window_totals",
@@ -147,8 +146,7 @@ def flag_anomalies(
         means = account_statistics(history).join(owned_accounts(accounts, customers), "account_id")
         commit.append(ACCOUNT_MEANS, means)
     flagged = lookup(batch, commit.read(ACCOUNT_MEANS), "account_id").where(is_anomaly())
-    known = union_all(rows.select(FEED.key) for rows in (history, commit.read(ANOMALY_ALERTS)))
-    alerts = new_rows(flagged, known, FEED.key, among=batch)
+    alerts = new_rows(flagged, history, FEED.key, among=batch)
     append_batch(commit, ANOMALY_ALERTS, alerts.withColumn("avg_transaction_size", mean_amount()))
 
 
@@ -158,18 +156,16 @@ def stream_anomaly_scoring(
     """Flag arriving transactions above three times their account's stored mean, with the owner."""
     warehouse = Warehouse(spark, location)
     step = partial(flag_anomalies, *read_tables(spark, data_dir, TRANSACTIONS, ACCOUNTS, CUSTOMERS))
-    replay(warehouse, data_dir, FEED, "anomalies", step)
+    replay(warehouse, data_dir, FEED, "anomalies", step, unique=FEED.key)
     return warehouse.read(ANOMALY_ALERTS)
 
 
 def count_windows(commit: Commit, batch: DataFrame, more_than: int = TOLERATED_VELOCITY) -> None:
-    """Add the batch's unseen rows to their sliding windows, and alert on those that are full."""
+    """Add the batch's rows to their sliding windows, and alert on those that are full."""
     keys = list(WINDOW_TOTALS.keys)
-    seen = commit.read(WINDOWED_FEED)
-    unseen = append_batch(commit, WINDOWED_FEED, new_rows(timed(batch), seen, FEED.key))
-    entries = unseen.withColumn(
-        "window", F.window("execution_timestamp", VELOCITY_WINDOW, VELOCITY_SLIDE)
-    ).select(
+    window = F.window("execution_timestamp", VELOCITY_WINDOW, VELOCITY_SLIDE)
+    windowed = timed(batch).withColumn("window", window)
+    entries = windowed.select(
         "account_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
@@ -195,7 +191,7 @@ def stream_velocity_windows(
 ) -> DataFrame:
     """Watch the feed for accounts with more than three transactions in a sliding 24 hours."""
     warehouse = Warehouse(spark, location)
-    replay(warehouse, data_dir, FEED, "velocity", count_windows)
+    replay(warehouse, data_dir, FEED, "velocity", count_windows, unique=FEED.key)
     return VELOCITY_ALERTS.read(warehouse)
 
 

@@ -41,7 +41,6 @@ from tallyhouse.streaming.state import KeyedTable, append_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
-COUNTED_FEED = FEED.extended("counted_feed")
 FEED_ACTIVITY = BRANCH_ACTIVITY.extended("feed_branch_activity")
 POSTED_FEED = Table.plain(
     "posted_feed",
@@ -89,10 +88,8 @@ def stream_load_transactions(
 
 
 def count_branch_activity(branches: DataFrame, commit: Commit, batch: DataFrame) -> None:
-    """Add the batch's unseen rows to the daily branch report, which is small enough to rewrite."""
-    seen = commit.read(COUNTED_FEED)
-    unseen = append_batch(commit, COUNTED_FEED, new_rows(batch, seen, FEED.key))
-    increments = branch_activity(unseen, branches, CALENDAR.table(commit.spark))
+    """Add the batch to the daily branch report, which is small enough to rewrite."""
+    increments = branch_activity(batch, branches, CALENDAR.table(commit.spark))
     figures = union_all([commit.read(FEED_ACTIVITY), increments])
     commit.replace(FEED_ACTIVITY, figures.groupBy(*ACTIVITY_KEY).agg(*summed_flows()))
 
@@ -103,7 +100,7 @@ def stream_branch_activity(
     """Keep daily branch totals current from a feed with repeated and late rows."""
     warehouse = Warehouse(spark, location)
     step = partial(count_branch_activity, read_table(spark, data_dir, BRANCHES))
-    replay(warehouse, data_dir, FEED, "branch_activity", step)
+    replay(warehouse, data_dir, FEED, "branch_activity", step, unique=FEED.key)
     return warehouse.read(FEED_ACTIVITY)
 
 
@@ -114,8 +111,7 @@ def post_arrivals(history: DataFrame, commit: Commit, batch: DataFrame) -> None:
     """
     if not commit.warehouse.is_filled(CURRENT_BALANCES.log):
         CURRENT_BALANCES.update(commit, account_balances(history))
-    known = union_all(rows.select(FEED.key) for rows in (history, commit.read(POSTED_FEED)))
-    unseen = materialize(new_rows(batch, known, FEED.key))
+    unseen = materialize(new_rows(batch, history, FEED.key))
     opening = CURRENT_BALANCES.read(commit, among=lambda log: of_accounts(log, unseen))
     posted = post_balances(unseen, opening).withColumn("signed_amount", signed_amount())
     movements = unseen.select("account_id", signed_amount().alias("balance"))
@@ -136,7 +132,7 @@ def stream_account_balances(
     """Post each arriving transaction's balance, carrying every account on from the ledger."""
     warehouse = Warehouse(spark, location)
     step = partial(post_arrivals, read_table(spark, data_dir, TRANSACTIONS))
-    replay(warehouse, data_dir, FEED, "balances", step)
+    replay(warehouse, data_dir, FEED, "balances", step, unique=FEED.key)
     return warehouse.read(POSTED_FEED)
 
 

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schema import Table
+from tallyhouse.session import session_settings
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import short_lived_scratch
+from tallyhouse.sources.scratch import materialize, short_lived_scratch
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.warehouse import Commit, Warehouse
 
 Step = Callable[[Commit, DataFrame], object]
 
 REPLAY_DELIVERIES = 3
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -23,37 +30,54 @@ def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def process(
-    stream: DataFrame, warehouse: Warehouse, name: str, step: Step, every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    step: Step,
+    every: str | None = None,
+    unique: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, with one warehouse commit per micro-batch.
 
     It stops once it has caught up, or keeps looking for input at an interval such as ``every="1
     minute"``. After a stop between a commit and Spark's own checkpoint, Spark delivers that batch
-    again, and the commit's batch number shows that it is to be skipped.
+    again, and the commit's batch number shows that it is to be skipped. After a new deployment the
+    stream starts over.
+
+    The step sees each value of the column ``unique`` once, however far apart its repeats are. The
+    values are kept in RocksDB without a watermark, so a batch pays only for its own lookups.
     """
+    last = warehouse.find(_label(name))
+    done = last.notes["batch"] if last else -1
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
-        last = warehouse.find(_label(name))
-        if last and last.notes["batch"] >= batch_no:
-            return
-        with short_lived_scratch(), warehouse.begin(_label(name)) as commit:
-            commit.version.notes["batch"] = batch_no
-            step(commit, batch)
+        with short_lived_scratch():
+            # Reading the batch is what updates Spark's state, so it is read once even if skipped.
+            rows = materialize(batch) if unique else batch
+            if batch_no > done:
+                with warehouse.begin(_label(name)) as commit:
+                    commit.version.notes["batch"] = batch_no
+                    step(commit, rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{warehouse.location}/streams/{name}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with session_settings(stream.sparkSession, STATE_SETTINGS):
+        return (
+            (stream.dropDuplicates([unique]) if unique else stream)
+            .writeStream.foreachBatch(commit_batch)
+            .option("checkpointLocation", f"{stream_folder(warehouse, name)}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    """Where a stream keeps its progress for the warehouse's present deployment."""
+    return f"{warehouse.location}/streams/{name}-{warehouse.current().deployment}"
 
 
 def appended_by(warehouse: Warehouse, name: str, table: Table) -> DataFrame:
     """The rows that the stream ``name`` has appended to a table that others write to as well."""
-    batches = (version for version in warehouse.history() if version.label == _label(name))
-    folders = [folder for batch in batches for folder in batch.written.get(table.name, [])]
-    return warehouse.read_folders(table, folders)
+    return warehouse.read_folders(table, warehouse.written_under(_label(name), table))
 
 
 def _label(name: str) -> str:
@@ -68,21 +92,25 @@ def replay(
     step: Step,
     order: str = "seq",
     deliveries: int = REPLAY_DELIVERIES,
+    unique: str | None = None,
 ) -> None:
     """Send an input table through a stream in several deliveries, in rising ``order``.
 
-    The stream is resumed from its checkpoint for each delivery. A replay that was stopped carries
-    on when it is called again; a finished one only takes in files added to its inbox since.
+    The stream is resumed from its checkpoint for each delivery. A replay that is called again
+    carries on where it stopped, and then delivers the rows that the table has gained. It refuses
+    them with a ``ValueError`` if one belongs before a row that was delivered already.
     """
-    spark, home = warehouse.spark, f"{warehouse.location}/streams/{name}"
+    spark, home = warehouse.spark, stream_folder(warehouse, name)
     outbox, inbox = f"{home}/outbox", f"{home}/inbox"
-    if not files.exists(spark, outbox):
-        draft = files.unique_name(f"{outbox}.draft")
-        _write_deliveries(read_table(spark, data_dir, table), order, deliveries, draft)
+    rows, draft = read_table(spark, data_dir, table), files.unique_name(f"{outbox}.draft")
+    is_rerun = files.exists(spark, outbox)
+    if not is_rerun:
+        _write_deliveries(rows, order, deliveries, draft)
         files.move(spark, draft, outbox)
 
     def catch_up() -> None:
-        process(read_inbox(spark, inbox, table), warehouse, name, step).awaitTermination()
+        arrivals = read_inbox(spark, inbox, table)
+        process(arrivals, warehouse, name, step, unique=unique).awaitTermination()
 
     if files.exists(spark, inbox):
         catch_up()
@@ -90,6 +118,21 @@ def replay(
     for delivery in sorted(waiting):
         files.move(spark, f"{outbox}/delivery={delivery}", f"{inbox}/delivery-{delivery}")
         catch_up()
+    if is_rerun and not (added := _undelivered(rows, inbox, order)).isEmpty():
+        added.write.parquet(draft)
+        files.move(spark, draft, files.unique_name(f"{inbox}/addition"))
+        catch_up()
+
+
+def _undelivered(rows: DataFrame, inbox: str, order: str) -> DataFrame:
+    spark = rows.sparkSession
+    if not files.exists(spark, inbox):
+        return rows
+    delivered = spark.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    added = materialize(rows.subtract(delivered))
+    if not added.where(F.col(order) <= delivered.agg(F.max(order)).first()[0]).isEmpty():
+        raise ValueError(f"rows were added whose {order} is not after all that were delivered")
+    return added
 
 
 def _write_deliveries(rows: DataFrame, order: str, deliveries: int, folder: str) -> None:

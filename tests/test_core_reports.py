@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR
 from tallyhouse.plans.detection.anomalies import above_account_mean, transaction_anomalies
 from tallyhouse.plans.detection.salami import (
-    ALERT_VIEW,
+    INPUT_ALERT_VIEW,
     amount_spread,
     constant_amount_accounts,
     salami_slicing_alerts,
@@ -93,7 +93,7 @@ def test_the_view_follows_the_ledger_and_a_snapshot_does_not(spark, tiny, locati
 
     write_tables(Path(tiny), {TRANSACTIONS: [movement(20, 14, "5", date_id=20240301)]}, files=1)
 
-    assert values(spark.table(ALERT_VIEW), "account_id") == [13, 14]
+    assert values(spark.table(INPUT_ALERT_VIEW), "account_id") == [13, 14]
     assert values(Warehouse(spark, location).read(BRANCH_ACTIVITY)) == stored
     daily_branch_activity(spark, tiny, location)
     assert Warehouse(spark, location).read(BRANCH_ACTIVITY).count() == len(stored) + 1

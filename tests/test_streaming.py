@@ -1,13 +1,17 @@
 """Restarts, batch borders and late rows."""
 
+from collections import defaultdict
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.jobs import plain_sql
-from tallyhouse.schema import TRANSACTIONS, Table
+from tallyhouse.jobs import all_jobs, plain_sql
+from tallyhouse.plans.upkeep.deployment import deploy
+from tallyhouse.schema import FEED, TRANSACTIONS, Table
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import state
@@ -18,9 +22,10 @@ from tallyhouse.streaming.alerts import (
     stream_salami_alerts,
     track_streaks,
 )
-from tallyhouse.streaming.ledger import SESSIONS, merge_sessions, stream_account_balances
-from tallyhouse.streaming.runner import process, read_inbox
+from tallyhouse.streaming.ledger import SESSIONS, merge_sessions
+from tallyhouse.streaming.runner import process, read_inbox, stream_folder
 from tallyhouse.streaming.state import KeyedTable
+from tests import tiny_bank
 from tests.compare import assert_same_table, run_sql
 from tests.rows import frame, movement, values, write_tables
 
@@ -30,33 +35,55 @@ def feed(warehouse, step, *rows):
         step(commit, frame(warehouse.spark, TRANSACTIONS, rows))
 
 
-@pytest.mark.parametrize("job", [stream_salami_alerts, stream_account_balances])
-def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(
-    spark, tiny, location, monkeypatch, job
-):
-    record = Warehouse.record
-
-    def stop_after_commit(warehouse, version):
-        record(warehouse, version)
-        raise RuntimeError("stopped")
+STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
-    def stop_before_commit(warehouse, version):
-        raise RuntimeError("stopped")
 
-    for stop in (stop_after_commit, stop_before_commit):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(Warehouse, "record", stop)
-            job(spark, tiny, location)
-        assert Warehouse(spark, location).current().number == 1
-    assert_same_table(job(spark, tiny, location), run_sql(plain_sql(job), tiny))
-    assert Warehouse(spark, location).current().number > 1
+def test_stops_before_and_after_a_commit_lose_and_repeat_nothing(
+    spark, tiny, tmp_path, monkeypatch
+):
+    record, stops = Warehouse.record, defaultdict(lambda: ["before", "after"])
+
+    def record_or_stop(warehouse, version):
+        planned = stops[warehouse.location] if "batch" in version.notes else []
+        stop = planned.pop() if planned else None
+        if stop != "before":
+            record(warehouse, version)
+        if stop:
+            raise RuntimeError("stopped")
+
+    def run_with_stops(name: str) -> None:
+        job, session, location = STREAMS[name], spark.newSession(), str(tmp_path / name)
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException):
+                job(session, tiny, location)
+            assert Warehouse(session, location).current().notes["batch"] == 0
+        assert_same_table(job(session, tiny, location), run_sql(plain_sql(job), tiny))
+        assert Warehouse(session, location).current().notes["batch"] > 0
+
+    monkeypatch.setattr(Warehouse, "record", record_or_stop)
+    assert len(side_by_side(spark, (partial(run_with_stops, name) for name in STREAMS))) == 8
+
+
+def test_a_stream_starts_over_after_a_deployment_and_takes_in_added_rows(spark, tiny, location):
+    job = STREAMS["stream_branch_activity"]
+    first = values(job(spark, tiny, location))
+    deploy(Warehouse(spark, location))
+    assert values(job(spark, tiny, location)) == first != []
+
+    write_tables(Path(tiny), {FEED: [movement(30, 11, "7"), tiny_bank.FEED[0]]})
+    for _ in range(2):
+        assert_same_table(job(spark, tiny, location), run_sql(plain_sql(job), tiny))
+    write_tables(Path(tiny), {FEED: [movement(25, 11, "8")]})
+    with pytest.raises(ValueError, match="not after all that were delivered"):
+        job(spark, tiny, location)
 
 
 def test_a_finished_replay_goes_on_with_files_added_to_its_inbox(spark, tiny, location):
     columns = ("account_id", "raised_seq", "withdrawn_seq")
     assert values(stream_salami_alerts(spark, tiny, location), *columns) == [(13, 12, None)]
     later = [movement(20, 13, "9"), movement(21, 14, "5")]
-    write_tables(Path(location) / "streams/salami/inbox", {TRANSACTIONS: later})
+    inbox = Path(stream_folder(Warehouse(spark, location), "salami"), "inbox")
+    write_tables(inbox, {TRANSACTIONS: later})
     alerts = stream_salami_alerts(spark, tiny, location)
     assert values(alerts, *columns) == [(13, 12, 20), (14, 21, None)]
 
