@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.jobs import all_jobs, plain_sql
 from tests.compare import assert_same_table, run_sql
+from tests.plans import plan_of, recorded_plans
 from tests.sessions import as_if_huge
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
@@ -23,7 +24,7 @@ def comparisons(request, spark, small_bank, awkward):
         job = JOBS[name]
         result = job(session, data_dir)
         assert_same_table(result, run_sql(plain_sql(job), data_dir))
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = "".join([*plans.pop(session, []), plan_of(result)])
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
             assert banned not in plan
 
@@ -33,8 +34,9 @@ def comparisons(request, spark, small_bank, awkward):
         if item.module is request.module
     ]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans() as plans:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["bank", "awkward"])

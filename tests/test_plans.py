@@ -1,20 +1,49 @@
 """What the main jobs read and shuffle."""
 
 import re
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import pytest
 
-from tallyhouse.plans.detection.salami import constant_amount_accounts
+from tallyhouse.plans.detection.salami import constant_amount_accounts, salami_runs
 from tallyhouse.plans.detection.timing import clockwork_accounts
+from tallyhouse.plans.quality.stored import approx_ledger_profile
 from tallyhouse.plans.reports.balances import balances_by_execution, post_transaction_balances
 from tallyhouse.plans.reports.branches import top_accounts_per_branch
+from tallyhouse.plans.reports.estimates import approx_active_accounts, approx_amount_quantiles
+from tallyhouse.plans.reports.reconciliation import balance_reconciliation
 from tallyhouse.plans.upkeep.exports import export_wide_ledger
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.sources.tables import read_table, read_tables
+from tests.plans import plan_of, recorded_plans
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def all_plans(job, session, data_dir) -> str:
+    with recorded_plans() as plans:
+        result = job(session, data_dir)
+    return "".join([*plans[session], plan_of(result)])
+
+
+@pytest.mark.parametrize("job, scans", [(salami_runs, 2), (balance_reconciliation, 3)])
+def test_chained_scans_of_cut_accounts_do_not_redo_each_other(huge, small_bank, job, scans):
+    lines = all_plans(job, huge, small_bank).splitlines()
+    assert sum("FileScan" in line and "sf0.001" in line for line in lines) == scans
+
+
+@pytest.mark.parametrize(
+    "job", [approx_active_accounts, approx_amount_quantiles, approx_ledger_profile]
+)
+def test_sketches_leave_the_parallelism_of_the_scan_alone(spark, small_bank, job):
+    assert "Coalesce " not in all_plans(job, spark, small_bank)
+
+
+def test_the_export_has_one_file_per_small_month_however_many_tasks_there_are(spark, small_bank):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    folders = [Path(name).parent for name in export_wide_ledger(session, small_bank).inputFiles()]
+    assert len(folders) == len(set(folders)) > 30
 
 
 def test_the_alert_reads_two_columns_and_combines_before_its_shuffle(spark, bank):
