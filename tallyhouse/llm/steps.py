@@ -5,14 +5,14 @@ between such tables is also one that adaptive execution can split when a key is
 """
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import task_count
+from tallyhouse.session import session_settings
 from tallyhouse.sources.scratch import materialize, short_lived_scratch
 
 STEP_SETTINGS = {
@@ -22,24 +22,12 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 PIECES_PER_TASK = 4
-
-
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STEP_SETTINGS`` to the session for the length of the block."""
-    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
-    try:
-        for name, value in STEP_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+MAX_BROADCAST_VALUES = 2_000_000
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a scratch table and release the shuffle files that this took."""
-    with step_settings(rows.sparkSession):
+    with session_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize(rows)
 
 
@@ -55,6 +43,12 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
+def broadcast_if_short(table: DataFrame, values_per_row: Column | int = 1) -> DataFrame:
+    """Mark a stored table for broadcast if its values are few, which spares texts a shuffle."""
+    values = table.agg(F.sum(F.lit(values_per_row))).first()[0] or 0
+    return F.broadcast(table) if values <= MAX_BROADCAST_VALUES else table
+
+
 def with_total_before(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], draw: Column
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import as_binary, bounds_of, from_binary
+from tallyhouse.llm.arrays import as_binary, from_binary
 from tallyhouse.llm.words import translate
 
 CACHE_BYTES = 96 << 20
