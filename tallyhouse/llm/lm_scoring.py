@@ -33,10 +33,12 @@ ADDED_COUNT = 0.1
 END = b"\n"
 # A key's high bits choose its shard, so its low 48 bits tell it from the others there.
 KEY_BYTES = 6
+BLOCKS_PER_SHARD = 2
 
-REPORTS = "block bigint, shard bigint, keys binary, counts binary, followers binary"
+# Tallies are each gram's count and followers side by side, where they compress best.
+REPORTS = "block bigint, shard bigint, keys binary, tallies binary"
 ANSWERS = (
-    "block bigint, shard bigint, n bigint, counts binary, followers binary, named binary, "
+    "block bigint, shard bigint, n bigint, tallies binary, named binary, "
     "occurrences bigint, distinct_grams bigint"
 )
 SCORES = (
@@ -101,31 +103,30 @@ class _Exchange(NamedTuple):
         followers = np.zeros_like(counts)
         if has_longer:
             longer = block.orders[self.n]
-            *_, named = self._replace(n=self.n + 1).read(longer, longer_answers)
+            (named,) = self._replace(n=self.n + 1).read(longer, longer_answers, "named")
             followers = np.bincount(longer.history[named], minlength=len(grams.keys))
 
         sent, shard = self.route(grams)
         shards, sizes = np.unique(shard, return_counts=True)
         bounds = bounds_of(sizes)
         keys = grams.keys[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        tallies = np.column_stack([counts, followers]).astype(np.int32)[sent]
         return pa.table(
             {
                 "block": np.full(len(shards), packed["block"][0].as_py()),
                 "shard": shards.astype(np.int64),
                 "keys": as_binary(keys.ravel(), bounds * KEY_BYTES),
-                "counts": as_binary(counts[sent].astype(np.int32), bounds),
-                "followers": as_binary(followers[sent].astype(np.int32), bounds),
+                "tallies": as_binary(tallies.ravel(), bounds * 2),
             }
         )
 
     def answer(self, reports: pa.Table) -> pa.Table:
-        counts, bounds = from_binary(reports["counts"], np.int32)
+        tallies, bounds = from_binary(reports["tallies"], np.int32)
+        (counts, followers), bounds = tallies.reshape(-1, 2).T, bounds // 2
         keys = np.zeros((len(counts), 8), np.uint8)
         keys[:, :KEY_BYTES] = from_binary(reports["keys"], np.uint8)[0].reshape(-1, KEY_BYTES)
         distinct, gram = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-
-        def totals(values: np.ndarray) -> pa.Array:
-            return as_binary(np.bincount(gram, values).astype(_total_type(self.n))[gram], bounds)
+        totals = np.column_stack([np.bincount(gram, counts), np.bincount(gram, followers)])
 
         witness = np.full(len(distinct), -1)
         witness[gram[counts > 0]] = np.flatnonzero(counts)
@@ -136,23 +137,22 @@ class _Exchange(NamedTuple):
                 "block": reports["block"],
                 "shard": reports["shard"],
                 "n": np.full(len(reports), self.n),
-                "counts": totals(counts),
-                "followers": totals(from_binary(reports["followers"], np.int32)[0]),
+                "tallies": as_binary(totals.astype(_total_type(self.n))[gram].ravel(), bounds * 2),
                 "named": as_binary(named, bounds),
                 "occurrences": np.add.reduceat(counts, bounds[:-1], dtype=np.int64),
                 "distinct_grams": np.add.reduceat(named, bounds[:-1], dtype=np.int64),
             }
         )
 
-    def read(self, grams: Grams, answers: pa.Table) -> list[np.ndarray]:
-        """Each gram's corpus-wide count and followers, and whether this block was named for it."""
-        answers = answers.filter(pc.field("n") == self.n).sort_by("shard")
+    def read(self, grams: Grams, answers: pa.Table, column: str) -> np.ndarray:
+        """A column of the answers to one block, as one row per figure in the order of its grams."""
+        answers = answers.filter(pc.equal(answers["n"], self.n)).sort_by("shard")
         sent, _ = self.route(grams)
-        types = {"counts": _total_type(self.n), "followers": _total_type(self.n), "named": bool}
-        columns = [np.empty(len(sent), dtype) for dtype in types.values()]
-        for name, column in zip(types, columns):
-            column[sent] = from_binary(answers[name], column.dtype)[0]
-        return columns
+        dtype, width = {"named": (bool, 1), "tallies": (_total_type(self.n), 2)}[column]
+        heard = from_binary(answers[column], dtype)[0].reshape(-1, width)
+        figures = np.empty_like(heard)
+        figures[sent] = heard
+        return figures.T
 
 
 class _Scorer(NamedTuple):
@@ -163,9 +163,8 @@ class _Scorer(NamedTuple):
 
     def score(self, packed: pa.Table, answers: pa.Table) -> pa.Table:
         block = _unpack(packed, len(self.exchanges))
-        counts, followers, _ = zip(
-            *(each.read(grams, answers) for each, grams in zip(self.exchanges, block.orders))
-        )
+        orders = zip(self.exchanges, block.orders)
+        counts, followers = zip(*(each.read(grams, answers, "tallies") for each, grams in orders))
         mass = self.train_tokens + ADDED_COUNT * (self.vocabulary_size + 1)
         base = (counts[0] + ADDED_COUNT) / mass
         automaton = compile_automaton(block.orders, counts, followers, base, self.discount)
@@ -188,7 +187,7 @@ def score_texts(
     held_out: Column,
     order: int = 3,
     discount: float = 0.9,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 3 << 19,
 ) -> DataFrame:
     """Learn from the ``(doc_id, text)`` rows that are not ``held_out``, and score every row.
 
@@ -213,7 +212,7 @@ def score_texts(
     )
     packed = texts.mapInArrow(pack, "rows binary")
     blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
-    shards = max(task_count(documents.sparkSession), blocks.count() // 2)
+    shards = max(task_count(documents.sparkSession), blocks.count() // BLOCKS_PER_SHARD)
 
     exchanges = [_Exchange(n, shards) for n in range(1, order + 1)]
     answers = everything = None
@@ -236,7 +235,7 @@ def _answers(blocks: DataFrame, exchange: _Exchange, longer: DataFrame | None) -
     if longer is None:
         reports = blocks.mapInArrow(report_each, REPORTS)
     else:
-        with_longer = blocks.groupBy("block").cogroup(longer.groupBy("block"))
+        with_longer = blocks.groupBy("block").cogroup(longer.drop("tallies").groupBy("block"))
         reports = with_longer.applyInArrow(lambda one, heard: exchange.report(one, heard), REPORTS)
     return reports.groupBy("shard").applyInArrow(lambda shard: exchange.answer(shard), ANSWERS)
 
