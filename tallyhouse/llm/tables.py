@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.steps import broadcast_if_short
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``embeddings``, ``labels`` or ``benchmark``."""
@@ -15,7 +17,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose ``doc_id`` is null or listed, and keep every column as it is."""
-    listed = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    """Drop the documents whose ``doc_id`` is null or in a stored table, and keep every column."""
+    listed = broadcast_if_short(unwanted.select(F.col("doc_id").alias("unwanted_id")))
     identified = documents.where(F.col("doc_id").isNotNull())
     return identified.join(listed, identified["doc_id"] == listed["unwanted_id"], "left_anti")
