@@ -28,18 +28,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in none of the corpus's labelled languages, and those without letters."""
     model = train_language_model(read_corpus_table(spark, sf_dir, "documents"))
     verdicts = identify_languages(document_evidence(docs), model)
-    return _without(docs, verdicts.where("NOT accepted"))
+    return without_documents(docs, verdicts.where("NOT accepted"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
-    return _without(docs, similar_groups(docs).where("doc_id <> component_id"))
+    return without_documents(docs, similar_groups(docs).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. The others stay whole."""
     found = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    return without_documents(docs, found.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +55,6 @@ def write_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return token_checksums(spark, folder).withColumn("folder", F.lit(folder))
 
 
-def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Storing the ids tells Spark their size, so a short list spares the texts a shuffle."""
-    return without_documents(docs, stored(unwanted.select("doc_id")))
-
-
 def _stored_order(docs: DataFrame) -> Column:
     """The order of the rows in their Parquet files, or of their ids if they come from none."""
     try:
