@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, bounds_of, from_binary
 from tallyhouse.llm.partenum import PartEnum, link_similar, shingle_sets
-from tallyhouse.llm.steps import keeps_only_result, stored
+from tallyhouse.llm.steps import broadcast_if_short, keeps_only_result, stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import slices
 from tallyhouse.operators.graph import connected_components
@@ -52,11 +52,13 @@ def similar_groups(
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = documents.selectExpr("doc_id::bigint AS doc_id", "text").where("doc_id IS NOT NULL")
 
-    screened = stored(_screened(texts, shingle_words, threshold))
+    screened = _screened(texts, shingle_words, threshold)
+    suspect_ids = broadcast_if_short(screened.where("may_link").select("doc_id"))
+    suspects = stored(_with_sets(texts.join(suspect_ids, "doc_id", "left_semi"), shingle_words))
     sets = stored(
-        screened.where("shingles IS NOT NULL")
-        .groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+        suspects.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
+        )
     )
     members = stored(_family_members(sets, threshold))
     links = _Verifier(sets, threshold, tile_seats).links(members)
@@ -64,8 +66,9 @@ def similar_groups(
 
     named = sets.join(components, "doc_id", "left")
     named = stored(named.selectExpr("digest", "coalesce(component, doc_id) AS component"))
+    copies = suspects.join(named, "digest").select("doc_id", "component")
     return (
-        screened.join(named, "digest", "left")
+        screened.join(copies, "doc_id", "left")
         .groupBy("doc_id")
         .agg(
             F.max("n_shingles").alias("n_shingles"),
@@ -74,63 +77,66 @@ def similar_groups(
     )
 
 
+def _joined(signatures: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *signatures])
+
+
 def _signature_lists(signatures: list[np.ndarray]) -> pa.Array:
-    values = np.concatenate([np.empty(0, np.int64), *signatures])
-    return as_lists(values, bounds_of([len(each) for each in signatures]))
+    return as_lists(_joined(signatures), bounds_of([len(each) for each in signatures]))
 
 
+@keeps_only_result
 def _screened(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each document's ``n_shingles`` and set ``digest``, and its ``shingles`` if it may link.
+    """Each document's ``n_shingles``, and whether it ``may_link``.
 
     All sets rank signatures alike, so partners agree in ``surviving`` of those that they give.
     """
     scheme = PartEnum(threshold, cells=1, chosen=1, surplus=1 / 16)
 
-    def given(band: int, size: int) -> int:
-        return scheme.spoiled(band, size) + scheme.surviving(band)
+    def fullest(shingles: np.ndarray, band: int) -> np.ndarray:
+        signatures, sizes = scheme.sign(shingles, band)
+        ranked = np.argsort(~sizes.clip(max=255).astype(np.uint8), kind="stable")
+        return signatures[ranked[: scheme.spoiled(band, len(shingles)) + scheme.surviving(band)]]
 
-    def fullest_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches):
-            places, chosen = [], []
-            for place, shingles in enumerate(shingle_sets(rows["text"], shingle_words)):
-                for band in scheme.bands(len(shingles)):
-                    signatures, sizes = scheme.sign(shingles, band)
-                    fullest = np.argsort(~sizes.clip(max=255).astype(np.uint8), kind="stable")
-                    places.append(place)
-                    chosen.append(signatures[fullest[: given(band, len(shingles))]])
-            ids = rows["doc_id"].take(pa.array(places, pa.int64()))
-            yield pa.record_batch({"doc_id": ids, "signatures": _signature_lists(chosen)})
-
-    def may_link(size: int, own: int) -> bool:
-        bands = scheme.bands(size)
-        shared = sum(given(band, size) for band in bands) - own
-        return size > 0 and shared >= scheme.surviving(bands[0])
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            sets = shingle_sets(rows["text"], shingle_words)
-            owned = rows["own"].fill_null(0).to_pylist()
-            kept = [one.tobytes() if may_link(len(one), n) else None for one, n in zip(sets, owned)]
+            sets, needed, given = shingle_sets(rows["text"], shingle_words), [], []
+            for shingles in sets:
+                bands = scheme.bands(len(shingles))
+                needed.append(scheme.surviving(bands.start))
+                given.append(_joined([fullest(shingles, band) for band in bands]))
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "n_shingles": [len(one) for one in sets],
-                    "digest": [xxhash.xxh3_128_digest(one.tobytes()) for one in sets],
-                    "shingles": pa.array(kept, pa.binary()),
+                    "n_shingles": [len(shingles) for shingles in sets],
+                    "needed": needed,
+                    "signatures": _signature_lists(given),
                 }
             )
 
-    own = stored(
-        texts.mapInArrow(fullest_signatures, "doc_id bigint, signatures array<bigint>")
-        .selectExpr("doc_id", "explode(signatures) AS signature")
+    listed = "doc_id bigint, n_shingles bigint, needed bigint, signatures array<bigint>"
+    signed = stored(texts.mapInArrow(sign, listed).withColumn("given", F.size("signatures")))
+    own = (
+        signed.selectExpr("doc_id", "explode(signatures) AS signature")
         .groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         .where("holders = 1")
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
     )
-    described = "doc_id bigint, n_shingles bigint, digest binary, shingles binary"
-    return texts.join(own, "doc_id", "left").mapInArrow(describe, described)
+    return signed.join(own, "doc_id", "left").selectExpr(
+        "doc_id", "n_shingles", "given - coalesce(own, 0) >= needed AS may_link"
+    )
+
+
+def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches):
+            sets = [shingles.tobytes() for shingles in shingle_sets(rows["text"], shingle_words)]
+            digests = list(map(xxhash.xxh3_128_digest, sets))
+            yield pa.record_batch({"doc_id": rows["doc_id"], "digest": digests, "shingles": sets})
+
+    return texts.mapInArrow(describe, "doc_id bigint, digest binary, shingles binary")
 
 
 def _family_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
