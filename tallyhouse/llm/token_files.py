@@ -33,10 +33,13 @@ from tallyhouse.llm.words import slices
 from tallyhouse.operators.measures import running_sum
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import task_count
+from tallyhouse.session import session_settings
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import new_location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# A task that writes a large file meets most of its words more than once.
+LARGE_PARTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
 DOCUMENT = pa.struct([("doc_id", pa.int64()), ("end", pa.int64())])
 WRITTEN = "part bigint, name string, n_documents bigint, n_tokens bigint"
 
@@ -172,7 +175,8 @@ def write_token_files(
         F.xxhash64("doc_id", "text").alias("tie"),
     )
     ordered = keyed.orderBy("place", "tie").select("doc_id", "text")
-    written = stored(ordered.mapInArrow(write_part, WRITTEN))
+    with session_settings(spark, LARGE_PARTS):
+        written = stored(ordered.mapInArrow(write_part, WRITTEN))
     placed = OrderedGroups(written, [], ["part"]).scan(written, end=running_sum("n_tokens"))
     manifest = placed.selectExpr(*written.columns, "end - n_tokens AS start")
     manifest.write.parquet(f"{folder}/manifest")
