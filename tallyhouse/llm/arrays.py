@@ -23,7 +23,7 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each row's values as raw bytes, which Spark moves without looking at the elements."""
     values = np.ascontiguousarray(values)
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    buffers = [None, offsets, pa.py_buffer(values)]
+    buffers = [None, offsets, pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
@@ -38,6 +38,24 @@ def from_binary(column: pa.Array | pa.ChunkedArray, dtype) -> tuple[np.ndarray,
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def number_distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number non-negative codes by ascending value. Returns a place of each value, and the numbers.
+
+    Where they fit into one integer, codes are sorted with their places, which is far faster.
+    """
+    bits = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + bits < 64:
+        packed = np.sort(codes << bits | np.arange(len(codes)))
+        order, ascending = packed & (1 << bits) - 1, packed >> bits
+    else:
+        order = np.argsort(codes)
+        ascending = codes[order]
+    is_new = np.diff(ascending, prepend=-1) != 0
+    numbers = np.empty(len(codes), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return order.compress(is_new), numbers
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit values one to one (the SplitMix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, scramble
+from tallyhouse.llm.arrays import bounds_of, number_distinct, scramble
 
 ROOT = 0
-LANE_TOKENS = 128
+LANE_TOKENS = 64
 
 
 class Grams(NamedTuple):
@@ -36,10 +36,10 @@ def distinct_grams(tokens: np.ndarray, word_keys: np.ndarray, order: int) -> lis
         if length > 2:
             continues &= tokens[:-1] != tokens[0]
         ends = np.flatnonzero(continues) + 1
-        codes, gram = np.unique(shorter.at[ends - 1] * words + tokens[ends], return_inverse=True)
-        history, word = np.divmod(codes, words)
-        at, suffix = np.full(len(tokens), -1), np.empty(len(codes), np.int64)
-        at[ends], suffix[gram] = gram, shorter.at[ends]
+        at = np.full(len(tokens), -1)
+        examples, at[ends] = number_distinct(shorter.at[ends - 1] * words + tokens[ends])
+        ends = ends[examples]
+        history, word, suffix = shorter.at[ends - 1], tokens[ends], shorter.at[ends]
         keys = scramble(scramble(shorter.keys)[history] + word_keys[word])
         orders.append(Grams(at, keys, history, word, suffix))
     return orders
@@ -66,6 +66,8 @@ class BackoffAutomaton(NamedTuple):
         waiting = np.arange(len(states))
         while len(waiting):
             labels = states[waiting] * self.words + words[waiting]
+            ascending = np.argsort(labels)
+            labels, waiting = labels[ascending], waiting[ascending]
             arcs = np.searchsorted(self.arc_labels, labels, side="right") - 1
             found = self.arc_labels[arcs] == labels
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_binary, bounds_of, from_binary
+from tallyhouse.llm.arrays import as_binary, as_lists, bounds_of, from_binary, number_distinct
 from tallyhouse.llm.automaton import Grams, compile_automaton, distinct_grams
 from tallyhouse.llm.steps import keeps_only_result, stored
 from tallyhouse.llm.tables import in_fold, read_corpus_table
@@ -32,15 +32,13 @@ ADDED_COUNT = 0.1
 # The token after a text's last word. No word holds white space, so none can be mistaken for it.
 END = b"\n"
 # A key's high bits choose its shard, so its low 48 bits tell it from the others there.
-KEY_BYTES = 6
+SHORT_KEY = np.dtype([("low", "<u4"), ("high", "<u2")])
 BLOCKS_PER_SHARD = 2
+LARGE_TALLY = 255
 
-# Tallies are each gram's count and followers side by side, where they compress best.
-REPORTS = "block bigint, shard bigint, keys binary, tallies binary"
-ANSWERS = (
-    "block bigint, shard bigint, n bigint, tallies binary, named binary, "
-    "occurrences bigint, distinct_grams bigint"
-)
+MESSAGE = "block bigint, shard bigint, tallies binary, large_tallies binary"
+REPORTS = f"{MESSAGE}, keys binary"
+ANSWERS = f"{MESSAGE}, n bigint, named binary, occurrences bigint, distinct_grams bigint"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -50,7 +48,8 @@ SCORES = (
 class _Block(NamedTuple):
     """A block's rows as one run of tokens: an end token, then each text with its own."""
 
-    rows: pa.RecordBatch
+    doc_id: pa.Array
+    held_out: pa.Array
     tokens: np.ndarray
     lengths: np.ndarray
     orders: list[Grams]
@@ -60,24 +59,51 @@ class _Block(NamedTuple):
 
 
 def _pack(rows: pa.RecordBatch) -> bytes:
+    """Split texts once and compress them. Integers shrink most with like bytes side by side."""
+    words = split_words(rows["text"], WHITE_SPACE)
+    tokens = np.insert(words.ids, words.bounds, len(words.vocabulary))
+    letters, word_bounds = from_binary(words.vocabulary, np.uint8)
+    parts = {
+        "doc_id": rows["doc_id"],
+        "held_out": rows["held_out"],
+        "lengths": np.diff(words.bounds) + 1,
+        "token_bytes": tokens.view(np.uint8).reshape(-1, tokens.itemsize).T.ravel(),
+        "letters": letters,
+        "word_lengths": np.diff(word_bounds).astype(np.int32),
+    }
+    row = pa.record_batch({name: as_lists(part, [0, len(part)]) for name, part in parts.items()})
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
+    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
+        writer.write_batch(row)
     return sink.getvalue().to_pybytes()
 
 
 def _unpack(block: pa.Table, order: int) -> _Block:
-    rows = pa.ipc.open_stream(block["rows"][0].as_py()).read_next_batch()
-    words = split_words(rows["text"], WHITE_SPACE)
-    tokens = np.insert(words.ids.astype(np.int64), words.bounds, len(words.vocabulary))
-    keys = hash_words(pa.concat_arrays([words.vocabulary, pa.array([END])]))
-    return _Block(rows, tokens, np.diff(words.bounds) + 1, distinct_grams(tokens, keys, order))
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    row = pa.ipc.open_stream(block["rows"][0].as_py(), options=options).read_next_batch()
+    doc_id, held_out, *numbers = (column.flatten() for column in row.columns)
+    lengths, token_bytes, letters, word_lengths = (part.to_numpy() for part in numbers)
+    tokens = np.column_stack(np.split(token_bytes, 4)).view(np.int32).ravel().astype(np.int64)
+    vocabulary = as_binary(letters, bounds_of(word_lengths))
+    keys = hash_words(pa.concat_arrays([vocabulary, pa.array([END])]))
+    return _Block(doc_id, held_out, tokens, lengths, distinct_grams(tokens, keys, order))
+
+
+def _pack_tallies(tallies: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Each gram's count and followers as a byte each. The few that need more also go in full."""
+    values = tallies.ravel()
+    large = np.flatnonzero(values >= LARGE_TALLY)
+    return {
+        "tallies": as_binary(np.minimum(values, LARGE_TALLY).astype(np.uint8), bounds * 2),
+        "large_tallies": as_binary(values[large], np.searchsorted(large, bounds * 2)),
+    }
 
 
-def _total_type(n: int) -> type:
-    """Word counts are exact. Those of longer grams are exact to seven digits, in half the space."""
-    return np.int64 if n == 1 else np.float32
+def _unpack_tallies(messages: pa.Table) -> np.ndarray:
+    values = from_binary(messages["tallies"], np.uint8)[0].astype(np.int64)
+    values[values == LARGE_TALLY] = from_binary(messages["large_tallies"], np.int64)[0]
+    return values.reshape(-1, 2)
 
 
 class _Exchange(NamedTuple):
@@ -97,35 +123,35 @@ class _Exchange(NamedTuple):
         has_longer = longer_answers is not None and len(longer_answers) > 0
         block = _unpack(packed, self.n + has_longer)
         grams = block.orders[self.n - 1]
-        trains = ~block.rows["held_out"].to_numpy(zero_copy_only=False)
+        trains = ~block.held_out.to_numpy(zero_copy_only=False)
         learned = grams.at[1:][np.repeat(trains, block.lengths)]
         counts = np.bincount(learned[learned >= 0], minlength=len(grams.keys))
         followers = np.zeros_like(counts)
         if has_longer:
             longer = block.orders[self.n]
-            (named,) = self._replace(n=self.n + 1).read(longer, longer_answers, "named")
+            is_named, _ = from_binary(longer_answers.sort_by("shard")["named"], bool)
+            named = self.route(longer)[0].compress(is_named)
             followers = np.bincount(longer.history[named], minlength=len(grams.keys))
 
         sent, shard = self.route(grams)
-        shards, sizes = np.unique(shard, return_counts=True)
-        bounds = bounds_of(sizes)
-        keys = grams.keys[sent].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        tallies = np.column_stack([counts, followers]).astype(np.int32)[sent]
+        bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
+        shards = shard[bounds[:-1]]
+        whole, keys = grams.keys[sent], np.empty(len(sent), SHORT_KEY)
+        keys["low"], keys["high"] = whole, whole >> np.uint64(32)
+        tallies = np.column_stack([counts[sent], followers[sent]])
         return pa.table(
             {
                 "block": np.full(len(shards), packed["block"][0].as_py()),
                 "shard": shards.astype(np.int64),
-                "keys": as_binary(keys.ravel(), bounds * KEY_BYTES),
-                "tallies": as_binary(tallies.ravel(), bounds * 2),
+                **_pack_tallies(tallies, bounds),
+                "keys": as_binary(keys, bounds),
             }
         )
 
     def answer(self, reports: pa.Table) -> pa.Table:
-        tallies, bounds = from_binary(reports["tallies"], np.int32)
-        (counts, followers), bounds = tallies.reshape(-1, 2).T, bounds // 2
-        keys = np.zeros((len(counts), 8), np.uint8)
-        keys[:, :KEY_BYTES] = from_binary(reports["keys"], np.uint8)[0].reshape(-1, KEY_BYTES)
-        distinct, gram = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+        counts, followers = _unpack_tallies(reports).T
+        keys, bounds = from_binary(reports["keys"], SHORT_KEY)
+        distinct, gram = number_distinct(keys["high"].astype(np.int64) << 32 | keys["low"])
         totals = np.column_stack([np.bincount(gram, counts), np.bincount(gram, followers)])
 
         witness = np.full(len(distinct), -1)
@@ -136,23 +162,21 @@ class _Exchange(NamedTuple):
             {
                 "block": reports["block"],
                 "shard": reports["shard"],
+                **_pack_tallies(totals.astype(np.int64).take(gram, axis=0), bounds),
                 "n": np.full(len(reports), self.n),
-                "tallies": as_binary(totals.astype(_total_type(self.n))[gram].ravel(), bounds * 2),
                 "named": as_binary(named, bounds),
                 "occurrences": np.add.reduceat(counts, bounds[:-1], dtype=np.int64),
                 "distinct_grams": np.add.reduceat(named, bounds[:-1], dtype=np.int64),
             }
         )
 
-    def read(self, grams: Grams, answers: pa.Table, column: str) -> np.ndarray:
-        """A column of the answers to one block, as one row per figure in the order of its grams."""
-        answers = answers.filter(pc.equal(answers["n"], self.n)).sort_by("shard")
+    def tallies(self, grams: Grams, answers: pa.Table) -> np.ndarray:
+        """The corpus-wide counts of a block's grams, and their followers."""
+        heard = answers.filter(pc.equal(answers["n"], self.n)).sort_by("shard")
         sent, _ = self.route(grams)
-        dtype, width = {"named": (bool, 1), "tallies": (_total_type(self.n), 2)}[column]
-        heard = from_binary(answers[column], dtype)[0].reshape(-1, width)
-        figures = np.empty_like(heard)
-        figures[sent] = heard
-        return figures.T
+        tallies = np.empty((2, len(sent)), np.int64)
+        tallies[0, sent], tallies[1, sent] = _unpack_tallies(heard).T
+        return tallies
 
 
 class _Scorer(NamedTuple):
@@ -164,17 +188,17 @@ class _Scorer(NamedTuple):
     def score(self, packed: pa.Table, answers: pa.Table) -> pa.Table:
         block = _unpack(packed, len(self.exchanges))
         orders = zip(self.exchanges, block.orders)
-        counts, followers = zip(*(each.read(grams, answers, "tallies") for each, grams in orders))
+        counts, followers = zip(*(each.tallies(grams, answers) for each, grams in orders))
         mass = self.train_tokens + ADDED_COUNT * (self.vocabulary_size + 1)
         base = (counts[0] + ADDED_COUNT) / mass
         automaton = compile_automaton(block.orders, counts, followers, base, self.discount)
         return pa.table(
             {
-                "doc_id": block.rows["doc_id"],
-                "held_out": block.rows["held_out"],
+                "doc_id": block.doc_id,
+                "held_out": block.held_out,
                 "n_tokens": block.lengths,
                 "n_known": block.sum_by_text(np.sign(counts[0])[block.tokens]),
-                "train_tokens": np.full(len(block.rows), self.train_tokens),
+                "train_tokens": np.full(len(block.lengths), self.train_tokens),
                 "base_score": block.sum_by_text(np.log10(base)[block.tokens]),
                 "score": block.sum_by_text(automaton.traverse(block.tokens)),
             }
@@ -187,7 +211,7 @@ def score_texts(
     held_out: Column,
     order: int = 3,
     discount: float = 0.9,
-    block_bytes: int = 3 << 19,
+    block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Learn from the ``(doc_id, text)`` rows that are not ``held_out``, and score every row.
 
@@ -222,7 +246,7 @@ def score_texts(
 
     tokens, words = answers.agg(F.sum("occurrences"), F.sum("distinct_grams")).first()
     scorer = _Scorer(exchanges, tokens or 0, words or 0, discount)
-    with_answers = blocks.groupBy("block").cogroup(everything.groupBy("block"))
+    with_answers = blocks.groupBy("block").cogroup(everything.drop("named").groupBy("block"))
     return with_answers.applyInArrow(lambda block, heard: scorer.score(block, heard), SCORES)
 
 
@@ -235,7 +259,8 @@ def _answers(blocks: DataFrame, exchange: _Exchange, longer: DataFrame | None) -
     if longer is None:
         reports = blocks.mapInArrow(report_each, REPORTS)
     else:
-        with_longer = blocks.groupBy("block").cogroup(longer.drop("tallies").groupBy("block"))
+        named = longer.select("block", "shard", "named")
+        with_longer = blocks.groupBy("block").cogroup(named.groupBy("block"))
         reports = with_longer.applyInArrow(lambda one, heard: exchange.report(one, heard), REPORTS)
     return reports.groupBy("shard").applyInArrow(lambda shard: exchange.answer(shard), ANSWERS)
 
