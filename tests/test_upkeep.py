@@ -74,7 +74,7 @@ def test_a_failed_refresh_keeps_the_snapshots_and_a_restart_finishes(
     def broken(*tables):
         return BALANCE_REPORT.compute(*tables).where(F.raise_error("disk full").isNull())
 
-    def failing_refresh(warehouse):
+    def failing_refresh(warehouse, reports):
         refresh_reports(warehouse, [BRANCH_REPORT, replace(BALANCE_REPORT, compute=broken)])
 
     session = spark.newSession()
