@@ -13,7 +13,7 @@ lost by leaving it there. Everything runs as built-in Spark expressions.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.steps import keeps_only_result, stored
+from tallyhouse.llm.steps import broadcast_if_short, keeps_only_result, stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.sources.tables import union_all
 
@@ -118,7 +118,7 @@ def find_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
         halves = _shared(distinct.selectExpr("place", "explode(half_keys) AS key"))
         wanted = halves.groupBy("place.doc_id").agg(F.collect_set("place.number").alias("numbers"))
         lines = (
-            texts.join(wanted, "doc_id")
+            texts.join(broadcast_if_short(stored(wanted), F.size("numbers") + 1), "doc_id")
             .selectExpr("doc_id", "numbers", f"{LINES} AS lines")
             .selectExpr("doc_id", "lines", "explode(numbers) AS number")
             .selectExpr("struct(doc_id, number) AS place", "get(lines, number) AS line")
@@ -136,9 +136,10 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     loses every line becomes empty. An empty input gives an empty result.
     """
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeated), i -> lines[i])"
+    found = find_repeated_lines(documents, max_edits)
     return (
         documents.select("doc_id", "text")
-        .join(find_repeated_lines(documents, max_edits), "doc_id", "left")
+        .join(broadcast_if_short(found, F.size("repeated") + 1), "doc_id", "left")
         .withColumn("lines", F.expr(LINES))
         .selectExpr(
             "doc_id",
