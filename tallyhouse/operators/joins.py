@@ -74,15 +74,9 @@ def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.select(key, hashed).join(wanted, "_hash", "left_semi").select(key)
 
 
-def new_rows(
-    batch: DataFrame, stored: DataFrame, key: str, among: DataFrame | None = None
-) -> DataFrame:
-    """The rows of an at-least-once delivery whose ``key`` is not stored yet, each once.
-
-    If ``batch`` is costly to compute, pass as ``among`` a cheaper DataFrame with all of its keys.
-    """
-    taken = stored_among(stored, batch if among is None else among, key)
-    return batch.dropDuplicates([key]).join(taken, key, "left_anti")
+def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of an at-least-once delivery whose ``key`` is not stored yet, each once."""
+    return batch.dropDuplicates([key]).join(stored_among(stored, batch, key), key, "left_anti")
 
 
 def _salt(

@@ -129,9 +129,17 @@ def _summary(rows: DataFrame) -> str:
 
 
 def check_lines(
-    source: Warehouse | Commit, lines: DataFrame, table: Table, refused_lines_count: bool = False
+    source: Warehouse | Commit,
+    lines: DataFrame,
+    table: Table,
+    refused_lines_count: bool = False,
+    stored_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each distinct line its ``status`` under the table's constraints, against ``source``."""
+    """Give each distinct line its ``status`` under the table's constraints, against ``source``.
+
+    ``stored_keys`` is read in place of the table's key column. It must hold every stored key that
+    the lines have.
+    """
     by_name = {each.name: each for each in WAREHOUSE_TABLES}
     parents = {each.name: source.read(by_name[each.parent]) for each in table.fields if each.parent}
     checked = screen(lines.dropDuplicates(["line_id"]), table, parents, like=lines)
@@ -141,6 +149,8 @@ def check_lines(
             if field.name != table.key:
                 # Tables that were taken on unchecked may repeat such a value any number of times.
                 stored = stored.distinct()
+            elif stored_keys is not None:
+                stored = stored_keys
             checked = mark_duplicates(materialize(checked), field, stored, refused_lines_count)
     return materialize(checked)
 

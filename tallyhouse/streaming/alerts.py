@@ -16,8 +16,10 @@ from tallyhouse.operators.star import account_statistics, mean_amount, owned_acc
 from tallyhouse.plans.detection.anomalies import is_anomaly
 from tallyhouse.plans.detection.salami import TOLERATED_REPEATS
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, FEED, MONEY, MONEY_SUM, TRANSACTIONS, Table
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
+from tallyhouse.streaming.id_index import history_ids_near, index_table
 from tallyhouse.streaming.runner import replay
 from tallyhouse.streaming.state import KeyedTable, append_batch
 
@@ -50,6 +52,7 @@ ACCOUNT_MEANS = Table.plain(
     row_count="bigint",
     amount_sum=MONEY_SUM,
 )
+AVERAGED_INDEX = index_table("averaged_id_index")
 ANOMALY_ALERTS = Table.plain(
     "anomaly_alerts",
     transaction_id="string",
@@ -139,14 +142,15 @@ def flag_anomalies(
 ) -> None:
     """Alert on unseen rows that are anomalies against the means of the ``history``.
 
-    The first batch stores those means, and the stream never changes them. Only flagged rows are
-    checked for being repeats.
+    The first batch stores those means and indexes the history's ids, and no later batch reads it.
+    Only flagged rows are checked for being repeats.
     """
     if not commit.warehouse.is_filled(ACCOUNT_MEANS):
         means = account_statistics(history).join(owned_accounts(accounts, customers), "account_id")
         commit.append(ACCOUNT_MEANS, means)
-    flagged = lookup(batch, commit.read(ACCOUNT_MEANS), "account_id").where(is_anomaly())
-    alerts = new_rows(flagged, history, FEED.key, among=batch)
+    scored = lookup(batch, commit.read(ACCOUNT_MEANS), "account_id")
+    flagged = materialize(scored.where(is_anomaly()))
+    alerts = new_rows(flagged, history_ids_near(commit, AVERAGED_INDEX, history, flagged), FEED.key)
     append_batch(commit, ANOMALY_ALERTS, alerts.withColumn("avg_transaction_size", mean_amount()))
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR, interval, time_cell
 from tallyhouse.functions.money import signed_amount
 from tallyhouse.operators.balances import account_balances, of_accounts, post_balances, timed
+from tallyhouse.operators.constraints import stored_value
 from tallyhouse.operators.joins import new_rows
 from tallyhouse.plans.loads.steps import (
     LEDGER_AND_PARENTS,
-    append_transactions,
+    check_lines,
     open_warehouse,
+    store_lines,
     traced,
 )
 from tallyhouse.plans.reports.branches import (
@@ -36,6 +38,7 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table, union_all
 from tallyhouse.sources.warehouse import Commit, Warehouse
+from tallyhouse.streaming.id_index import history_ids_near, index_table, ledger_ids_near
 from tallyhouse.streaming.runner import appended_by, replay
 from tallyhouse.streaming.state import KeyedTable, append_batch
 
@@ -50,6 +53,7 @@ POSTED_FEED = Table.plain(
     signed_amount=MONEY,
     post_transaction_balance=MONEY_SUM,
 )
+OPENING_INDEX = index_table("opening_id_index")
 CURRENT_BALANCES = KeyedTable(
     Table.plain("current_balances", account_id="bigint", balance=MONEY_SUM), ("account_id",)
 )
@@ -66,6 +70,13 @@ SESSIONS = KeyedTable(
 )
 
 
+def load_arrivals(commit: Commit, lines: DataFrame) -> None:
+    """Load a small batch of staged transactions, finding stored ids through the ledger's index."""
+    sent = lines.select(stored_value(LEDGER[LEDGER.key]).alias(LEDGER.key))
+    checked = check_lines(commit, lines, LEDGER, stored_keys=ledger_ids_near(commit, sent))
+    store_lines(commit, STAGED_TRANSACTIONS, checked)
+
+
 def stream_load_transactions(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -74,7 +85,7 @@ def stream_load_transactions(
     Every micro-batch goes through the same checks and quarantine as a batch load.
     """
     warehouse = open_warehouse(spark, data_dir, location, LEDGER_AND_PARENTS)
-    replay(warehouse, data_dir, STAGED_TRANSACTIONS, "load", append_transactions, order="line_id")
+    replay(warehouse, data_dir, STAGED_TRANSACTIONS, "load", load_arrivals, order="line_id")
     return appended_by(warehouse, "load", traced(LEDGER)).select(
         "transaction_id",
         "line_id",
@@ -107,11 +118,12 @@ def stream_branch_activity(
 def post_arrivals(history: DataFrame, commit: Commit, batch: DataFrame) -> None:
     """Post the batch's unseen rows. Batches must come in arrival order.
 
-    The ``history`` is summed once, by the first batch. After that only its ids are read.
+    The first batch sums the ``history`` and indexes its ids. No later batch reads it.
     """
     if not commit.warehouse.is_filled(CURRENT_BALANCES.log):
         CURRENT_BALANCES.update(commit, account_balances(history))
-    unseen = materialize(new_rows(batch, history, FEED.key))
+    stored = history_ids_near(commit, OPENING_INDEX, history, batch)
+    unseen = materialize(new_rows(batch, stored, FEED.key))
     opening = CURRENT_BALANCES.read(commit, among=lambda log: of_accounts(log, unseen))
     posted = post_balances(unseen, opening).withColumn("signed_amount", signed_amount())
     movements = unseen.select("account_id", signed_amount().alias("balance"))
