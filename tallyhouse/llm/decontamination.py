@@ -19,6 +19,7 @@ from tallyhouse.llm.fm_index import FMIndex
 from tallyhouse.llm.steps import keeps_only_result, stored, with_total_before
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, slices, split_words
+from tallyhouse.llm.workers import releases_memory
 from tallyhouse.sources.tables import union_all
 
 # Symbols of a shard: 0 ends it, 1 parts its documents and words count from 2.
@@ -154,6 +155,7 @@ def find_contamination(
 def _hits(texts: DataFrame, windows: _Windows, shard_bytes: int) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(tuple(windows))
 
+    @releases_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in slices(batches, shard_bytes):
             yield _search_shard(shard, _Windows(*shared.value))

@@ -27,6 +27,7 @@ from tallyhouse.llm.partenum import PartEnum, link_similar, shingle_sets
 from tallyhouse.llm.steps import broadcast_if_short, keeps_only_result, stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import slices
+from tallyhouse.llm.workers import releases_memory
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.sources.tables import union_all
 
@@ -98,6 +99,7 @@ def _screened(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Data
         ranked = np.argsort(~sizes.clip(max=255).astype(np.uint8), kind="stable")
         return signatures[ranked[: scheme.spoiled(band, len(shingles)) + scheme.surviving(band)]]
 
+    @releases_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             sets, needed, given = shingle_sets(rows["text"], shingle_words), [], []
@@ -130,6 +132,7 @@ def _screened(texts: DataFrame, shingle_words: int, threshold: Fraction) -> Data
 
 
 def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    @releases_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             sets = [shingles.tobytes() for shingles in shingle_sets(rows["text"], shingle_words)]
@@ -146,6 +149,7 @@ def _family_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     scheme = PartEnum(threshold, cells=3, chosen=2, surplus=1 / 3)
 
+    @releases_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in filter(len, batches):
             values, bounds = from_binary(rows["shingles"], np.uint64)

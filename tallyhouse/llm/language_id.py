@@ -23,6 +23,7 @@ from tallyhouse.llm.arrays import as_lists
 from tallyhouse.llm.steps import keeps_only_result, stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import slices, text_bytes, translate
+from tallyhouse.llm.workers import releases_memory
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -76,6 +77,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     every text undetermined. More than ``MAX_LANGUAGES`` labels are refused.
     """
 
+    @releases_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
         for rows in slices(batches):
@@ -187,6 +189,7 @@ def _with_text_votes(evidence: DataFrame, model: LanguageModel, ids: Sequence[st
     """
     known = len(model.languages)
 
+    @releases_memory
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             scores, letters = model.log_likelihoods(rows["text"])

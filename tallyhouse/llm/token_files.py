@@ -30,6 +30,7 @@ from tallyhouse.llm.steps import stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.tokenizing import Encoder
 from tallyhouse.llm.words import slices
+from tallyhouse.llm.workers import releases_memory
 from tallyhouse.operators.measures import running_sum
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.operators.skew import task_count
@@ -150,6 +151,7 @@ def write_token_files(
     highest = max(Tokenizer.from_str(definition).get_vocab().values())
     dtype = np.min_scalar_type(max(highest, layout.end_id))
 
+    @releases_memory
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = slices(batches)
         if (first := next(rows, None)) is None:
@@ -194,6 +196,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     folder = files.qualified(spark, folder)
 
+    @releases_memory
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
             yield from _documents(f"{folder}/{listed['name']}", listed["start"])
