@@ -1,18 +1,21 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary, each distinct word only once."""
 
+import re
 import string
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import as_binary, from_binary
+from tallyhouse.llm.arrays import as_binary, bounds_of, from_binary
 from tallyhouse.llm.words import translate
 
 CACHE_BYTES = 96 << 20
 CACHE_BYTES_PER_ENTRY = 130
+# The library takes about twice as long over single words as over the same words in one text.
+PIECES_PER_RUN = 512
 
 # Kinds of byte. Two-byte characters from U+00C0 on are never white space.
 OTHER, TWO_BYTE_START, ALPHANUMERIC, PUNCTUATION, SPACE = range(5)
@@ -45,6 +48,10 @@ class Encoder:
             and not splitter.add_prefix_space
         )
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level vocabulary spells each byte with one character.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._dtype = dtype
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
@@ -63,23 +70,50 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         pieces = as_binary(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        encoded = self._encode_pieces(pieces.dictionary)
         ids, piece_bounds = from_binary(encoded.take(pieces.indices), self._dtype)
         return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        packed = list(map(self._cache.get, pieces))
+        packed = list(map(self._cache.get, _listed(pieces)))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        spelled = [pieces[place].decode(errors="replace") for place in new]
-        encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            ids = array(self._dtype.char, encoding.ids).tobytes()
-            packed[place] = self._cache[pieces[place]] = ids
-            self._cached_bytes += CACHE_BYTES_PER_ENTRY + len(pieces[place]) + len(ids)
+        unmet = pieces.take(pa.array(new, pa.int64()))
+        ids, bounds = self._encode_in_runs(unmet) if self._may_cut else self._encode_each(unmet)
+        for place, piece, encoded in zip(new, _listed(unmet), _listed(as_binary(ids, bounds))):
+            packed[place] = self._cache[piece] = encoded
+        self._cached_bytes += CACHE_BYTES_PER_ENTRY * len(new) + unmet.nbytes + ids.nbytes
         return pa.array(packed, pa.large_binary())
 
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = [text.decode(errors="replace") for text in _listed(texts)]
+        encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), self._dtype)
+        return ids, bounds_of(list(map(len, encodings)))
+
+    def _encode_in_runs(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Join pieces where a token is sure to start, and part the ids again by their bytes."""
+        data, bounds = from_binary(pieces, np.uint8)
+        may_join = np.zeros(len(data) + 1, bool)
+        may_join[2:-1] = _token_borders(data)
+        may_join[bounds[::PIECES_PER_RUN]] = False
+        for token in self._added:
+            for spelling in re.finditer(re.escape(token.encode()), data.tobytes()):
+                may_join[spelling.start() : spelling.end() + 1] = False
+
+        ids, _ = self._encode_each(as_binary(data, bounds[~may_join[bounds]]))
+        token_bounds = bounds_of(self._token_bytes[ids])
+        places = np.searchsorted(token_bounds, bounds)
+        if token_bounds[-1] == bounds[-1] and np.array_equal(token_bounds[places], bounds):
+            return ids, places
+        # The tokens do not spell the bytes, as when invalid UTF-8 has been replaced.
+        return self._encode_each(pieces)
+
+
+def _listed(values: pa.Array) -> list[bytes]:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
 
 def _token_borders(data: np.ndarray) -> np.ndarray:
     """For each byte from the third on, whether a byte-level token is sure to start there."""

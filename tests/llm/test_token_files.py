@@ -39,6 +39,20 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(name):
         assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == encode_whole(some, name)
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        [b"<|endoftext", b"|>", b" it", b"'s", b" one ", b" two"],
+        # The bytes that are not UTF-8 are made up for the test.
+        [b"a cut\xc3", b" short \xff word", b" whole"],
+    ],
+)
+def test_neighbouring_texts_do_not_change_each_others_ids(texts):
+    ids, bounds = Encoder(definition(), np.dtype(np.uint16)).encode(pa.array(texts))
+    expected = encode_whole(text.decode(errors="replace") for text in texts)
+    assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == expected
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
