@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, bounds_of, from_binary
-from tallyhouse.llm.partenum import PartEnum, link_similar, shingle_sets
+from tallyhouse.llm.partenum import PartEnum, Tile, shingle_sets
 from tallyhouse.llm.steps import broadcast_if_short, keeps_only_result, stored
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import slices
@@ -37,7 +37,11 @@ SHINGLES_PER_SEAT = 2048
 
 @keeps_only_result
 def similar_groups(
-    documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8, tile_seats: int = 128
+    documents: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    tile_seats: int = 128,
+    count_links: bool = False,
 ) -> DataFrame:
     """Give each ``(doc_id, text)`` its ``n_shingles`` and ``component_id``.
 
@@ -45,6 +49,9 @@ def similar_groups(
     to Z in lower case. A shorter text is one shingle. Two documents link if the Jaccard similarity
     of their sets is at least ``similarity``, and a component is named after its smallest id.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. Exact
+    copies cost nothing more, but the work grows with the square of a component's distinct sets.
+
     A text that is null or has no words links with nothing. Rows without an id take no part. Rows
     that share an id are taken to be copies and give one result. An empty input gives no rows.
     """
@@ -68,7 +75,7 @@ def similar_groups(
     named = sets.join(components, "doc_id", "left")
     named = stored(named.selectExpr("digest", "coalesce(component, doc_id) AS component"))
     copies = suspects.join(named, "digest").select("doc_id", "component")
-    return (
+    groups = (
         screened.join(copies, "doc_id", "left")
         .groupBy("doc_id")
         .agg(
@@ -76,6 +83,41 @@ def similar_groups(
             F.min(F.coalesce("component", "doc_id")).alias("component_id"),
         )
     )
+    if not count_links:
+        return groups
+    holders = stored(suspects.select("doc_id", "digest").distinct())
+    counts = _link_counts(holders, sets.join(named, "digest"), threshold, tile_seats)
+    return groups.join(counts, "doc_id", "left").fillna({"n_links": 0})
+
+
+def _link_counts(
+    holders: DataFrame, sets: DataFrame, threshold: Fraction, tile_seats: int
+) -> DataFrame:
+    """The ``n_links`` of each ``(doc_id, digest)``, from the distinct sets and their components.
+
+    A component is cut into pieces, and every two of them meet in a tile that returns only counts.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("piece")
+        tile = Tile(*from_binary(rows["shingles"], np.uint64), threshold)
+        counts = tile.link_counts(rows["piece"].to_numpy(), rows["copies"].to_numpy())
+        return pa.table({"digest": rows["digest"], "n_links": counts})
+
+    sets = stored(sets.join(holders.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
+    seats = F.expr(f"1 + length(shingles) div {8 * SHINGLES_PER_SEAT}")
+    cuts = stored(sets.groupBy("component").agg(F.ceil(F.sum(seats) / tile_seats).alias("pieces")))
+    near = (
+        sets.join(cuts, "component")
+        .withColumn("piece", F.expr("pmod(xxhash64(digest), pieces)"))
+        .withColumn("other", F.expr("explode(sequence(0L, pieces - 1))"))
+        .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
+        .groupBy("component", "low", "high")
+        .applyInArrow(count, "digest binary, n_links bigint")
+    )
+    exact = sets.selectExpr("digest", "copies - 1 AS n_links")
+    by_set = stored(near.union(exact).groupBy("digest").agg(F.sum("n_links").alias("n_links")))
+    return holders.join(by_set, "digest").groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
 
 
 def _joined(signatures: list[np.ndarray]) -> np.ndarray:
@@ -267,9 +309,8 @@ class _Verifier:
 
         def compare(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("leads", "descending"), ("doc_id", "ascending")])
-            shingles, bounds = from_binary(rows["shingles"], np.uint64)
             probes = pc.indices_nonzero(rows["probes"]).to_pylist()
-            roots = link_similar(shingles, np.diff(bounds), probes, threshold)
+            roots = Tile(*from_binary(rows["shingles"], np.uint64), threshold).roots(probes)
             return rows.drop_columns("shingles").append_column("root", rows["doc_id"].take(roots))
 
         filled = seats.join(self._sets, "doc_id")

@@ -7,6 +7,7 @@ only the signatures that cover its cell, so similar sets are certain to agree in
 """
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -94,26 +95,46 @@ class PartEnum:
         return self._layouts[band]
 
 
-def link_similar(
-    shingles: np.ndarray, sizes: np.ndarray, probes: np.ndarray, similarity: Fraction
-) -> np.ndarray:
-    """Compare each of the ``probes`` exactly with the sets after it, unless they are connected.
-
-    The non-empty sets lie one after the other in ``shingles``. Returns for each the first set that
-    links lead to from it.
-    """
-    distinct, elements = np.unique(shingles, return_inverse=True)
-    bounds, roots = bounds_of(sizes), np.arange(len(sizes))
-    for probe in probes:
-        later = slice(probe + 1, None)
-        if (roots[later] == roots[probe]).all():
-            continue
-        start, end = bounds[probe : probe + 2]
-        held = np.zeros(len(distinct), bool)
-        held[elements[start:end]] = True
-        common = np.add.reduceat(held[elements[end:]], bounds[probe + 1 : -1] - end, dtype=np.int64)
-        union = sizes[probe] + sizes[later] - common
-        linked = common * similarity.denominator >= union * similarity.numerator
-        joined = np.append(roots[later][linked], roots[probe])
-        roots[np.isin(roots, joined)] = joined.min()
-    return roots
+class Tile:
+    """A few non-empty sets, one after the other in ``shingles``, to be compared exactly."""
+
+    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, similarity: Fraction):
+        self._distinct, self._elements = np.unique(shingles, return_inverse=True)
+        self._bounds, self._sizes = bounds, np.diff(bounds)
+        self._similarity = similarity
+
+    def later_partners(self, probe: int) -> np.ndarray:
+        """The places of the sets after ``probe`` that link with it."""
+        start, end = self._bounds[probe : probe + 2]
+        held = np.zeros(len(self._distinct), bool)
+        held[self._elements[start:end]] = True
+        starts = self._bounds[probe + 1 : -1] - end
+        common = np.add.reduceat(held[self._elements[end:]], starts, dtype=np.int64)
+        union = self._sizes[probe] + self._sizes[probe + 1 :] - common
+        linked = common * self._similarity.denominator >= union * self._similarity.numerator
+        return probe + 1 + np.flatnonzero(linked)
+
+    def roots(self, probes: Iterable[int]) -> np.ndarray:
+        """For each set, the first one that the links of ``probes`` lead to from it.
+
+        A probe that is already connected to all sets after it is not compared.
+        """
+        roots = np.arange(len(self._sizes))
+        for probe in probes:
+            if (roots[probe + 1 :] != roots[probe]).any():
+                joined = np.append(roots[self.later_partners(probe)], roots[probe])
+                roots[np.isin(roots, joined)] = joined.min()
+        return roots
+
+    def link_counts(self, pieces: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """The ``copies`` that each set links with in the other piece, or in the only one.
+
+        ``pieces`` ascends and has one or two distinct values.
+        """
+        counts = np.zeros(len(copies), np.int64)
+        for probe in np.flatnonzero(pieces == pieces[0]):
+            partners = self.later_partners(probe)
+            partners = partners[pieces[partners] == pieces[-1]]
+            counts[probe] += copies[partners].sum()
+            counts[partners] += copies[probe]
+        return counts

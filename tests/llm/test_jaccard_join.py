@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,13 +17,14 @@ def brute_force(rows, size: int, percent: int) -> list[tuple]:
         words = words_of(text)
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + size]) for start in starts}
-    names = {doc_id: doc_id for doc_id in sets}
+    names, links = {doc_id: doc_id for doc_id in sets}, Counter()
     for (a, x), (b, y) in combinations(sets.items(), 2):
         common = len(x & y)
-        if common and names[a] != names[b] and 100 * common >= percent * (len(x) + len(y) - common):
+        if common and 100 * common >= percent * (len(x) + len(y) - common):
+            links.update([a, b])
             low, high = sorted([names[a], names[b]])
             names = {doc_id: low if name == high else name for doc_id, name in names.items()}
-    return sorted((doc_id, len(sets[doc_id]), names[doc_id]) for doc_id in sets)
+    return sorted((doc_id, len(sets[doc_id]), names[doc_id], links[doc_id]) for doc_id in sets)
 
 
 @pytest.mark.parametrize("cells, chosen", [(1, 1), (3, 2), (4, 2)])
@@ -54,7 +56,8 @@ def test_copies_chains_and_boilerplate_match_brute_force(spark):
     texts += [prose(rng, rng.randrange(200)) for _ in range(60)]
     rng.shuffle(texts)
     rows = list(enumerate(texts, start=-3))
-    found = similar_groups(table(spark, TEXTS, [*rows, *rows[:9], (None, "a b")]), tile_seats=16)
+    documents = table(spark, TEXTS, [*rows, *rows[:9], (None, "a b")])
+    found = similar_groups(documents, tile_seats=16, count_links=True)
     assert sorted(found.collect()) == brute_force(rows, 5, 80)
 
 
@@ -62,8 +65,9 @@ def test_a_dense_tangle_of_small_sets_matches_brute_force(huge):
     rng = random.Random(10)
     rows = [(doc_id, prose(rng, rng.randrange(1, 22), 22)) for doc_id in range(600)]
     found = similar_groups(table(huge, TEXTS, rows), shingle_words=1, similarity=0.75, tile_seats=8)
-    assert sorted(found.collect()) == brute_force(rows, 1, 75)
+    assert sorted(found.collect()) == [row[:3] for row in brute_force(rows, 1, 75)]
 
 
-def test_an_empty_table(spark):
-    assert similar_groups(table(spark, TEXTS, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table(spark, count_links):
+    assert similar_groups(table(spark, TEXTS, []), count_links=count_links).isEmpty()
