@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists, ranges
 from tallyhouse.llm.fm_index import FMIndex
-from tallyhouse.llm.steps import keeps_only_result, stored, with_total_before
+from tallyhouse.llm.steps import broadcast_if_short, keeps_only_result, stored, with_total_before
 from tallyhouse.llm.tables import read_corpus_table
 from tallyhouse.llm.words import NOT_ALPHANUMERIC, slices, split_words
 from tallyhouse.llm.workers import releases_memory
@@ -116,7 +116,8 @@ def find_contamination(
     block takes one pass over the documents.
 
     A null text has no words. An item without an id causes hits but is not listed. Rows with the
-    same id, even a null one, and the same text give one result. An empty benchmark hits nothing.
+    same id, even a null one, and the same text give one result, and ``text_hash`` tells different
+    texts of one id apart. An empty benchmark hits nothing.
     """
     items = benchmark.selectExpr("item_id::string AS item_id", "text").where("text <> ''")
     draw = F.xxhash64("item_id", "text")
@@ -145,6 +146,7 @@ def find_contamination(
     span = "struct(s.character AS start, e.character AS end)"
     return merged.selectExpr(
         "doc_id",
+        "text_hash",
         "n_words",
         f"aggregate({lengths}, 0L, (a, b) -> a + b) AS n_hit",
         "item_ids",
@@ -169,15 +171,17 @@ def _hits(texts: DataFrame, windows: _Windows, shard_bytes: int) -> DataFrame:
 def remove_spans(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Cut the spans that ``find_contamination`` reported out of ``text``.
 
-    Rows that share an id must be copies. Rows without an id or without spans stay as they are.
+    A row loses only the spans found in its own text, also if its id is null or shared. Rows
+    without spans stay as they are, and no row is added or dropped.
     """
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
-    spans = found.where("n_hit > 0").select("doc_id", "spans")
+    spans = found.where("n_hit > 0").selectExpr("doc_id AS found_id", "text_hash", "spans")
+    same_text = F.expr("doc_id <=> found_id AND xxhash64(text) = text_hash")
     kept = """zip_with(
         array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(text))),
         (start, end) -> substring(text, int(start) + 1, int(end - start)))"""
     text = F.expr(f"coalesce(array_join({kept}, ''), text)")
-    joined = rows.join(spans, "doc_id", "left")
+    joined = rows.join(broadcast_if_short(spans, 2 * F.size("spans") + 2), same_text, "left")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -55,7 +55,7 @@ def test_hits_match_brute_force(spark, benchmark_bytes):
         shard_bytes=9000,
         benchmark_bytes=benchmark_bytes,
     )
-    found = found.drop("spans").collect()
+    found = found.drop("text_hash", "spans").collect()
     assert len(found) == len(rows) - 1
     assert {row[0]: row[1:] for row in found} == {k: brute_force(text, items) for k, text in rows}
 
@@ -71,6 +71,14 @@ def test_overlapping_and_adjacent_spans_are_merged_and_removed(spark):
     assert sorted(cleaned["doc_id", "text"].collect()) == [(1, "Été 🙂: ! Keep één. "), *rows[1:]]
 
 
+def test_a_row_with_a_shared_or_missing_id_loses_only_its_own_spans(spark):
+    rows = [(1, "hit one"), (1, "hit one"), (1, "two hit"), (1, "clean"), (None, "a hit b")]
+    documents = table(spark, TEXTS, rows)
+    found = find_contamination(documents, table(spark, BENCHMARK, [(1, "hit")]))
+    texts = [row.text for row in remove_spans(documents, found).collect()]
+    assert sorted(texts) == [" one", " one", "a  b", "clean", "two "]
+
+
 def test_a_twentieth_is_the_border(spark, tmp_path):
     rows = [(1, "hit" + " x" * 19), (2, "hit" + " x" * 20), (3, "x")]
     items = [(10, "hit"), (9, "HIT.")]
@@ -82,6 +90,6 @@ def test_a_twentieth_is_the_border(spark, tmp_path):
 
 def test_empty_tables(spark):
     found = find_contamination(table(spark, TEXTS, [(1, "a b")]), table(spark, BENCHMARK, []))
-    assert found.collect() == [(1, 2, 0, [], [], False)]
+    assert found.drop("text_hash").collect() == [(1, 2, 0, [], [], False)]
     found = find_contamination(table(spark, TEXTS, []), table(spark, BENCHMARK, [(1, "a")]))
     assert found.isEmpty()
