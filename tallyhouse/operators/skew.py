@@ -5,10 +5,12 @@ operators in this package look for such groups in a sample and cut only those in
 sample decides how evenly work is spread and never what a result is.
 """
 
+import functools
 import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import threading
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ MAX_PIECES = 50_000
 SAMPLES_PER_HOT_GROUP = 100
 # An input is not worth sampling if it has fewer bytes than a hot group with rows of this size.
 BYTES_PER_ROW = 32
+REMEMBERED_INPUTS = 64
 
 
 def group_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -88,24 +91,52 @@ class HotGroups:
         return F.when(self.contains(), by_hash[self.hash.cast("string")])
 
 
+@dataclass
+class _Census:
+    """What has been learned about an input's keys. Steps that run side by side share it."""
+
+    lock: threading.Lock = field(default_factory=threading.Lock)
+    total: int | None = None
+    sizes: dict[int, int] = field(default_factory=dict)
+
+
+@functools.lru_cache(maxsize=REMEMBERED_INPUTS)
+def _census_of(*fingerprint: Hashable) -> _Census:
+    return _Census()
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Find the groups that exceed both ``HOT_GROUP_ROWS`` and half of one task's fair share.
 
     This counts the rows and then samples their keys, at a rate that keeps the sample's size
     independent of theirs. Without keys all rows are one group, which is always hot.
+
+    The finding is kept for all inputs that get their keys by the same plan from files of the same
+    size, so the windows and joins over one version of a table share one count and one sample.
     """
-    spark = rows.sparkSession
+    spark, hashed = rows.sparkSession, group_hash(rows, keys)
     floor = int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    pieces = min(task_count(spark) * PIECES_PER_TASK, MAX_PIECES)
-    total = rows.count() if estimated_bytes(rows) > floor * BYTES_PER_ROW else 0
-    threshold = max(floor, total // min(2 * task_count(spark), MAX_PIECES))
-
-    hashed, sizes = group_hash(rows, keys), {}
-    if not keys:
-        sizes = {0: total}
-    elif total > threshold:
-        rate = min(1.0, SAMPLES_PER_HOT_GROUP / threshold)
-        sample = rows.select(hashed.alias("hash")).sample(fraction=rate, seed=1)
-        large = sample.groupBy("hash").count().where(F.col("count") > threshold * rate)
-        sizes = {group: round(count / rate) for group, count in large.collect()}
-    return HotGroups(hashed, sizes, max(total // pieces, floor // PIECES_PER_TASK, 1))
+    tasks, census = task_count(spark), _Census(total=0)
+    if estimated_bytes(rows) > floor * BYTES_PER_ROW:
+        hashes = rows.select(hashed.alias("hash"))
+        plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
+        census = _census_of(plan, estimated_bytes(hashes), floor, tasks)
+        with census.lock:
+            if census.total is None:
+                total = hashes.count()
+                threshold = max(floor, total // min(2 * tasks, MAX_PIECES))
+                if keys and total > threshold:
+                    census.sizes = _sampled_sizes(hashes, threshold)
+                census.total = total
+
+    pieces = min(tasks * PIECES_PER_TASK, MAX_PIECES)
+    piece_rows = max(census.total // pieces, floor // PIECES_PER_TASK, 1)
+    return HotGroups(hashed, dict(census.sizes) if keys else {0: census.total}, piece_rows)
+
+
+def _sampled_sizes(hashes: DataFrame, threshold: int) -> dict[int, int]:
+    """The estimated row count of each ``hash`` that has more than ``threshold`` rows."""
+    rate = min(1.0, SAMPLES_PER_HOT_GROUP / threshold)
+    counts = hashes.sample(fraction=rate, seed=1).groupBy("hash").count()
+    large = counts.where(F.col("count") > threshold * rate)
+    return {group: round(count / rate) for group, count in large.collect()}
