@@ -105,6 +105,12 @@ def _census_of(*fingerprint: Hashable) -> _Census:
     return _Census()
 
 
+def _plan_identity(rows: DataFrame) -> tuple[int, int]:
+    """Spark's hash of a plan covers its paths, but only its text tells a null from a zero."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.semanticHash(), hash(plan.canonicalized().toString())
+
+
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     """Find the groups that exceed both ``HOT_GROUP_ROWS`` and half of one task's fair share.
 
@@ -119,8 +125,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     tasks, census = task_count(spark), _Census(total=0)
     if estimated_bytes(rows) > floor * BYTES_PER_ROW:
         hashes = rows.select(hashed.alias("hash"))
-        plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
-        census = _census_of(plan, estimated_bytes(hashes), floor, tasks)
+        census = _census_of(_plan_identity(hashes), estimated_bytes(hashes), floor, tasks)
         with census.lock:
             if census.total is None:
                 total = hashes.count()

@@ -25,3 +25,11 @@ def test_a_table_is_sampled_once_until_it_changes(huge, tmp_path, monkeypatch):
     assert hot_sizes(where="id < 30") == [30]
     append_group(2)
     assert hot_sizes() == [90, 90]
+
+
+def test_plans_that_differ_in_one_constant_have_their_own_hot_groups(huge):
+    def hot_hashes(key: str) -> set[int]:
+        rows = huge.range(90).selectExpr(f"if(id % 3 = 0, {key}, id) AS key")
+        return set(find_hot_groups(rows, ["key"]).sizes)
+
+    assert len(hot_hashes("NULL") | hot_hashes("0")) == 2
