@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bloom import sift
 from tallyhouse.operators.skew import HotGroups, estimated_bytes, find_hot_groups, group_hash
 
 # A salt costs just one copy of a table row, so a join can afford finer pieces than a scan.
@@ -62,16 +63,26 @@ def many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
     return left.join(right, [*on, *salts]).drop(*salts)
 
 
+def possible_matches(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` may occur in a batch, without shuffling the table.
+
+    The batch's key hashes are broadcast, or a Bloom filter of them if they are too many. Either
+    keeps every match and can let other rows through, so the caller compares the keys exactly.
+    """
+    hashed = group_hash(rows, [key])
+    wanted = batch.select(hashed.alias("_hash")).distinct()
+    if fits_broadcast(wanted) or fits_broadcast(rows):
+        return rows.withColumn("_hash", hashed).join(wanted, "_hash", "left_semi").drop("_hash")
+    return sift(rows, batch, hashed)
+
+
 def stored_among(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` in a large stored table that may occur in a batch.
 
     An anti-join cannot broadcast its small left side, so it would shuffle every stored key. This
-    semi-join can broadcast the batch's key hashes, which leaves the stored table in place. Hashes
-    can collide, so the caller compares the few keys that remain exactly.
+    leaves the stored table in place, and the caller compares the few keys that remain exactly.
     """
-    hashed = group_hash(stored, [key]).alias("_hash")
-    wanted = batch.select(hashed).distinct()
-    return stored.select(key, hashed).join(wanted, "_hash", "left_semi").select(key)
+    return possible_matches(stored.select(key), batch, key)
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -23,6 +23,9 @@ from tallyhouse.sources.scratch import new_location
 from tallyhouse.sources.tables import as_table, read_paths
 from tallyhouse.sources.versions import Version, VersionLog
 
+# Most of a ledger's bytes are ids in hexadecimal text, which Spark's default codec cannot shrink.
+COMPRESSION = "zstd"
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer published first, so this commit was checked against stale tables."""
@@ -195,7 +198,9 @@ class Commit:
     def _write(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         folder = f"{table.name}/{files.unique_name('load')}"
         path = f"{self.warehouse.location}/{folder}"
-        as_table(rows, table).write.parquet(path, partitionBy=list(partition_by) or None)
+        as_table(rows, table).write.parquet(
+            path, partitionBy=list(partition_by) or None, compression=COMPRESSION
+        )
         return self._add(table, folder)
 
     def _add(self, table: Table, folder: str) -> DataFrame:

@@ -12,6 +12,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute ``rows``, and return the most rows that any one shuffle of their plan wrote."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        children = node.children()
+        return max([own, *(below(children.apply(place)) for place in range(children.size()))])
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
     """Per session, the plan of everything that is written as Parquet inside the block."""
