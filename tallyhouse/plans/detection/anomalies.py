@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import CALENDAR, Calendar
 from tallyhouse.functions.money import exceeds_mean, is_outflow
 from tallyhouse.operators.balances import by_execution, timed
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.measures import sum_before_ties
 from tallyhouse.operators.medians import with_median_and_deviation
+from tallyhouse.operators.skew import group_hash
 from tallyhouse.operators.star import account_statistics, mean_amount, owned_accounts
 from tallyhouse.plans.reports.branches import all_branch_days
 from tallyhouse.schema import ACCOUNTS, BRANCHES, CUSTOMERS, MONEY, MONEY_SUM, TRANSACTIONS, Table
@@ -21,6 +22,11 @@ from tallyhouse.sources.tables import as_table, read_table, read_tables
 # An amount is an anomaly if it is strictly above this multiple of the mean.
 ANOMALY_FACTOR = 3
 
+# The most limits that are broadcast. More accounts share them, so more rows get the exact test.
+LIMIT_BUCKETS = 1 << 21
+# Broadcast limits are doubles, lowered by this share so that rounding cannot hide an anomaly.
+ROUNDING_MARGIN = 1e-9
+
 ANOMALIES = Table.plain(
     "mvw_transaction_anomalies",
     transaction_id="string",
@@ -38,6 +44,26 @@ def is_anomaly(factor: int | Decimal = ANOMALY_FACTOR, amount: str = "amount") -
     return exceeds_mean(F.col(amount), F.col("amount_sum"), F.col("row_count"), factor)
 
 
+def anomalous_rows(
+    transactions: DataFrame, suspects: DataFrame, factor: int | Decimal = ANOMALY_FACTOR
+) -> DataFrame:
+    """The anomalies, joined to the row of ``suspects`` that has their account's sum and count.
+
+    If ``suspects`` is too large to broadcast, the lowest limit in each hash bucket of accounts is
+    broadcast instead. No row below it is an anomaly, so only the others are shuffled and tested.
+    """
+    rows = transactions
+    if not fits_broadcast(suspects):
+        bucket = F.pmod(group_hash(transactions, ["account_id"]), F.lit(LIMIT_BUCKETS))
+        limit = mean_amount() * float(factor)
+        limits = suspects.groupBy(bucket.alias("_bucket")).agg(
+            F.min(limit - F.abs(limit) * ROUNDING_MARGIN).alias("_limit")
+        )
+        reaches_limit = (bucket == F.col("_bucket")) & (F.col("amount") >= F.col("_limit"))
+        rows = transactions.join(F.broadcast(limits), reaches_limit, "left_semi")
+    return lookup(rows, suspects, "account_id", like=transactions).where(is_anomaly(factor))
+
+
 def above_account_mean(
     transactions: DataFrame,
     accounts: DataFrame,
@@ -58,7 +84,7 @@ def above_account_mean(
     rows = transactions.select(
         "transaction_id", "account_id", "transaction_type", "amount", "execution_timestamp"
     )
-    flagged = lookup(rows, materialize(suspects), "account_id").where(is_anomaly(factor))
+    flagged = anomalous_rows(rows, materialize(suspects), factor)
     return as_table(flagged.withColumn("avg_transaction_size", mean_amount()), ANOMALIES)
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum, ratio
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.star import account_statistics
-from tallyhouse.plans.detection.anomalies import is_anomaly
+from tallyhouse.plans.detection.anomalies import anomalous_rows, is_anomaly
 from tallyhouse.plans.detection.salami import repeats_one_amount
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, REVIEWS, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
@@ -21,12 +20,10 @@ def ranked_cases(transactions: DataFrame, accounts: DataFrame, customers: DataFr
     statistics = materialize(account_statistics(transactions))
     with_anomalies = statistics.where(is_anomaly(amount="highest_amount"))
     anomalies = (
-        lookup(
+        anomalous_rows(
             transactions.select("transaction_id", "account_id", "amount"),
             with_anomalies.select("account_id", "amount_sum", "row_count"),
-            "account_id",
         )
-        .where(is_anomaly())
         .groupBy("account_id")
         .agg(F.count("*").alias("anomalies"), F.sum("amount").alias("anomaly_amount"))
     )

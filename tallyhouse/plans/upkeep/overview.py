@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, possible_matches
 from tallyhouse.plans.detection.anomalies import ANOMALIES
 from tallyhouse.plans.detection.casework import customer_case_list
 from tallyhouse.plans.detection.salami import ALERT_VIEW, define_alert_view
@@ -21,20 +21,17 @@ def account_overview(spark: SparkSession, location: str) -> DataFrame:
     refresh_stale_reports(warehouse)
     warehouse.attach()
 
-    flagged = warehouse.read(ANOMALIES).selectExpr("transaction_id", "true AS is_anomaly")
-    activity = (
-        warehouse.read(LEDGER)
-        .join(flagged, "transaction_id", "left")
-        .groupBy("account_id")
-        .agg(F.count("*").alias("transactions"), F.count("is_anomaly").alias("anomalies"))
-    )
+    ledger = warehouse.read(LEDGER).select(LEDGER.key, "account_id")
+    flagged = warehouse.read(ANOMALIES)
+    anomalies = possible_matches(ledger, flagged, LEDGER.key).join(flagged, LEDGER.key, "left_semi")
     balances = warehouse.read(ROLLING_BALANCES).groupBy("account_id")
     statements = monthly_account_statements(spark, location).groupBy("account_id")
     cases = customer_case_list(spark, location).select("customer_id", "priority")
 
     overview = lookup(warehouse.read(ACCOUNTS), cases, "customer_id", "left")
     for per_account in (
-        activity,
+        ledger.groupBy("account_id").agg(F.count("*").alias("transactions")),
+        anomalies.groupBy("account_id").agg(F.count("*").alias("anomalies")),
         balances.agg(F.min("calculated_rolling_balance").alias("lowest_balance")),
         statements.agg(F.max_by("closing_balance", "month_start").alias("closing_balance")),
         spark.table(ALERT_VIEW).selectExpr("account_id", "true AS is_alerted"),
